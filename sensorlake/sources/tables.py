@@ -62,14 +62,15 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def new_version_path(root: str) -> str:
-    """A fresh, time-ordered version directory under ``root``."""
-    return f"{root.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def new_version_path(root: str, label: str = "") -> str:
+    """A fresh, time-ordered version directory under ``root`` (``label`` names what it holds)."""
+    suffix = f"-{label}" if label else ""
+    return f"{root.rstrip('/')}/{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{suffix}"
 
 
-def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), label: str = "") -> str:
     """Write ``df`` as a new complete version of the table at ``root``; returns its path."""
-    path = new_version_path(root)
+    path = new_version_path(root, label)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
