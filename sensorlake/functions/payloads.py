@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CORRUPT = "_corrupt_record"
@@ -62,6 +62,18 @@ def parse_object(payload: Column, names: Sequence[str]) -> Column:
     return F.from_json(payload.cast("string"), _probe_schema(names), _PARSE_OPTIONS)
 
 
+def with_parsed(df: DataFrame, payload: str, names: Sequence[str], alias: str = "_p") -> DataFrame:
+    """``df`` plus column ``alias``: ``payload`` parsed once per row (see :func:`parse_object`).
+
+    The parse is produced by a one-element generator, a plan node that filters
+    cannot be pushed through.  Without it the optimizer substitutes the parse
+    expression into every predicate that checks a field, and each record would
+    be parsed once per check, before any repartitioning.
+    """
+    parsed = parse_object(F.col(payload), names)
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
+
+
 def is_empty(payload: Column) -> Column:
     """True for a null or zero-length payload."""
     return payload.isNull() | (F.length(payload) == 0)
@@ -132,9 +144,11 @@ def decoded_fields(parsed: Column, spec: Sequence[tuple[str, str]]) -> list[Colu
     return [typed(parsed.getField(name), kind).alias(name) for name, kind in spec]
 
 
-def key_fields(key: Column, spec: Sequence[tuple[str, str]]) -> list[Column]:
-    """Fields of a JSON key, each null unless the key is a JSON object holding it with the right type."""
-    parsed = parse_object(key, [n for n, _ in spec])
+def key_fields(key: Column, parsed: Column, spec: Sequence[tuple[str, str]]) -> list[Column]:
+    """Fields of a JSON key, each null unless the key is a JSON object holding it with the right type.
+
+    ``parsed`` is the key parsed by :func:`with_parsed` over the names of ``spec``.
+    """
     usable = ~is_empty(key) & is_json_object(key, parsed)
     out = []
     for name, kind in spec:

@@ -25,10 +25,12 @@ def classify_readings(envelopes: DataFrame) -> DataFrame:
     Keeps the envelope columns ``key``, ``partition``, ``offset``, the raw
     ``value`` as ``payload`` and the record ``timestamp`` as ``recordTime``.
     """
-    staged = envelopes.select(
-        "key", F.col("value").alias("payload"), "topic", "partition", "offset",
-        F.col("timestamp").alias("recordTime"),
-        P.parse_object(F.col("value"), _READING_NAMES).alias("_p"),
+    staged = P.with_parsed(
+        envelopes.select(
+            "key", F.col("value").alias("payload"), "topic", "partition", "offset",
+            F.col("timestamp").alias("recordTime"),
+        ),
+        "payload", _READING_NAMES,
     )
     p = F.col("_p")
     return staged.select(
@@ -83,9 +85,9 @@ def reading_rejects(envelopes: DataFrame) -> DataFrame:
 
 def classify_requests(envelopes: DataFrame) -> DataFrame:
     """Every request record with decoded fields and a rejection ``reason`` (null when valid)."""
-    staged = envelopes.select(
-        "value", "partition", "offset", F.col("timestamp").alias("requestedAt"),
-        P.parse_object(F.col("value"), _REQUEST_NAMES).alias("_p"),
+    staged = P.with_parsed(
+        envelopes.select("value", "partition", "offset", F.col("timestamp").alias("requestedAt")),
+        "value", _REQUEST_NAMES,
     )
     p = F.col("_p")
     return staged.select(
@@ -116,14 +118,29 @@ def request_rejects(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def key_columns(df: DataFrame, spec=P.READING_KEY_SPEC) -> DataFrame:
+    """``df`` (with a binary ``key``) plus the key's fields as columns named ``key_<field>``."""
+    parsed = P.with_parsed(df, "key", [n for n, _ in spec], alias="_k")
+    fields = P.key_fields(F.col("key"), F.col("_k"), spec)
+    return parsed.select(
+        *[c for c in df.columns],
+        *[f.alias(f"key_{name}") for f, (name, _) in zip(fields, spec)],
+    )
+
+
 def decode_reading_keys(envelopes: DataFrame) -> DataFrame:
     """Environment and device from each record's key, without reading the payload."""
-    return envelopes.select("partition", "offset", *P.key_fields(F.col("key"), P.READING_KEY_SPEC))
+    keyed = key_columns(envelopes.select("key", "partition", "offset"), P.READING_KEY_SPEC)
+    return keyed.select(
+        "partition", "offset",
+        F.col("key_environmentName").alias("environmentName"), F.col("key_deviceName").alias("deviceName"),
+    )
 
 
 def decode_request_keys(envelopes: DataFrame) -> DataFrame:
     """Environment from each request record's key, without reading the payload."""
-    return envelopes.select("partition", "offset", *P.key_fields(F.col("key"), P.REQUEST_KEY_SPEC))
+    keyed = key_columns(envelopes.select("key", "partition", "offset"), P.REQUEST_KEY_SPEC)
+    return keyed.select("partition", "offset", F.col("key_environmentName").alias("environmentName"))
 
 
 def decode_replies(envelopes: DataFrame) -> DataFrame:
@@ -133,10 +150,12 @@ def decode_replies(envelopes: DataFrame) -> DataFrame:
     key), items_ok (items is an array of objects), items (typed, null unless
     items_ok).
     """
-    staged = envelopes.select(
-        "key", "partition", "offset", F.col("timestamp").alias("repliedAt"),
-        F.col("value"),
-        P.parse_object(F.col("value"), ["cid", "items"]).alias("_p"),
+    staged = P.with_parsed(
+        key_columns(
+            envelopes.select("key", "partition", "offset", F.col("timestamp").alias("repliedAt"), "value"),
+            P.REQUEST_KEY_SPEC,
+        ),
+        "value", ["cid", "items"],
     )
     p = F.col("_p")
     cid = p.getField("cid")
@@ -146,11 +165,10 @@ def decode_replies(envelopes: DataFrame) -> DataFrame:
         items_type.startswith("ARRAY<OBJECT<") | (items_type == "ARRAY<VOID>")
     )
     ok = (~P.is_empty(F.col("value"))) & P.is_json_object(F.col("value"), p) & (~P.is_missing(cid)) & P.has_kind(cid, P.STRING)
-    key_env = P.key_fields(F.col("key"), P.REQUEST_KEY_SPEC)[0]
     return staged.where(ok).select(
         "partition", "offset", "repliedAt",
         P.typed(cid, P.STRING).alias("cid"),
-        key_env.alias("report_environment"),
+        F.col("key_environmentName").alias("report_environment"),
         items_ok.alias("items_ok"),
         F.when(items_ok, F.try_variant_get(items, "$", ITEMS.simpleString())).alias("items"),
     )

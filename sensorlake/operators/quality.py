@@ -118,8 +118,10 @@ def key_payload_mismatch(classified: DataFrame) -> DataFrame:
     Reasons: ``no_key`` (null or empty key), ``bad_key`` (not a JSON object
     with string environmentName and deviceName), ``mismatch`` (names differ).
     """
+    from .decode import key_columns
+
     key = F.col("key")
-    env, dev = P.key_fields(key, P.READING_KEY_SPEC)
+    env, dev = F.col("key_environmentName"), F.col("key_deviceName")
     reason = (
         F.when(P.is_empty(key), F.lit("no_key"))
         .when(env.isNull() | dev.isNull(), F.lit("bad_key"))
@@ -128,8 +130,11 @@ def key_payload_mismatch(classified: DataFrame) -> DataFrame:
             F.lit("mismatch"),
         )
     )
+    valid = classified.where(F.col("reason").isNull()).select(
+        "key", "partition", "offset", "environmentName", "deviceName"
+    )
     return (
-        classified.where(F.col("reason").isNull())
+        key_columns(valid, P.READING_KEY_SPEC)
         .select("partition", "offset", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

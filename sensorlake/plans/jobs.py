@@ -25,6 +25,10 @@ from . import tables as T
 RETENTION_CUTOFF = 1777593600  # 2026-05-01 00:00 UTC
 
 
+def _topic_stream(spark: SparkSession, location: str) -> DataFrame:
+    return stream_topic(spark, location, spread_to=spark.sparkContext.defaultParallelism)
+
+
 def _await(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -36,10 +40,10 @@ def run_latest_feed(spark: SparkSession, feed_location: str, root: str) -> str:
     """Run the latest-value feed and its quarantine over all available records; returns the state root."""
     state_root = f"{root}/state"
     q1 = feed_jobs.start_latest_feed(
-        stream_topic(spark, feed_location), state_root, f"{root}/checkpoints/feed", available_now=True
+        _topic_stream(spark, feed_location), state_root, f"{root}/checkpoints/feed", available_now=True
     )
     q2 = feed_jobs.start_quarantine(
-        stream_topic(spark, feed_location), f"{root}/quarantine", f"{root}/checkpoints/quarantine", available_now=True
+        _topic_stream(spark, feed_location), f"{root}/quarantine", f"{root}/checkpoints/quarantine", available_now=True
     )
     _await(q1, q2)
     return state_root
@@ -57,7 +61,7 @@ def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "report-service")
     state_root = run_latest_feed(spark, T.location(tables_dir, T.READING_FEED), root)
     q = report_jobs.start_report_service(
-        stream_topic(spark, T.location(tables_dir, T.REQUEST_FEED)),
+        _topic_stream(spark, T.location(tables_dir, T.REQUEST_FEED)),
         state_root, f"{root}/replies", f"{root}/checkpoints/reports", available_now=True,
     )
     _await(q)
@@ -68,7 +72,7 @@ def feed_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed feed in complete mode: last value per 5-minute window and series, published as a table."""
     root = fresh_dir(spark, "window-feed")
     q = feed_jobs.start_window_feed(
-        stream_topic(spark, T.location(tables_dir, T.READING_FEED)),
+        _topic_stream(spark, T.location(tables_dir, T.READING_FEED)),
         f"{root}/windows", f"{root}/checkpoints/windows", mode="complete", available_now=True,
     )
     _await(q)
@@ -79,7 +83,7 @@ def archive_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every valid reading by environment and event date; read back with the fixed schema."""
     root = fresh_dir(spark, "archive")
     q = feed_jobs.start_archive(
-        stream_topic(spark, T.location(tables_dir, T.READING_FEED)),
+        _topic_stream(spark, T.location(tables_dir, T.READING_FEED)),
         f"{root}/archive", f"{root}/checkpoints/archive", available_now=True,
     )
     _await(q)

@@ -19,9 +19,24 @@ REQUESTS_TOPIC = "sensor-report-requests"
 REPLIES_TOPIC = "sensor-reports"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Guarantee a floor of parallelism for under-split inputs.
+
+    A scan yields one task per file split; a landed table with few large row
+    groups can come out as a single task, which would then decode every payload
+    on one core.  Below ``min_partitions`` (default: the session's default
+    parallelism) rows are spread round-robin; a large, well-split input is left
+    alone and pays no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
     """All records of a landed topic (Parquet, envelope schema) as a batch DataFrame."""
-    return spark.read.schema(ENVELOPE).parquet(location)
+    return spread(spark.read.schema(ENVELOPE).parquet(location))
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -57,12 +72,18 @@ def stream_topic(
     spark: SparkSession,
     location: str,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
-    """A landed topic (Parquet files with the envelope schema) as a stream from its earliest file."""
+    """A landed topic (Parquet files with the envelope schema) as a stream from its earliest file.
+
+    ``spread_to`` spreads each micro-batch round-robin over that many tasks, for
+    landed folders whose files are too few or too large to split well.
+    """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_location(spark, location))
+    stream = reader.parquet(_stream_location(spark, location))
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def stream_kafka(
