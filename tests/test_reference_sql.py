@@ -1,0 +1,46 @@
+"""Queries against their reference SQL, run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+import duckdb
+import pytest
+
+from sensorlake.plans import batch, jobs
+from sensorlake.plans import reference_sql as R
+
+from .helpers import bag
+
+TABLES = ("reading_feed", "request_feed", "reply_feed", "reading_archive", "state_snapshot")
+
+CASES = [
+    (batch.environment_snapshot, R.ENVIRONMENT_SNAPSHOT_SQL),
+    (batch.archive_range_scan, R.ARCHIVE_RANGE_SCAN_SQL),
+    (jobs.rebuild_state_from_archive, R.REBUILD_STATE_FROM_ARCHIVE_SQL),
+    (jobs.merge_state_with_archive, R.MERGE_STATE_WITH_ARCHIVE_SQL),
+    (jobs.state_compaction_job, R.STATE_COMPACTION_SQL),
+    (batch.state_window_rows, R.STATE_WINDOW_ROWS_SQL),
+    (jobs.retention_job, R.RETENTION_SQL),
+    (batch.partition_progress, R.PARTITION_PROGRESS_SQL),
+    (batch.offset_gaps, R.OFFSET_GAPS_SQL),
+]
+
+
+def _utc_naive(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def run_sql(tables_dir: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return [tuple(_utc_naive(v) for v in row) for row in con.execute(sql).fetchall()]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_matches_reference_sql(spark, tables_dir, query, sql):
+    assert bag(query(spark, tables_dir).collect()) == bag(run_sql(tables_dir, sql))
