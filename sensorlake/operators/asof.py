@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day_of_timestamp
+from ..sources.storage import cut_lineage
 
 
 def as_of_max(
@@ -41,15 +42,18 @@ def as_of_max(
     """
     keys = list(keys)
     probe_id = list(probe_id)
-    ev = events.select(
-        *keys,
-        F.col(event_time).alias("_t"),
-        (F.col(value) if isinstance(value, str) else value).alias("_v"),
-    ).withColumn("_day", utc_day_of_timestamp(F.col("_t")))
-    pr = probes.select(
-        *probe_id, *[F.col(k).alias(k) for k in keys if k not in probe_id],
-        F.col(probe_time).alias("_t"),
-    ).withColumn("_day", utc_day_of_timestamp(F.col("_t")))
+    # Events and probes are each read twice below; materialise their narrow
+    # projections once in the shared checkpoint folder.
+    ev = cut_lineage(
+        events.select(
+            *keys,
+            F.col(event_time).alias("_t"),
+            (F.col(value) if isinstance(value, str) else value).alias("_v"),
+        ).withColumn("_day", utc_day_of_timestamp(F.col("_t")))
+    )
+    pr = cut_lineage(
+        probes.select("*", F.col(probe_time).alias("_t")).withColumn("_day", utc_day_of_timestamp(F.col("_t")))
+    )
 
     # Maximum of all days before each probe day, per key.
     daily = ev.groupBy(*keys, "_day").agg(F.max("_v").alias("_dv"))
@@ -85,4 +89,4 @@ def as_of_max(
     )
     joined = within.join(prefix, [*keys, "_day"], "left")
     result = joined.select(*probe_id, F.greatest("_in", "_prev").alias(out))
-    return probes.join(result, probe_id, "left")
+    return pr.drop("_t", "_day").join(result, probe_id, "left")

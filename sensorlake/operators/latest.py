@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import SECONDS_PER_DAY, event_time, floor_div
 from ..schemas import READING_COLUMNS, SERIES
+from ..sources.storage import cut_lineage
 
 WINDOW_SECONDS = 300
 
@@ -115,8 +116,10 @@ def closing_state_by_day(readings: DataFrame, day_col: str = "day") -> DataFrame
     number of days, not by the number of readings: readings are first reduced to
     one row per series and day, then a running maximum runs over the days.
     """
-    daily = readings.groupBy(*SERIES, day_col).agg(latest_struct().alias("_d"))
-    bounds = readings.agg(F.max(day_col).alias("_last")).first()
+    # One row per series and day, materialised once: the day range and the grid
+    # both read it.
+    daily = cut_lineage(readings.groupBy(*SERIES, day_col).agg(latest_struct().alias("_d")))
+    bounds = daily.agg(F.max(day_col).alias("_last")).first()
     if bounds is None or bounds["_last"] is None:
         return daily.select(
             F.col(day_col).alias("day"), *SERIES,

@@ -22,6 +22,7 @@ from ..schemas import (
     READING_COLUMNS,
     SERIES,
 )
+from ..sources.storage import cut_lineage
 from .latest import latest_per_series
 
 
@@ -84,7 +85,7 @@ def assemble_reports(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
 def all_environment_reports(readings: DataFrame) -> DataFrame:
     """One report per non-empty environment seen in ``readings``, [] when it has no reportable series."""
-    latest = latest_per_series(readings)
+    latest = cut_lineage(latest_per_series(readings))
     envs = latest.where(F.col("environmentName") != F.lit("")).select("environmentName").distinct()
     by_env = items_by_environment(reportable(latest))
     return envs.join(by_env, "environmentName", "left").select(
@@ -103,7 +104,7 @@ def report_chunks(readings: DataFrame, max_items: int = 50) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    latest = latest_per_series(readings)
+    latest = cut_lineage(latest_per_series(readings))
     envs = latest.where(F.col("environmentName") != F.lit("")).select("environmentName").distinct()
     items = reportable(latest).where(F.col("environmentName") != F.lit(""))
     order = Window.partitionBy("environmentName").orderBy("deviceName", "metric")
@@ -175,8 +176,13 @@ def as_of_reports(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """
     from .asof import as_of_max
 
-    wanted = requests.where(F.col("environmentName") != F.lit(""))
-    rows = reportable(readings).where(F.col("environmentName") != F.lit(""))
+    # Both inputs are read more than once; decode them a single time.
+    wanted = cut_lineage(requests.where(F.col("environmentName") != F.lit("")))
+    rows = cut_lineage(
+        reportable(readings)
+        .where(F.col("environmentName") != F.lit(""))
+        .select(*SERIES, "value", "timestamp", "recordTime")
+    )
     first_seen = rows.groupBy(*SERIES).agg(F.min("recordTime").alias("_first"))
     pairs = wanted.join(first_seen, "environmentName").where(F.col("_first") <= F.col("requestedAt"))
     ident = ["partition", "offset", *SERIES]

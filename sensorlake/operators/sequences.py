@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import floor_div
+from ..sources.storage import cut_lineage
 
 
 def neighbour_pairs(
@@ -28,7 +29,9 @@ def neighbour_pairs(
     distinct values any one window partition can hold.
     """
     keys = list(keys)
-    distinct = (
+    # Both windows read the distinct values; materialise them once in the shared
+    # checkpoint folder so the input (often a JSON decode) runs a single time.
+    distinct = cut_lineage(
         df.where(F.col(value).isNotNull())
         .select(*keys, F.col(value).alias("_v"))
         .withColumn("_b", floor_div(F.col("_v"), bucket_width))
