@@ -46,6 +46,12 @@ def merge_snapshots(a: DataFrame, b: DataFrame) -> DataFrame:
     return latest_per_series(a.select(*cols).unionByName(b.select(*cols)))
 
 
+def tumbling_window(readings: DataFrame, size: str = "5 minutes", unit: str = "s") -> DataFrame:
+    """Readings with ``event_time`` and the epoch-aligned, half-open ``window`` that holds it."""
+    timed = readings.withColumn("event_time", event_time(F.col("timestamp"), unit))
+    return timed.withColumn("window", F.window("event_time", size))
+
+
 def latest_per_window(readings: DataFrame, size_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Last-value downsampling: latest row per epoch-aligned window and series.
 

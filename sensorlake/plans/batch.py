@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day_of_timestamp
-from ..operators import bus, decode, encode, latest, quality, replies, reports, series
+from ..operators import archive, bus, decode, encode, latest, quality, replies, reports, series
 from ..schemas import READING_COLUMNS, SERIES
 from . import tables as T
 
@@ -88,12 +88,7 @@ def archive_range_scan(
     environment: str = SNAPSHOT_ENVIRONMENT, start: int = RANGE_FROM, end: int = RANGE_TO,
 ) -> DataFrame:
     """One environment's archived rows with ``start <= timestamp < end``, unchanged."""
-    rows = T.archive(spark, tables_dir)
-    return rows.where(
-        (F.col("environmentName") == F.lit(environment))
-        & (F.col("timestamp") >= F.lit(start))
-        & (F.col("timestamp") < F.lit(end))
-    )
+    return archive.archive_range(T.archive(spark, tables_dir), environment, start, end)
 
 
 def latest_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

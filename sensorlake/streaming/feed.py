@@ -112,6 +112,13 @@ def read_state(spark: SparkSession, state_root: str, environments: list[str] | N
     )
 
 
+def register_state_view(spark: SparkSession, state_root: str, name: str = "sensor_state") -> DataFrame:
+    """Expose the resolved state table to SQL as temporary view ``name`` (one row per series)."""
+    state = read_state(spark, state_root)
+    state.createOrReplaceTempView(name)
+    return state
+
+
 def compact_state(spark: SparkSession, state_root: str, compacted_root: str) -> str:
     """Write the state table compacted to one row per series as a new complete version.
 

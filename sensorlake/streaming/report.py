@@ -51,17 +51,31 @@ def reply_records(replies: DataFrame) -> DataFrame:
 def start_report_service(
     request_envelopes: DataFrame,
     state_root: str,
-    replies_root: str,
+    replies_root: str | None,
     checkpoint: str,
     available_now: bool = False,
     interval: str | None = None,
+    kafka_servers: str | None = None,
+    kafka_topic: str = REPLIES_TOPIC,
 ) -> StreamingQuery:
-    """Start the service answering every valid request of ``request_envelopes``."""
+    """Start the service answering every valid request of ``request_envelopes``.
+
+    Replies go to ``replies_root`` (one folder per micro-batch) and, when
+    ``kafka_servers`` is given, to ``kafka_topic`` on that cluster.
+    """
     requests = decode.decode_requests(request_envelopes)
 
     def reply(batch: DataFrame, batch_id: int) -> None:
         out = reply_records(answer_requests(batch, state_root))
-        out.write.mode("overwrite").parquet(f"{replies_root}/batch_id={batch_id}")
+        if kafka_servers and replies_root:
+            out = out.persist()
+        if replies_root:
+            out.write.mode("overwrite").parquet(f"{replies_root}/batch_id={batch_id}")
+        if kafka_servers:
+            (out.select("key", "value").write.format("kafka")
+             .option("kafka.bootstrap.servers", kafka_servers).option("topic", kafka_topic).save())
+        if kafka_servers and replies_root:
+            out.unpersist()
 
     writer = requests.writeStream.foreachBatch(reply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

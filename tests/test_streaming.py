@@ -119,3 +119,19 @@ def test_report_job_equals_batch_reports(spark, tables_dir):
     streamed = jobs.report_job(spark, tables_dir)
     expected = batch.reports_for_requests(spark, tables_dir)
     assert bag(streamed.collect()) == bag(expected.collect())
+
+
+def test_archive_range_reads_only_selected_partitions(spark, scratch):
+    from sensorlake.operators.archive import archive_range
+    from sensorlake.schemas import ARCHIVE_ROW
+
+    landing = f"{scratch}/landing"
+    _land(spark, landing, [_reading("hq", "d", "m", 1.0, 86400 * 3 + 5, 0), _reading("hq", "d", "m", 2.0, 86400 * 9, 1),
+                           _reading("lab", "d", "m", 3.0, 86400 * 3 + 7, 2)])
+    q = feed.start_archive(stream_topic(spark, landing), f"{scratch}/archive", f"{scratch}/ck", available_now=True)
+    q.awaitTermination()
+    rows = archive_range(read_partitioned(spark, f"{scratch}/archive", ARCHIVE_ROW), "hq", 86400 * 3, 86400 * 4)
+    assert [r["value"] for r in rows.collect()] == [1.0]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "environmentName" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
