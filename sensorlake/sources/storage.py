@@ -19,8 +19,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def work_root(spark: SparkSession) -> str:
     """The shared working folder of this session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context_dir
     if root:
+        if not context_dir:
+            # Set on the session only: point reliable checkpoints at it as well.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):

@@ -28,8 +28,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parallelism) rows are spread round-robin; a large, well-split input is left
     alone and pays no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own splits.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 

@@ -45,12 +45,24 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpoints incrementally).
 
     Must be set before a query's first start; the choice is then fixed by its checkpoint.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
+def _default_state_store(spark: SparkSession) -> None:
+    # One state row per series can reach millions of rows; while the session still
+    # uses Spark's default heap-backed provider, keep the state in RocksDB instead.
+    # A restarted query keeps the provider recorded in its checkpoint.
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        use_rocksdb_state(spark)
 
 
 def _append_batch(path_root: str, partition_by: tuple[str, ...]):
@@ -82,6 +94,7 @@ def start_latest_feed(
     leaves bad payloads to :func:`start_quarantine`.  Late readings always
     count: the aggregation has no watermark, and its state is one row per series.
     """
+    _default_state_store(envelopes.sparkSession)
     readings = decode.valid_readings(envelopes, on_invalid)
     latest = (
         readings.groupBy(*SERIES)
