@@ -109,13 +109,31 @@ def start_latest_feed(
     return _trigger(writer, available_now, interval).start()
 
 
+COMPACTED = "_compacted"
+_COVERS = "-upto-"
+
+
+def _compacted_base(spark: SparkSession, state_root: str) -> tuple[str | None, int]:
+    """The newest complete compacted version of the state table and the last batch it covers."""
+    version = current_version(spark, f"{state_root}/{COMPACTED}")
+    if version is None:
+        return None, -1
+    return version, int(version.rsplit(_COVERS, 1)[1])
+
+
 def read_state(spark: SparkSession, state_root: str, environments: list[str] | None = None) -> DataFrame:
-    """Latest row per series from an appended state table, optionally for some environments only.
+    """Latest row per series from the state table, optionally for some environments only.
 
-    The environment filter prunes partitions, so a report reads only the
-    folders of the environments it needs.
+    The table is the newest compacted base (if any) plus the micro-batch folders
+    appended after the batch it covers; the batch and environment filters prune
+    partitions, so a read touches only the base and the recent folders of the
+    environments it needs, however long the feed has run.
     """
-    rows = read_partitioned(spark, state_root, STATE_TABLE_ROW)
+    base, covered = _compacted_base(spark, state_root)
+    rows = read_partitioned(spark, state_root, STATE_TABLE_ROW).where(F.col("batch_id") > F.lit(covered))
+    rows = rows.select(*READING_COLUMNS)
+    if base is not None:
+        rows = rows.unionByName(read_partitioned(spark, base, READING))
     if environments is not None:
         rows = rows.where(F.col("environmentName").isin(environments))
     return (
@@ -132,13 +150,31 @@ def register_state_view(spark: SparkSession, state_root: str, name: str = "senso
     return state
 
 
-def compact_state(spark: SparkSession, state_root: str, compacted_root: str) -> str:
-    """Write the state table compacted to one row per series as a new complete version.
+def compact_state(spark: SparkSession, state_root: str) -> str | None:
+    """Fold the appended micro-batch folders into a new compacted base of the state table.
 
-    Readers switch to it (see :func:`sensorlake.sources.tables.current_version`)
-    only once it is complete; the appended table is left untouched.
+    The base covers every batch below the newest one present: micro-batches run
+    one after another, so all earlier folders are complete even while the feed
+    keeps running.  It is written as a new version and becomes visible only once
+    complete; nothing is deleted, and readers skip covered folders by partition.
+    Returns the new version, or None when there is nothing new to fold in.
     """
-    return write_version(read_state(spark, state_root), compacted_root, ("environmentName",))
+    _, covered = _compacted_base(spark, state_root)
+    batches = read_partitioned(spark, state_root, STATE_TABLE_ROW).where(F.col("batch_id") > F.lit(covered))
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest - 1 <= covered:
+        return None
+    upto = newest - 1
+    base, _ = _compacted_base(spark, state_root)
+    rows = batches.where(F.col("batch_id") <= F.lit(upto)).select(*READING_COLUMNS)
+    if base is not None:
+        rows = rows.unionByName(read_partitioned(spark, base, READING))
+    compacted = (
+        rows.groupBy(*SERIES)
+        .agg(latest_struct().alias("_latest"))
+        .select(*SERIES, "_latest.value", "_latest.timestamp")
+    )
+    return write_version(compacted, f"{state_root}/{COMPACTED}", ("environmentName",), label=f"upto-{upto}")
 
 
 def start_quarantine(

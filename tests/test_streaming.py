@@ -135,3 +135,26 @@ def test_archive_range_reads_only_selected_partitions(spark, scratch):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "environmentName" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_compaction_keeps_reads_equal_and_prunes_covered_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    rows = [("e", "a", "m", 1.0, 100), ("e", "a", "m", 3.0, 300), ("e", "b", "m", 2.0, 50),
+            ("f", "a", "m", 5.0, 10), ("e", "a", "m", 2.0, 200), ("f", "c", "m", 9.0, 90)]
+    for i, r in enumerate(rows[:3]):
+        _land(spark, landing, [_reading(*r, i)])
+    _run_feed(spark, landing, scratch)
+    root = f"{scratch}/state"
+    first = feed.compact_state(spark, root)
+    assert first is not None and first.endswith("-upto-1")
+    assert bag(feed.read_state(spark, root).collect()) == bag(
+        [("e", "a", "m", 3.0, 300), ("e", "b", "m", 2.0, 50)])
+    for i, r in enumerate(rows[3:], start=3):
+        _land(spark, landing, [_reading(*r, i)])
+    _run_feed(spark, landing, scratch)
+    assert feed.compact_state(spark, root).endswith("-upto-4")
+    expected = bag([("e", "a", "m", 3.0, 300), ("e", "b", "m", 2.0, 50), ("f", "a", "m", 5.0, 10), ("f", "c", "m", 9.0, 90)])
+    assert bag(feed.read_state(spark, root).collect()) == expected
+    assert bag(feed.read_state(spark, root, ["f"]).collect()) == bag([("f", "a", "m", 5.0, 10), ("f", "c", "m", 9.0, 90)])
+    plan = feed.read_state(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
