@@ -2,16 +2,17 @@
 
 Spark has no as-of join, and a range join (probe time >= event time on the same
 key) multiplies every probe by the key's whole history.  Instead time is cut
-into day buckets:
+into buckets (an hour by default):
 
-* events are reduced to one maximum per (key, day), and a running maximum over
-  each key's days gives, for every day, the maximum of all *earlier* days (one
-  row per key and day: bounded by the time span, not by the data);
-* inside a day, probes and that day's events of the same key are sorted
+* events are reduced to one maximum per (key, bucket), and a running maximum
+  over each key's buckets gives, for every bucket, the maximum of all *earlier*
+  buckets (one row per key and non-empty bucket: bounded by the time span, not
+  by the data);
+* inside a bucket, probes and that bucket's events of the same key are sorted
   together and a running maximum is read at each probe.
 
-Both windows hold at most one key's day, so no task ever holds a whole key.
-The answer is the greater of the two parts.
+Both windows hold at most one key's bucket, so no task ever holds a whole key,
+however hot.  The answer is the greater of the two parts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import utc_day_of_timestamp
+from ..functions.time import floor_div
 from ..sources.storage import cut_lineage
 
 
@@ -34,6 +35,7 @@ def as_of_max(
     value: str | Column,
     probe_id: Sequence[str],
     out: str = "as_of",
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """``probes`` with column ``out`` = max of ``events.value`` over events with equal ``keys`` and time <= probe time.
 
@@ -49,36 +51,36 @@ def as_of_max(
             *keys,
             F.col(event_time).alias("_t"),
             (F.col(value) if isinstance(value, str) else value).alias("_v"),
-        ).withColumn("_day", utc_day_of_timestamp(F.col("_t")))
+        ).withColumn("_bkt", _bucket(F.col("_t"), bucket_seconds))
     )
     pr = cut_lineage(
-        probes.select("*", F.col(probe_time).alias("_t")).withColumn("_day", utc_day_of_timestamp(F.col("_t")))
+        probes.select("*", F.col(probe_time).alias("_t")).withColumn("_bkt", _bucket(F.col("_t"), bucket_seconds))
     )
 
-    # Maximum of all days before each probe day, per key.
-    daily = ev.groupBy(*keys, "_day").agg(F.max("_v").alias("_dv"))
-    probe_days = pr.select(*keys, "_day").distinct()
-    marks = daily.select(*keys, "_day", "_dv").unionByName(
-        probe_days.select(*keys, "_day", F.lit(None).cast(daily.schema["_dv"].dataType).alias("_dv"))
+    # Maximum of all buckets before each probe bucket, per key.
+    per_bucket = ev.groupBy(*keys, "_bkt").agg(F.max("_v").alias("_dv"))
+    probe_buckets = pr.select(*keys, "_bkt").distinct()
+    marks = per_bucket.select(*keys, "_bkt", "_dv").unionByName(
+        probe_buckets.select(*keys, "_bkt", F.lit(None).cast(per_bucket.schema["_dv"].dataType).alias("_dv"))
     )
-    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     prefix = (
-        marks.groupBy(*keys, "_day")
+        marks.groupBy(*keys, "_bkt")
         .agg(F.max("_dv").alias("_dv"))
-        .select(*keys, "_day", F.max("_dv").over(before).alias("_prev"))
+        .select(*keys, "_bkt", F.max("_dv").over(before).alias("_prev"))
     )
 
-    # Running maximum inside each (key, day): events sort before probes at equal times.
+    # Running maximum inside each (key, bucket): events sort before probes at equal times.
     ev_rows = ev.select(
-        *keys, "_day", "_t", F.lit(0).alias("_kind"), "_v",
+        *keys, "_bkt", "_t", F.lit(0).alias("_kind"), "_v",
         *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_id if c not in keys],
     )
     pr_rows = pr.select(
-        *keys, "_day", "_t", F.lit(1).alias("_kind"),
+        *keys, "_bkt", "_t", F.lit(1).alias("_kind"),
         F.lit(None).cast(ev.schema["_v"].dataType).alias("_v"),
         *[c for c in probe_id if c not in keys],
     )
-    running = Window.partitionBy(*keys, "_day").orderBy("_t", "_kind").rowsBetween(
+    running = Window.partitionBy(*keys, "_bkt").orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     within = (
@@ -87,6 +89,10 @@ def as_of_max(
         .where(F.col("_kind") == 1)
         .drop("_v", "_kind")
     )
-    joined = within.join(prefix, [*keys, "_day"], "left")
+    joined = within.join(prefix, [*keys, "_bkt"], "left")
     result = joined.select(*probe_id, F.greatest("_in", "_prev").alias(out))
-    return pr.drop("_t", "_day").join(result, probe_id, "left")
+    return pr.drop("_t", "_bkt").join(result, probe_id, "left")
+
+
+def _bucket(ts: Column, seconds: int) -> Column:
+    return floor_div(F.unix_micros(ts), seconds * 1_000_000)

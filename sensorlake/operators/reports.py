@@ -98,34 +98,30 @@ def all_environment_reports(readings: DataFrame) -> DataFrame:
 def report_chunks(readings: DataFrame, max_items: int = 50) -> DataFrame:
     """Each environment's report split into numbered chunks of at most ``max_items`` items.
 
-    Chunks are built from one row per series numbered within its environment,
-    so no single array larger than one chunk is ever assembled.  An environment
+    Items are numbered within their environment by a distributed ranking (see
+    :func:`rank_within`), so neither the numbering nor any array ever holds
+    more than one chunk of a large environment in one place.  An environment
     without reportable series gives one empty chunk 0 of 1.
     """
-    from pyspark.sql import Window
+    from .ranking import rank_within
 
     latest = cut_lineage(latest_per_series(readings))
     envs = latest.where(F.col("environmentName") != F.lit("")).select("environmentName").distinct()
     items = reportable(latest).where(F.col("environmentName") != F.lit(""))
-    order = Window.partitionBy("environmentName").orderBy("deviceName", "metric")
-    numbered = items.select(
-        *READING_COLUMNS,
-        F.floor((F.row_number().over(order) - 1) / F.lit(max_items)).cast("int").alias("chunk"),
-        F.count(F.lit(1)).over(Window.partitionBy("environmentName")).alias("_n"),
-    )
+    totals = items.groupBy("environmentName").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = rank_within(items, ["environmentName"], ["deviceName", "metric"], out="_rank")
     chunks = (
-        numbered.groupBy("environmentName", "chunk")
-        .agg(
-            F.sort_array(F.collect_list(_item_sort_key())).alias("_sorted"),
-            F.max("_n").alias("_n"),
-        )
+        ranked.withColumn("chunk", F.floor((F.col("_rank") - 1) / F.lit(max_items)).cast("int"))
+        .groupBy("environmentName", "chunk")
+        .agg(F.sort_array(F.collect_list(_item_sort_key())).alias("_sorted"))
+        .join(totals, "environmentName")
         .select(
             "environmentName", "chunk",
             F.ceil(F.col("_n") / F.lit(max_items)).cast("int").alias("chunks"),
             _as_items(F.col("_sorted")).alias("items"),
         )
     )
-    empty = envs.join(items.select("environmentName").distinct(), "environmentName", "left_anti").select(
+    empty = envs.join(totals.select("environmentName"), "environmentName", "left_anti").select(
         "environmentName", F.lit(0).alias("chunk"), F.lit(1).alias("chunks"), empty_items().alias("items")
     )
     return chunks.unionByName(empty)

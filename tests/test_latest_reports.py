@@ -147,3 +147,15 @@ def test_daily_closing_state_matches_brute_force(spark, tables_dir):
             expected.add(norm((day, e, d, m, v, t)))
     got = {norm(tuple(r)) for r in batch.daily_closing_state(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_rank_within_matches_sorting(spark):
+    from sensorlake.operators.ranking import rank_within
+
+    # Made-up keys: one large group and several small ones, in no order.
+    rows = [("big", f"d{i % 97:03d}", f"m{i:05d}") for i in range(3000)] + [("small", "x", f"m{i}") for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, a string, b string")
+    got = {(r["g"], r["a"], r["b"]): r["rank"] for r in rank_within(df, ["g"], ["a", "b"], partitions=7).collect()}
+    for g in ("big", "small"):
+        ordered = sorted((k for k in got if k[0] == g), key=lambda k: (k[1], k[2]))
+        assert [got[k] for k in ordered] == list(range(1, len(ordered) + 1))
