@@ -5,7 +5,7 @@
   offsets); each micro-batch appends the series rows it changed to a Parquet
   state table partitioned by environment.  Readers resolve the appended rows
   with the same latest-row rule, so a replayed batch changes nothing, and the
-  table is readable while the feed runs.
+  table is readable while the feed runs.  Nothing is ever overwritten.
 * :func:`start_quarantine` writes records that are not valid readings to a
   quarantine table (exactly once, through the file sink's commit log).
 * :func:`start_archive` archives every valid reading as append-only Parquet
@@ -67,15 +67,11 @@ def _default_state_store(spark: SparkSession) -> None:
 
 def _append_batch(path_root: str, partition_by: tuple[str, ...]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One folder per micro-batch, overwritten on replay: a batch re-run after a
-        # failure replaces its own output instead of adding a second copy.
+        # One folder per micro-batch, append only.  A batch re-run after a failure
+        # appends the same rows again, which readers absorb: they keep the
+        # greatest row per key, so a copy changes nothing and nothing is deleted.
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            out.write.mode("overwrite")
-            .partitionBy("batch_id", *partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(path_root)
-        )
+        out.write.mode("append").partitionBy("batch_id", *partition_by).parquet(path_root)
 
     return write
 

@@ -4,9 +4,9 @@ Requests stream from the requests topic.  Every micro-batch re-reads the state
 table (a static Parquet side would go stale), restricted by partition to the
 environments the batch asks for, reduces it to one item list per environment,
 joins it to the batch's requests and writes one reply per request.  Replies are
-written per micro-batch and overwritten on replay, so a batch re-run after a
-failure sends the same replies again at most once to the folder (the Kafka sink
-is at-least-once; clients match replies by ``cid``).
+appended per micro-batch; a batch re-run after a failure answers its requests
+again (delivery is at-least-once, as on the bus; clients match replies by
+``cid``), and :func:`read_replies` keeps the latest reply of each request.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def start_report_service(
         if kafka_servers and replies_root:
             out = out.persist()
         if replies_root:
-            out.write.mode("overwrite").parquet(f"{replies_root}/batch_id={batch_id}")
+            out.write.mode("append").parquet(f"{replies_root}/batch_id={batch_id}")
         if kafka_servers:
             (out.select("key", "value").write.format("kafka")
              .option("kafka.bootstrap.servers", kafka_servers).option("topic", kafka_topic).save())
@@ -82,8 +82,16 @@ def start_report_service(
 
 
 def read_replies(spark, replies_root: str) -> DataFrame:
-    """Replies written by the service, decoded back to request_partition, request_offset, cid, environmentName, items."""
-    rows = spark.read.parquet(replies_root)
+    """Replies written by the service, one per request (the latest if a batch was replayed).
+
+    Columns: request_partition, request_offset, cid, environmentName, items.
+    """
+    rows = (
+        spark.read.parquet(replies_root)
+        .groupBy("request_partition", "request_offset")
+        .agg(F.max(F.struct("timestamp", "key", "value")).alias("_r"))
+        .select("request_partition", "request_offset", "_r.key", "_r.value")
+    )
     key = F.from_json(F.col("key").cast("string"), "environmentName string")
     value = F.from_json(F.col("value").cast("string"), REPORT, {"allowNonNumericNumbers": "true"})
     return rows.select(
