@@ -7,6 +7,8 @@ import math
 import statistics
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from sensorlake.plans import batch, jobs
 
 from . import oracle
@@ -265,3 +267,24 @@ def test_backfill_round_trip(spark, tables_dir):
         assert key == {"environmentName": obj["environmentName"], "deviceName": obj["deviceName"]}
         got.append(tuple(obj[k] for k in oracle_fields()))
     assert bag(got) == bag(tuple(r[k] for k in oracle_fields()) for r in arch)
+
+
+def test_series_estimate_bounds_on_large_environments(spark):
+    from sensorlake.operators.quality import approx_series_count
+
+    # Made-up environments with known numbers of distinct (device, metric) pairs.
+    sizes = {"e1": 1, "e99": 99, "e150": 150, "e2k": 2000, "e20k": 20000}
+    parts = [
+        spark.range(n * 3).select(
+            F.lit(env).alias("environmentName"),
+            F.concat(F.lit("dev-"), (F.col("id") % n).cast("string")).alias("deviceName"),
+            F.lit("m").alias("metric"),
+        )
+        for env, n in sizes.items()
+    ]
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    got = {r["environmentName"]: r["series_estimate"] for r in approx_series_count(df).collect()}
+    for env, n in sizes.items():
+        assert got[env] == n if n < 100 else abs(got[env] - n) <= 0.05 * n
