@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import payloads as P
@@ -16,6 +16,11 @@ def _plausible(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("timestamp") <= F.lit(MAX_PLAUSIBLE_SECONDS))
 
 
+def arrival_lag_seconds() -> Column:
+    """Bus time minus device time, in (fractional) seconds: how late a reading reached the bus."""
+    return F.unix_micros("recordTime") / F.lit(1_000_000) - F.col("timestamp")
+
+
 def timestamp_unit_anomalies(readings: DataFrame) -> DataFrame:
     """Devices sending timestamps too large for epoch seconds (likely milliseconds)."""
     return (
@@ -43,7 +48,7 @@ def clock_skew_devices(readings: DataFrame, max_lead_seconds: int = 600) -> Data
 
 def late_arrivals_by_environment(readings: DataFrame, max_delay_seconds: int = 300) -> DataFrame:
     """Per environment: readings counted, those reaching the bus late, and their share."""
-    delay = F.unix_seconds("recordTime") - F.col("timestamp")
+    delay = arrival_lag_seconds()
     return (
         _plausible(readings)
         .groupBy("environmentName")
@@ -62,8 +67,7 @@ def feed_lag_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     environment aggregates partially on every task; rank error is at most
     1/``accuracy`` of the group.
     """
-    lag = (F.unix_seconds("recordTime") - F.col("timestamp")).cast("double")
-    q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    q = F.percentile_approx(arrival_lag_seconds(), [0.5, 0.95, 0.99], accuracy)
     return (
         _plausible(readings)
         .groupBy("environmentName")

@@ -89,7 +89,7 @@ def test_device_checks(spark, tables_dir):
             skew[dev].append(lead)
         e = late[r["environmentName"]]
         e[0] += 1
-        e[1] += (_secs(r["recordTime"]) - r["timestamp"]) > 300
+        e[1] += (r["recordTime"].timestamp() - r["timestamp"]) > 300
     assert bag(batch.timestamp_unit_anomalies(spark, tables_dir).collect()) == bag(
         (*k, len(v), min(v), max(v)) for k, v in ms.items())
     assert bag(batch.clock_skew_devices(spark, tables_dir).collect()) == bag((*k, len(v), max(v)) for k, v in skew.items())
@@ -208,7 +208,7 @@ def test_sketches_are_within_bounds(spark, tables_dir):
         if r["environmentName"] != "":
             pairs[r["environmentName"]].add((r["deviceName"], r["metric"]))
         if r["timestamp"] <= 100_000_000_000:
-            lags[r["environmentName"]].append(_secs(r["recordTime"]) - r["timestamp"])
+            lags[r["environmentName"]].append(r["recordTime"].timestamp() - r["timestamp"])
     for row in batch.approx_series_count(spark, tables_dir).collect():
         exact = len(pairs[row["environmentName"]])
         assert row["series_estimate"] == exact if exact < 100 else abs(row["series_estimate"] - exact) <= 0.05 * exact
