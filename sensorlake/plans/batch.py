@@ -301,3 +301,58 @@ def reply_freshness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each replied item against the newest reading that had arrived when the reply was sent."""
     items = decode.flatten_replies(T.replies(spark, tables_dir))
     return replies.reply_freshness_audit(items, T.readings(spark, tables_dir))
+
+
+# --- the same results stated in SQL --------------------------------------------
+# DuckDB dialect, over the tables registered as views under their own names.  The
+# latest row of a series is the first by ``timestamp DESC, value DESC NULLS LAST``
+# (NaN sorts above every number, as in Spark); a null device is its own group.
+
+# Latest archived row of every (device, metric) in "hq plant floor".
+ENVIRONMENT_SNAPSHOT_SQL = """
+SELECT environmentName, deviceName, metric, value, "timestamp"
+FROM reading_archive
+WHERE environmentName = 'hq plant floor'
+QUALIFY row_number() OVER (PARTITION BY deviceName, metric
+                           ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1
+"""
+
+# Archived rows of "hq plant floor" from 2026-04-25 (inclusive) to 2026-04-27 (exclusive).
+ARCHIVE_RANGE_SCAN_SQL = """
+SELECT environmentName, deviceName, metric, value, "timestamp"
+FROM reading_archive
+WHERE environmentName = 'hq plant floor' AND "timestamp" >= 1777075200 AND "timestamp" < 1777248000
+"""
+
+# The state table resolved to one row per window start and series.
+STATE_WINDOW_ROWS_SQL = """
+SELECT "window"."start" AS window_start,
+       max("window"."end") OVER (PARTITION BY "window"."start", environmentName, deviceName, metric) AS window_end,
+       environmentName, deviceName, metric, value, "timestamp"
+FROM state_snapshot
+QUALIFY row_number() OVER (PARTITION BY "window"."start", environmentName, deviceName, metric
+                           ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1
+"""
+
+_ALL_TOPICS = """
+(SELECT topic, "partition", "offset", "timestamp" FROM reading_feed
+ UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM request_feed
+ UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM reply_feed)
+"""
+
+# Records, offset range, resume position and newest time per topic partition.
+PARTITION_PROGRESS_SQL = f"""
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") + 1 AS next_offset, max("timestamp") AS max_time
+FROM {_ALL_TOPICS}
+GROUP BY topic, "partition"
+"""
+
+# Missing offset ranges between consecutive distinct offsets of each topic partition.
+OFFSET_GAPS_SQL = f"""
+SELECT topic, "partition", prev + 1 AS gap_from, "offset" - 1 AS gap_to, "offset" - prev - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM {_ALL_TOPICS}))
+WHERE "offset" - prev > 1
+"""

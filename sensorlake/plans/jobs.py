@@ -169,3 +169,47 @@ def publish_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reply_consumer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client side: reply messages decoded and flattened to one row per item."""
     return decode.flatten_replies(T.replies(spark, tables_dir))
+
+
+# --- the same results stated in SQL --------------------------------------------
+# DuckDB dialect, over the tables registered as views under their own names.  The
+# latest row of a series is the first by ``timestamp DESC, value DESC NULLS LAST``
+# (NaN sorts above every number, as in Spark); a null device is its own group.
+
+# Latest row of every series in the whole archive.
+REBUILD_STATE_FROM_ARCHIVE_SQL = """
+SELECT environmentName, deviceName, metric, value, "timestamp"
+FROM reading_archive
+QUALIFY row_number() OVER (PARTITION BY environmentName, deviceName, metric
+                           ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1
+"""
+
+# Latest row of every series over the state table (windows dropped) and the archive.
+MERGE_STATE_WITH_ARCHIVE_SQL = """
+SELECT environmentName, deviceName, metric, value, "timestamp"
+FROM (SELECT environmentName, deviceName, metric, value, "timestamp" FROM state_snapshot
+      UNION ALL
+      SELECT environmentName, deviceName, metric, value, "timestamp" FROM reading_archive)
+QUALIFY row_number() OVER (PARTITION BY environmentName, deviceName, metric
+                           ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1
+"""
+
+# The state table compacted to one row per series.
+STATE_COMPACTION_SQL = """
+SELECT environmentName, deviceName, metric, value, "timestamp"
+FROM state_snapshot
+QUALIFY row_number() OVER (PARTITION BY environmentName, deviceName, metric
+                           ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1
+"""
+
+# Archive rows at or after 2026-05-01 plus the latest row of each series with none after it.
+RETENTION_SQL = """
+SELECT environmentName, deviceName, metric, value, "timestamp"
+FROM reading_archive WHERE "timestamp" >= 1777593600
+UNION ALL
+SELECT environmentName, deviceName, metric, value, "timestamp"
+FROM (SELECT * FROM reading_archive
+      QUALIFY row_number() OVER (PARTITION BY environmentName, deviceName, metric
+                                 ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1)
+WHERE "timestamp" < 1777593600
+"""

@@ -77,7 +77,7 @@ ARCHIVE_ROW = T.StructType(list(READING.fields) + [T.StructField("event_date", T
 
 ITEMS = T.ArrayType(REPORT_ITEM)
 
-# Reference defaults for a request that matches no reading (flat join output).
+# Sentinel defaults for a request that matches no reading (flat join output).
 MISSING_DEVICE = ""
 MISSING_METRIC = ""
 MISSING_VALUE = -1.7976931348623157e308  # the most negative finite double

@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Queries against the same results stated in SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -8,22 +8,21 @@ import duckdb
 import pytest
 
 from sensorlake.plans import batch, jobs
-from sensorlake.plans import reference_sql as R
 
 from .helpers import bag
 
 TABLES = ("reading_feed", "request_feed", "reply_feed", "reading_archive", "state_snapshot")
 
 CASES = [
-    (batch.environment_snapshot, R.ENVIRONMENT_SNAPSHOT_SQL),
-    (batch.archive_range_scan, R.ARCHIVE_RANGE_SCAN_SQL),
-    (jobs.rebuild_state_from_archive, R.REBUILD_STATE_FROM_ARCHIVE_SQL),
-    (jobs.merge_state_with_archive, R.MERGE_STATE_WITH_ARCHIVE_SQL),
-    (jobs.state_compaction_job, R.STATE_COMPACTION_SQL),
-    (batch.state_window_rows, R.STATE_WINDOW_ROWS_SQL),
-    (jobs.retention_job, R.RETENTION_SQL),
-    (batch.partition_progress, R.PARTITION_PROGRESS_SQL),
-    (batch.offset_gaps, R.OFFSET_GAPS_SQL),
+    (batch.environment_snapshot, batch.ENVIRONMENT_SNAPSHOT_SQL),
+    (batch.archive_range_scan, batch.ARCHIVE_RANGE_SCAN_SQL),
+    (jobs.rebuild_state_from_archive, jobs.REBUILD_STATE_FROM_ARCHIVE_SQL),
+    (jobs.merge_state_with_archive, jobs.MERGE_STATE_WITH_ARCHIVE_SQL),
+    (jobs.state_compaction_job, jobs.STATE_COMPACTION_SQL),
+    (batch.state_window_rows, batch.STATE_WINDOW_ROWS_SQL),
+    (jobs.retention_job, jobs.RETENTION_SQL),
+    (batch.partition_progress, batch.PARTITION_PROGRESS_SQL),
+    (batch.offset_gaps, batch.OFFSET_GAPS_SQL),
 ]
 
 
@@ -42,5 +41,5 @@ def run_sql(tables_dir: str, sql: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, tables_dir, query, sql):
+def test_query_matches_its_sql(spark, tables_dir, query, sql):
     assert bag(query(spark, tables_dir).collect()) == bag(run_sql(tables_dir, sql))
