@@ -46,6 +46,36 @@ def read_partitioned(spark: SparkSession, location: str, schema: T.StructType) -
     return df.select(*schema.fieldNames())
 
 
+def read_partition_folders(
+    spark: SparkSession, location: str, schema: T.StructType, column: str, after: int
+) -> DataFrame:
+    """Like :func:`read_partitioned`, but only the top-level ``column=N`` folders with N > ``after``.
+
+    The root is listed once, without descending into folders that are skipped,
+    so a table with a long history of small folders costs one listing of its
+    root rather than a walk through every folder.
+    """
+    path, fs = _fs(spark, location)
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    prefix = f"{column}="
+    wanted = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            try:
+                if int(name[len(prefix):]) > after:
+                    wanted.append(f"{location.rstrip('/')}/{name}")
+            except ValueError:
+                continue
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", location).parquet(*wanted)
+    if "environmentName" in schema.fieldNames():
+        df = df.withColumn("environmentName", F.coalesce("environmentName", F.lit("")))
+    return df.select(*schema.fieldNames())
+
+
 def read_archive_table(spark: SparkSession, location: str) -> DataFrame:
     """An archive written by the archive job (partitioned by environmentName, event_date)."""
     return read_partitioned(spark, location, ARCHIVE_ROW)

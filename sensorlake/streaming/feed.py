@@ -28,7 +28,7 @@ from ..functions.time import MAX_PLAUSIBLE_SECONDS, event_time, utc_day_of_secon
 from ..operators import decode
 from ..operators.latest import latest_struct
 from ..schemas import READING, READING_COLUMNS, SERIES
-from ..sources.tables import current_version, read_partitioned, write_version
+from ..sources.tables import current_version, read_partition_folders, read_partitioned, write_version
 
 # A state-table row: the reading plus the micro-batch that appended it.
 STATE_TABLE_ROW = T.StructType(list(READING.fields) + [T.StructField("batch_id", T.LongType())])
@@ -121,13 +121,13 @@ def read_state(spark: SparkSession, state_root: str, environments: list[str] | N
     """Latest row per series from the state table, optionally for some environments only.
 
     The table is the newest compacted base (if any) plus the micro-batch folders
-    appended after the batch it covers; the batch and environment filters prune
-    partitions, so a read touches only the base and the recent folders of the
-    environments it needs, however long the feed has run.
+    appended after the batch it covers.  Only those folders are listed and read,
+    and the environment filter prunes partitions inside them, so a read touches
+    only the base and the recent folders of the environments it needs, however
+    long the feed has run.
     """
     base, covered = _compacted_base(spark, state_root)
-    rows = read_partitioned(spark, state_root, STATE_TABLE_ROW).where(F.col("batch_id") > F.lit(covered))
-    rows = rows.select(*READING_COLUMNS)
+    rows = read_partition_folders(spark, state_root, STATE_TABLE_ROW, "batch_id", covered).select(*READING_COLUMNS)
     if base is not None:
         rows = rows.unionByName(read_partitioned(spark, base, READING))
     if environments is not None:
@@ -156,7 +156,7 @@ def compact_state(spark: SparkSession, state_root: str) -> str | None:
     Returns the new version, or None when there is nothing new to fold in.
     """
     _, covered = _compacted_base(spark, state_root)
-    batches = read_partitioned(spark, state_root, STATE_TABLE_ROW).where(F.col("batch_id") > F.lit(covered))
+    batches = read_partition_folders(spark, state_root, STATE_TABLE_ROW, "batch_id", covered)
     newest = batches.agg(F.max("batch_id")).first()[0]
     if newest is None or newest - 1 <= covered:
         return None

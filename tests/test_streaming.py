@@ -156,5 +156,6 @@ def test_compaction_keeps_reads_equal_and_prunes_covered_batches(spark, scratch)
     expected = bag([("e", "a", "m", 3.0, 300), ("e", "b", "m", 2.0, 50), ("f", "a", "m", 5.0, 10), ("f", "c", "m", 9.0, 90)])
     assert bag(feed.read_state(spark, root).collect()) == expected
     assert bag(feed.read_state(spark, root, ["f"]).collect()) == bag([("f", "a", "m", 5.0, 10), ("f", "c", "m", 9.0, 90)])
-    plan = feed.read_state(spark, root)._jdf.queryExecution().executedPlan().toString()
-    assert "batch_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    # Covered batch folders are not even listed: only the base and newer folders are read.
+    files = feed.read_state(spark, root).inputFiles()
+    assert files and all("/_compacted/" in f or "/batch_id=5/" in f for f in files)
