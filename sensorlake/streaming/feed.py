@@ -201,14 +201,24 @@ def start_archive(
     on_invalid: str = decode.SKIP,
     available_now: bool = False,
     interval: str | None = None,
+    files_per_partition: int = 4,
 ) -> StreamingQuery:
     """Start the append-only archive of every valid reading, partitioned by environment and date.
 
-    The file sink commits each batch's files in its metadata log, so a restart
-    neither loses nor duplicates files.
+    Rows are hash-distributed by environment, date and a salt taken from the
+    bus offset, so each micro-batch writes at most ``files_per_partition``
+    files into each (environment, date) folder instead of one per task, and a
+    hot environment is still written by that many tasks.  The file sink commits
+    each batch's files in its metadata log, so a restart neither loses nor
+    duplicates files.
     """
+    rows = decode.valid_readings(envelopes, on_invalid).select(
+        *READING_COLUMNS, "offset", utc_day_of_seconds(F.col("timestamp")).alias("event_date")
+    )
+    salt = F.pmod(F.col("offset"), F.lit(files_per_partition))
     writer = (
-        archived_rows(envelopes, on_invalid)
+        rows.repartition("environmentName", "event_date", salt)
+        .drop("offset")
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("environmentName", "event_date")
