@@ -356,3 +356,172 @@ FROM (SELECT topic, "partition", "offset",
       FROM (SELECT DISTINCT topic, "partition", "offset" FROM {_ALL_TOPICS}))
 WHERE "offset" - prev > 1
 """
+
+# --- the same decoding rules stated in SQL -------------------------------------
+#
+# A payload or key is usable when it is non-empty UTF-8 holding one JSON object;
+# a field counts only with the right JSON type (a JSON null counts as absent).
+# DuckDB's JSON reader also takes a trailing comma inside an object, which the
+# decoders reject; the tables carry no such record.
+
+def _utf8_text(column: str) -> str:
+    return f"CASE WHEN {column} IS NOT NULL AND octet_length({column}) > 0 THEN TRY(decode({column})) END"
+
+
+def _json_object(text: str) -> str:
+    return f"CASE WHEN TRY(json_type({text})) = 'OBJECT' THEN {text} END"
+
+
+def _string_field(obj: str, name: str) -> str:
+    return f"CASE WHEN json_type({obj}, '$.{name}') = 'VARCHAR' THEN {obj} ->> '$.{name}' END"
+
+
+# Environment and device from every readings-topic key.
+DECODE_READING_KEYS_SQL = f"""
+SELECT "partition", "offset",
+       {_string_field("k", "environmentName")} AS environmentName,
+       {_string_field("k", "deviceName")} AS deviceName
+FROM (SELECT "partition", "offset", {_json_object("t")} AS k
+      FROM (SELECT "partition", "offset", {_utf8_text("key")} AS t FROM reading_feed))
+"""
+
+# Environment from every request-topic key.
+DECODE_REQUEST_KEYS_SQL = f"""
+SELECT "partition", "offset", {_string_field("k", "environmentName")} AS environmentName
+FROM (SELECT "partition", "offset", {_json_object("t")} AS k
+      FROM (SELECT "partition", "offset", {_utf8_text("key")} AS t FROM request_feed))
+"""
+
+# Valid readings: three string names, a numeric value, an integer timestamp that fits in 64 bits.
+_VALID_READINGS_CTE = f"""
+readings AS (
+  SELECT "partition", "offset", busTime,
+         j ->> '$.environmentName' AS environmentName, j ->> '$.deviceName' AS deviceName,
+         j ->> '$.metric' AS metric, CAST(j ->> '$.value' AS DOUBLE) AS value,
+         CAST(j ->> '$.timestamp' AS BIGINT) AS "timestamp"
+  FROM (SELECT "partition", "offset", busTime, {_json_object("t")} AS j
+        FROM (SELECT "partition", "offset", "timestamp" AS busTime, {_utf8_text("value")} AS t FROM reading_feed))
+  WHERE json_type(j, '$.environmentName') = 'VARCHAR' AND json_type(j, '$.deviceName') = 'VARCHAR'
+    AND json_type(j, '$.metric') = 'VARCHAR' AND json_type(j, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND (json_type(j, '$.timestamp') = 'BIGINT'
+         OR (json_type(j, '$.timestamp') = 'UBIGINT' AND TRY_CAST(j ->> '$.timestamp' AS BIGINT) IS NOT NULL)))
+"""
+
+# Every valid reading record as a typed row.
+DECODE_READINGS_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT "partition", "offset", environmentName, deviceName, metric, value, "timestamp" FROM readings
+"""
+
+# One row per distinct valid reading with its copies and first bus time.
+DEDUPLICATE_READINGS_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT environmentName, deviceName, metric, value, "timestamp", count(*) AS copies, min(busTime) AS first_offset_time
+FROM readings GROUP BY environmentName, deviceName, metric, value, "timestamp"
+"""
+
+# Records and device-time range of every series.
+SERIES_INVENTORY_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT environmentName, deviceName, metric, count(*) AS records,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM readings GROUP BY environmentName, deviceName, metric
+"""
+
+# Series of the feed that the archive never saw.
+NEW_SERIES_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT environmentName, deviceName, metric, min("timestamp") AS first_timestamp, min(busTime) AS first_seen
+FROM readings r
+WHERE NOT EXISTS (SELECT 1 FROM reading_archive a
+                  WHERE a.environmentName = r.environmentName AND a.deviceName = r.deviceName AND a.metric = r.metric)
+GROUP BY environmentName, deviceName, metric
+"""
+
+# Series of feed and archive whose newest reading is over a day older than the end of the period.
+STALE_SERIES_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+everything AS (SELECT environmentName, deviceName, metric, "timestamp" FROM readings
+               UNION ALL SELECT environmentName, deviceName, metric, "timestamp" FROM reading_archive)
+SELECT environmentName, deviceName, metric, max("timestamp") AS last_timestamp,
+       {STALE_AS_OF} - max("timestamp") AS silent_seconds
+FROM everything GROUP BY environmentName, deviceName, metric
+HAVING max("timestamp") < {STALE_AS_OF} - 86400
+"""
+
+# Per environment, the share of second-resolution readings that reached the bus over five minutes late.
+LATE_ARRIVALS_BY_ENVIRONMENT_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT environmentName, count(*) AS records,
+       count(*) FILTER (WHERE epoch(busTime) - "timestamp" > 300) AS late,
+       count(*) FILTER (WHERE epoch(busTime) - "timestamp" > 300) / count(*) AS late_share
+FROM readings WHERE "timestamp" <= 100000000000 GROUP BY environmentName
+"""
+
+# The ten environments with the most valid reading records.
+BUSIEST_ENVIRONMENTS_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+per_env AS (SELECT environmentName, count(*) AS records FROM readings GROUP BY environmentName),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY records DESC, environmentName) AS INTEGER) AS rank,
+                  environmentName, records, records / sum(records) OVER () AS share
+           FROM per_env)
+SELECT rank, environmentName, records, share FROM ranked WHERE rank <= 10
+"""
+
+# Valid requests (string environmentName and cid) and replies (string cid), then
+# requests grouped by cid (non-empty environment, first record wins) and replies by cid.
+_REQUESTS_AND_REPLIES_CTE = f"""
+rq AS (SELECT "partition", "offset", requestedAt, j ->> '$.cid' AS cid, j ->> '$.environmentName' AS environmentName
+       FROM (SELECT "partition", "offset", "timestamp" AS requestedAt,
+                    {_json_object(_utf8_text("value"))} AS j FROM request_feed)
+       WHERE json_type(j, '$.cid') = 'VARCHAR' AND json_type(j, '$.environmentName') = 'VARCHAR'),
+rp AS (SELECT "partition", "offset", repliedAt, j ->> '$.cid' AS cid
+       FROM (SELECT "partition", "offset", "timestamp" AS repliedAt,
+                    {_json_object(_utf8_text("value"))} AS j FROM reply_feed)
+       WHERE json_type(j, '$.cid') = 'VARCHAR'),
+requests AS (SELECT cid, arg_min(environmentName, (requestedAt, "partition", "offset")) AS environmentName,
+                    min(requestedAt) AS firstRequestedAt, count(*) AS requests
+             FROM rq WHERE environmentName <> '' GROUP BY cid),
+replied AS (SELECT cid, count(*) AS replies, min(repliedAt) AS firstRepliedAt FROM rp GROUP BY cid)
+"""
+
+# Requested cids with their replies and first-reply latency in whole milliseconds.
+REQUEST_REPLY_MATCH_SQL = f"""
+WITH {_REQUESTS_AND_REPLIES_CTE}
+SELECT q.cid, q.environmentName, q.firstRequestedAt, q.requests, coalesce(r.replies, 0) AS replies,
+       r.firstRepliedAt,
+       CAST(floor((epoch_us(r.firstRepliedAt) - epoch_us(q.firstRequestedAt)) / 1000) AS BIGINT) AS latency_ms
+FROM requests q LEFT JOIN replied r ON q.cid = r.cid
+"""
+
+# Per UTC day of the first request: requests, answered, and answered within 60 seconds.
+REPLY_SLA_DAILY_SQL = f"""
+WITH {_REQUESTS_AND_REPLIES_CTE},
+timed AS (SELECT q.firstRequestedAt, r.cid AS answered_cid,
+                 epoch_us(r.firstRepliedAt) - epoch_us(q.firstRequestedAt) <= 60000000 AS within
+          FROM requests q LEFT JOIN replied r ON q.cid = r.cid)
+SELECT CAST(firstRequestedAt AS DATE) AS day, count(*) AS requests, count(answered_cid) AS answered,
+       count(*) FILTER (WHERE within) AS within_60s, count(*) FILTER (WHERE within) / count(*) AS share_within
+FROM timed GROUP BY CAST(firstRequestedAt AS DATE)
+"""
+
+# Requested cids without any reply.
+UNANSWERED_REQUESTS_SQL = f"""
+WITH {_REQUESTS_AND_REPLIES_CTE}
+SELECT cid, environmentName, firstRequestedAt FROM requests q
+WHERE NOT EXISTS (SELECT 1 FROM rp WHERE rp.cid = q.cid)
+"""
+
+# Cids answered at least twice.
+DUPLICATE_REPLIES_SQL = f"""
+WITH {_REQUESTS_AND_REPLIES_CTE}
+SELECT cid, count(*) AS replies, min(repliedAt) AS firstRepliedAt, max(repliedAt) AS lastRepliedAt
+FROM rp GROUP BY cid HAVING count(*) >= 2
+"""
+
+# Replies whose cid no valid request carries.
+ORPHAN_REPLIES_SQL = f"""
+WITH {_REQUESTS_AND_REPLIES_CTE}
+SELECT "partition", "offset", cid, repliedAt FROM rp
+WHERE NOT EXISTS (SELECT 1 FROM rq WHERE rq.cid = rp.cid)
+"""

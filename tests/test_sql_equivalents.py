@@ -23,6 +23,20 @@ CASES = [
     (jobs.retention_job, jobs.RETENTION_SQL),
     (batch.partition_progress, batch.PARTITION_PROGRESS_SQL),
     (batch.offset_gaps, batch.OFFSET_GAPS_SQL),
+    (batch.decode_reading_keys, batch.DECODE_READING_KEYS_SQL),
+    (batch.decode_request_keys, batch.DECODE_REQUEST_KEYS_SQL),
+    (batch.decode_readings, batch.DECODE_READINGS_SQL),
+    (batch.deduplicate_readings, batch.DEDUPLICATE_READINGS_SQL),
+    (batch.series_inventory, batch.SERIES_INVENTORY_SQL),
+    (batch.new_series, batch.NEW_SERIES_SQL),
+    (batch.stale_series, batch.STALE_SERIES_SQL),
+    (batch.late_arrivals_by_environment, batch.LATE_ARRIVALS_BY_ENVIRONMENT_SQL),
+    (batch.busiest_environments, batch.BUSIEST_ENVIRONMENTS_SQL),
+    (batch.request_reply_match, batch.REQUEST_REPLY_MATCH_SQL),
+    (batch.reply_sla_daily, batch.REPLY_SLA_DAILY_SQL),
+    (batch.unanswered_requests, batch.UNANSWERED_REQUESTS_SQL),
+    (batch.duplicate_replies, batch.DUPLICATE_REPLIES_SQL),
+    (batch.orphan_replies, batch.ORPHAN_REPLIES_SQL),
 ]
 
 
