@@ -392,15 +392,17 @@ FROM (SELECT "partition", "offset", {_json_object("t")} AS k
       FROM (SELECT "partition", "offset", {_utf8_text("key")} AS t FROM request_feed))
 """
 
-# Valid readings: three string names, a numeric value, an integer timestamp that fits in 64 bits.
+# Valid readings: three string names, a numeric value, an integer timestamp that fits in 64 bits;
+# the raw bus key rides along for the key checks.
 _VALID_READINGS_CTE = f"""
 readings AS (
-  SELECT "partition", "offset", busTime,
+  SELECT "partition", "offset", busTime, rawKey,
          j ->> '$.environmentName' AS environmentName, j ->> '$.deviceName' AS deviceName,
          j ->> '$.metric' AS metric, CAST(j ->> '$.value' AS DOUBLE) AS value,
          CAST(j ->> '$.timestamp' AS BIGINT) AS "timestamp"
-  FROM (SELECT "partition", "offset", busTime, {_json_object("t")} AS j
-        FROM (SELECT "partition", "offset", "timestamp" AS busTime, {_utf8_text("value")} AS t FROM reading_feed))
+  FROM (SELECT "partition", "offset", busTime, rawKey, {_json_object("t")} AS j
+        FROM (SELECT "partition", "offset", "timestamp" AS busTime, key AS rawKey, {_utf8_text("value")} AS t
+              FROM reading_feed))
   WHERE json_type(j, '$.environmentName') = 'VARCHAR' AND json_type(j, '$.deviceName') = 'VARCHAR'
     AND json_type(j, '$.metric') = 'VARCHAR' AND json_type(j, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
     AND (json_type(j, '$.timestamp') = 'BIGINT'
@@ -525,3 +527,71 @@ WITH {_REQUESTS_AND_REPLIES_CTE}
 SELECT "partition", "offset", cid, repliedAt FROM rp
 WHERE NOT EXISTS (SELECT 1 FROM rq WHERE rq.cid = rp.cid)
 """
+
+
+# --- reading-level checks stated in SQL ---------------------------------------
+
+# Devices whose second-resolution readings carry a device time over ten minutes past the bus time.
+CLOCK_SKEW_DEVICES_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT environmentName, deviceName, count(*) AS records, max(lead) AS max_lead_seconds
+FROM (SELECT environmentName, deviceName,
+             "timestamp" - CAST(floor(epoch_us(busTime) / 1000000) AS BIGINT) AS lead
+      FROM readings WHERE "timestamp" <= 100000000000)
+WHERE lead > 600
+GROUP BY environmentName, deviceName
+"""
+
+# Devices sending timestamps too large to be epoch seconds.
+TIMESTAMP_UNIT_ANOMALIES_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT environmentName, deviceName, count(*) AS records,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+FROM readings WHERE "timestamp" > 100000000000
+GROUP BY environmentName, deviceName
+"""
+
+# Valid reading records whose bus key is missing, unreadable or names another device.
+KEY_PAYLOAD_MISMATCH_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+keyed AS (SELECT *, {_json_object("kt")} AS k
+          FROM (SELECT *, {_utf8_text("rawKey")} AS kt FROM readings))
+SELECT "partition", "offset",
+       CASE WHEN rawKey IS NULL OR octet_length(rawKey) = 0 THEN 'no_key'
+            WHEN k IS NULL OR coalesce(json_type(k, '$.environmentName'), '') <> 'VARCHAR'
+                 OR coalesce(json_type(k, '$.deviceName'), '') <> 'VARCHAR' THEN 'bad_key'
+            WHEN k ->> '$.environmentName' <> environmentName OR k ->> '$.deviceName' <> deviceName
+                 THEN 'mismatch' END AS reason
+FROM keyed WHERE reason IS NOT NULL
+"""
+
+_SERIES_STEPS_CTE = f"""
+{_VALID_READINGS_CTE},
+steps AS (SELECT environmentName, deviceName, metric, "timestamp",
+                 lag("timestamp") OVER (PARTITION BY environmentName, deviceName, metric ORDER BY "timestamp") AS prev
+          FROM (SELECT DISTINCT environmentName, deviceName, metric, "timestamp" FROM readings))
+"""
+
+# Silences of over six hours between neighbouring distinct timestamps of a series.
+SERIES_GAPS_SQL = f"""
+WITH {_SERIES_STEPS_CTE}
+SELECT environmentName, deviceName, metric, prev AS gap_start, "timestamp" AS gap_end, "timestamp" - prev AS gap_seconds
+FROM steps WHERE "timestamp" - prev > 21600
+"""
+
+# Median step between neighbouring distinct timestamps of each series.
+SERIES_SEND_INTERVAL_SQL = f"""
+WITH {_SERIES_STEPS_CTE}
+SELECT environmentName, deviceName, metric, count(*) AS gaps, median("timestamp" - prev) AS median_gap_seconds
+FROM steps WHERE prev IS NOT NULL
+GROUP BY environmentName, deviceName, metric
+"""
+
+# Environments with more series than one report message holds.
+OVERSIZED_REPORTS_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT environmentName, count(DISTINCT (deviceName, metric)) AS item_count
+FROM readings WHERE environmentName <> '' AND deviceName <> ''
+GROUP BY environmentName
+HAVING count(DISTINCT (deviceName, metric)) > {MAX_REPORT_ITEMS}
+"""

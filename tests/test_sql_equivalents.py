@@ -37,6 +37,12 @@ CASES = [
     (batch.unanswered_requests, batch.UNANSWERED_REQUESTS_SQL),
     (batch.duplicate_replies, batch.DUPLICATE_REPLIES_SQL),
     (batch.orphan_replies, batch.ORPHAN_REPLIES_SQL),
+    (batch.clock_skew_devices, batch.CLOCK_SKEW_DEVICES_SQL),
+    (batch.timestamp_unit_anomalies, batch.TIMESTAMP_UNIT_ANOMALIES_SQL),
+    (batch.key_payload_mismatch, batch.KEY_PAYLOAD_MISMATCH_SQL),
+    (batch.series_gaps, batch.SERIES_GAPS_SQL),
+    (batch.series_send_interval, batch.SERIES_SEND_INTERVAL_SQL),
+    (batch.oversized_reports, batch.OVERSIZED_REPORTS_SQL),
 ]
 
 
