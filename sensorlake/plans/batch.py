@@ -595,3 +595,62 @@ FROM readings WHERE environmentName <> '' AND deviceName <> ''
 GROUP BY environmentName
 HAVING count(DISTINCT (deviceName, metric)) > {MAX_REPORT_ITEMS}
 """
+
+# Top-level fields outside the reading schema in any JSON-object payload, valid reading or not.
+PAYLOAD_EXTRA_FIELDS_SQL = f"""
+WITH objects AS (SELECT row_number() OVER () AS record, "timestamp" AS busTime,
+                        {_json_object(_utf8_text("value"))} AS j
+                 FROM reading_feed),
+fields AS (SELECT DISTINCT record, busTime, unnest(json_keys(j)) AS field FROM objects WHERE j IS NOT NULL)
+SELECT field, count(*) AS records, min(busTime) AS first_seen
+FROM fields
+WHERE field NOT IN ('environmentName', 'deviceName', 'metric', 'value', 'timestamp')
+GROUP BY field
+"""
+
+# Replies carrying items of an environment other than the one in their key.
+CROSS_ENVIRONMENT_REPLIES_SQL = f"""
+WITH replies AS (
+  SELECT "partition", "offset", j ->> '$.cid' AS cid, {_string_field("k", "environmentName")} AS key_environment,
+         json_extract(j, '$.items[*]') AS items
+  FROM (SELECT "partition", "offset", {_json_object(_utf8_text("value"))} AS j,
+               {_json_object(_utf8_text("key"))} AS k
+        FROM reply_feed)
+  WHERE json_type(j, '$.cid') = 'VARCHAR' AND json_type(k, '$.environmentName') = 'VARCHAR'
+    AND json_type(j, '$.items') = 'ARRAY')
+SELECT "partition", "offset", cid, key_environment, foreign_items
+FROM (SELECT *, len(list_filter(items, lambda e: json_type(e, '$.environmentName') IS DISTINCT FROM 'VARCHAR'
+                                                 OR (e ->> '$.environmentName') <> key_environment)) AS foreign_items
+      FROM replies WHERE len(list_filter(items, lambda e: json_type(e) <> 'OBJECT')) = 0)
+WHERE foreign_items > 0
+"""
+
+# Latest row of every series: greatest timestamp, then greatest value (NaN above every number, null lowest).
+_LATEST_ROWS_CTE = """
+latest AS (SELECT environmentName, deviceName, metric, value, "timestamp" FROM readings
+           QUALIFY row_number() OVER (PARTITION BY environmentName, deviceName, metric
+                                      ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1)
+"""
+
+# Every valid request met by the latest row of each series of its environment; a sentinel row when none.
+FLAT_REPORT_ROWS_SQL = f"""
+WITH {_VALID_READINGS_CTE}, {_REQUESTS_AND_REPLIES_CTE}, {_LATEST_ROWS_CTE}
+SELECT q."partition" AS request_partition, q."offset" AS request_offset, q.cid, q.requestedAt, q.environmentName,
+       coalesce(l.deviceName, '') AS deviceName, coalesce(l.metric, '') AS metric,
+       CASE WHEN l.environmentName IS NULL THEN CAST(-9223372036854775808 AS BIGINT) ELSE l."timestamp" END
+           AS "timestamp",
+       CASE WHEN l.environmentName IS NULL THEN -1.7976931348623157e308 ELSE l.value END AS value
+FROM rq q LEFT JOIN latest l ON l.environmentName = q.environmentName
+"""
+
+# For each UTC day of arrival, the latest row of every series among the readings that arrived by its end.
+DAILY_CLOSING_STATE_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+days AS (SELECT CAST(unnest(generate_series(min(CAST(busTime AS DATE)), max(CAST(busTime AS DATE)),
+                                            INTERVAL 1 DAY)) AS DATE) AS day
+         FROM readings)
+SELECT d.day, r.environmentName, r.deviceName, r.metric, r.value, r."timestamp"
+FROM days d JOIN readings r ON CAST(r.busTime AS DATE) <= d.day
+QUALIFY row_number() OVER (PARTITION BY d.day, r.environmentName, r.deviceName, r.metric
+                           ORDER BY r."timestamp" DESC, r.value DESC NULLS LAST) = 1
+"""
