@@ -654,3 +654,73 @@ FROM days d JOIN readings r ON CAST(r.busTime AS DATE) <= d.day
 QUALIFY row_number() OVER (PARTITION BY d.day, r.environmentName, r.deviceName, r.metric
                            ORDER BY r."timestamp" DESC, r.value DESC NULLS LAST) = 1
 """
+
+
+# --- reports stated in SQL ------------------------------------------------------
+
+_ITEMS_TYPE = 'STRUCT(environmentName VARCHAR, deviceName VARCHAR, metric VARCHAR, value DOUBLE, "timestamp" BIGINT)[]'
+_NO_ITEMS = f"CAST([] AS {_ITEMS_TYPE})"
+
+
+def _item(alias: str) -> str:
+    return (f'struct_pack(environmentName := {alias}.environmentName, deviceName := {alias}.deviceName, '
+            f'metric := {alias}.metric, value := {alias}.value, "timestamp" := {alias}."timestamp")')
+
+
+# Per non-empty environment, the latest row of each series with a device name, in device then metric order.
+_REPORT_ITEMS_CTE = f"""
+report_items AS (SELECT environmentName, list({_item("l")} ORDER BY l.deviceName, l.metric) AS items
+                 FROM latest l WHERE environmentName <> '' AND deviceName <> ''
+                 GROUP BY environmentName)
+"""
+
+# One report per non-empty environment of the valid readings.
+ALL_ENVIRONMENT_REPORTS_SQL = f"""
+WITH {_VALID_READINGS_CTE}, {_LATEST_ROWS_CTE}, {_REPORT_ITEMS_CTE}
+SELECT e.environmentName, CAST(len(coalesce(i.items, {_NO_ITEMS})) AS INTEGER) AS item_count,
+       coalesce(i.items, {_NO_ITEMS}) AS items
+FROM (SELECT DISTINCT environmentName FROM readings WHERE environmentName <> '') e
+LEFT JOIN report_items i ON i.environmentName = e.environmentName
+"""
+
+# Each environment's report items numbered in order and cut into chunks of at most MAX_REPORT_ITEMS.
+REPORT_CHUNKS_SQL = f"""
+WITH {_VALID_READINGS_CTE}, {_LATEST_ROWS_CTE},
+numbered AS (SELECT *,
+                    CAST((row_number() OVER (PARTITION BY environmentName ORDER BY deviceName, metric) - 1)
+                         // {MAX_REPORT_ITEMS} AS INTEGER) AS chunk,
+                    count(*) OVER (PARTITION BY environmentName) AS n
+             FROM latest WHERE environmentName <> '' AND deviceName <> ''),
+chunked AS (SELECT environmentName, chunk,
+                   CAST((max(n) + {MAX_REPORT_ITEMS - 1}) // {MAX_REPORT_ITEMS} AS INTEGER) AS chunks,
+                   list({_item("numbered")} ORDER BY deviceName, metric) AS items
+            FROM numbered GROUP BY environmentName, chunk)
+SELECT environmentName, chunk, chunks, items FROM chunked
+UNION ALL
+SELECT DISTINCT environmentName, 0, 1, {_NO_ITEMS} FROM readings
+WHERE environmentName <> '' AND environmentName NOT IN (SELECT environmentName FROM chunked)
+"""
+
+# Every valid request with a non-empty environment answered from the latest of all valid readings.
+REQUEST_REPORTS_SQL = f"""
+WITH {_VALID_READINGS_CTE}, {_REQUESTS_AND_REPLIES_CTE}, {_LATEST_ROWS_CTE}, {_REPORT_ITEMS_CTE}
+SELECT q."partition" AS request_partition, q."offset" AS request_offset, q.cid, q.environmentName,
+       coalesce(i.items, {_NO_ITEMS}) AS items
+FROM rq q LEFT JOIN report_items i ON i.environmentName = q.environmentName
+WHERE q.environmentName <> ''
+"""
+
+# Every such request answered only from the readings on the bus at or before its own bus time.
+AS_OF_REPORTS_SQL = f"""
+WITH {_VALID_READINGS_CTE}, {_REQUESTS_AND_REPLIES_CTE},
+seen AS (SELECT q."partition" AS rp, q."offset" AS ro, r.*
+         FROM rq q JOIN readings r ON r.environmentName = q.environmentName AND r.busTime <= q.requestedAt
+         WHERE q.environmentName <> '' AND r.deviceName <> ''
+         QUALIFY row_number() OVER (PARTITION BY q."partition", q."offset", r.deviceName, r.metric
+                                    ORDER BY r."timestamp" DESC, r.value DESC NULLS LAST) = 1),
+items AS (SELECT rp, ro, list({_item("seen")} ORDER BY deviceName, metric) AS items FROM seen GROUP BY rp, ro)
+SELECT q."partition" AS request_partition, q."offset" AS request_offset, q.cid, q.environmentName, q.requestedAt,
+       coalesce(i.items, {_NO_ITEMS}) AS items
+FROM rq q LEFT JOIN items i ON i.rp = q."partition" AND i.ro = q."offset"
+WHERE q.environmentName <> ''
+"""

@@ -21,6 +21,7 @@ from ..sources.topics import READINGS_TOPIC, REQUESTS_TOPIC
 from ..streaming import feed as feed_jobs
 from ..streaming import report as report_jobs
 from . import tables as T
+from .batch import REQUEST_REPORTS_SQL
 
 RETENTION_CUTOFF = 1777593600  # 2026-05-01 00:00 UTC
 
@@ -176,6 +177,10 @@ def reply_consumer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # latest row of a series is the first by ``timestamp DESC, value DESC NULLS LAST``
 # (NaN sorts above every number, as in Spark); a null device is its own group.
 
+# The report service answers exactly as the batch statement of every request does once all
+# readings are in.
+REPORT_JOB_SQL = REQUEST_REPORTS_SQL
+
 # Latest row of every series in the whole archive.
 REBUILD_STATE_FROM_ARCHIVE_SQL = """
 SELECT environmentName, deviceName, metric, value, "timestamp"

@@ -137,3 +137,13 @@ def test_cross_environment_replies(spark, made_up_dir):
     got = _both(spark, made_up_dir, batch.cross_environment_replies, batch.CROSS_ENVIRONMENT_REPLIES_SQL)
     # "mixed": the yard item, the item without environment and the differently cased one are foreign.
     assert got == bag([(0, 0, "mixed", "plant", 3), (0, 5, "foreign-only", "yard", 1)])
+
+
+def test_report_chunks_split_at_the_limit(spark, made_up_dir):
+    got = _both(spark, made_up_dir, batch.report_chunks, batch.REPORT_CHUNKS_SQL)
+    shape = {(env, chunk): (chunks, [(i[1], i[2]) for i in items]) for env, chunk, chunks, items in got.elements()}
+    big = [(f"d{i:02d}", "m") for i in range(51)]
+    assert shape[("big", 0)] == (2, big[:50])
+    assert shape[("big", 1)] == (2, big[50:])
+    assert shape[("edge", 0)] == (1, [("d", f"m{i:02d}") for i in range(50)])
+    assert ("edge", 1) not in shape
