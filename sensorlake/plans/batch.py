@@ -656,6 +656,22 @@ QUALIFY row_number() OVER (PARTITION BY d.day, r.environmentName, r.deviceName,
 """
 
 
+# Unicode white space as RE2 can state it: separators plus the ASCII controls and NEL.
+_WHITE_SPACE = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
+
+# Environment names equal once surrounding white space is removed and case is lowered.  DuckDB
+# lower-cases U+0130 to one code point where Spark gives two; no table holds that letter.
+NAME_VARIANTS_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+spellings AS (SELECT environmentName, count(*) AS n FROM readings GROUP BY environmentName)
+SELECT lower(regexp_replace(environmentName, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')) AS normalized,
+       list_sort(list(environmentName)) AS spellings, sum(n) AS records
+FROM spellings
+GROUP BY normalized
+HAVING count(*) >= 2
+"""
+
+
 # --- reports stated in SQL ------------------------------------------------------
 
 _ITEMS_TYPE = 'STRUCT(environmentName VARCHAR, deviceName VARCHAR, metric VARCHAR, value DOUBLE, "timestamp" BIGINT)[]'

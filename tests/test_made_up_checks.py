@@ -22,6 +22,7 @@ from .test_sql_equivalents import TABLES, run_sql
 
 T0 = datetime(2026, 5, 1, 12, 0, 0, tzinfo=timezone.utc)
 BUS_EPOCH = int(T0.timestamp())
+VARIANTS = ["dock", "\u3000Dock", "DOCK\u2028", "\tdock "]
 
 
 def _encoded(obj):
@@ -80,6 +81,11 @@ def made_up_dir(tmp_path_factory, data_root):
     for i in range(50):
         add(_reading("edge", "d", f"m{i:02d}", BUS_EPOCH - 100))
 
+    # Name variants: an ideographic space, a line separator, a tab and a space around differently
+    # cased names; a zero-width space is not white space, so "dock\u200b" stays apart.
+    for name in VARIANTS + ["dock\u200b"]:
+        add(_reading(name, "n", "m", BUS_EPOCH - 50), {"environmentName": name, "deviceName": "n"})
+
     replies = []
     roff = iter(range(1_000))
 
@@ -147,3 +153,8 @@ def test_report_chunks_split_at_the_limit(spark, made_up_dir):
     assert shape[("big", 1)] == (2, big[50:])
     assert shape[("edge", 0)] == (1, [("d", f"m{i:02d}") for i in range(50)])
     assert ("edge", 1) not in shape
+
+
+def test_name_variants_ignore_unicode_white_space_and_case(spark, made_up_dir):
+    got = _both(spark, made_up_dir, batch.name_variants, batch.NAME_VARIANTS_SQL)
+    assert got == bag([("dock", sorted(VARIANTS), 4)])

@@ -47,6 +47,7 @@ CASES = [
     (batch.cross_environment_replies, batch.CROSS_ENVIRONMENT_REPLIES_SQL),
     (batch.flat_report_rows, batch.FLAT_REPORT_ROWS_SQL),
     (batch.daily_closing_state, batch.DAILY_CLOSING_STATE_SQL),
+    (batch.name_variants, batch.NAME_VARIANTS_SQL),
     (batch.all_environment_reports, batch.ALL_ENVIRONMENT_REPORTS_SQL),
     (batch.report_chunks, batch.REPORT_CHUNKS_SQL),
     (batch.reports_for_requests, batch.REQUEST_REPORTS_SQL),
