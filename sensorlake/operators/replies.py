@@ -138,3 +138,33 @@ def reply_freshness_audit(items: DataFrame, readings: DataFrame) -> DataFrame:
         "partition", "offset", "item_index", *SERIES, "timestamp", "latest_timestamp",
         (F.col("latest_timestamp") - F.col("timestamp")).alias("behind_seconds"),
     )
+
+
+def report_freshness_lag(replies: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per reply, how old its environment's data on the bus was when the reply was sent.
+
+    ``replies`` are decoded replies; the environment is the one in the reply key
+    (replies without one are left out).  ``newestReadingAt`` is the record time
+    of the newest valid reading of that environment that had arrived by the
+    reply time (an as-of lookup, see :func:`as_of_max`), and ``lag_seconds`` the
+    reply time minus it, exact to the microsecond; both null when no reading of
+    the environment had arrived.
+    """
+    probes = replies.where(F.col("report_environment").isNotNull()).select(
+        "partition", "offset", "cid", F.col("report_environment").alias("environmentName"), "repliedAt"
+    )
+    # Only arrival times matter, so readings reduce to distinct (environment,
+    # record time) pairs first (combined map-side, hashed on the time as well,
+    # so a hot environment spreads).  With minute buckets, each sorted group
+    # then holds at most one environment-minute of distinct bus times, bounded
+    # by the clock's resolution rather than by how many readings arrived.
+    arrivals = readings.select("environmentName", "recordTime").distinct()
+    looked_up = as_of_max(
+        arrivals, probes, ["environmentName"], "recordTime", "repliedAt", "recordTime",
+        ["partition", "offset"], out="newestReadingAt", bucket_seconds=60,
+    )
+    lag_micros = F.unix_micros("repliedAt") - F.unix_micros("newestReadingAt")
+    return looked_up.select(
+        "partition", "offset", "cid", "environmentName", "repliedAt", "newestReadingAt",
+        (lag_micros / F.lit(1_000_000)).alias("lag_seconds"),
+    )

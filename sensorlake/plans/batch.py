@@ -303,6 +303,11 @@ def reply_freshness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.reply_freshness_audit(items, T.readings(spark, tables_dir))
 
 
+def report_freshness_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reply, seconds since the newest reading of its environment that had reached the bus."""
+    return replies.report_freshness_lag(T.replies(spark, tables_dir), T.readings(spark, tables_dir))
+
+
 # --- the same results stated in SQL --------------------------------------------
 # DuckDB dialect, over the tables registered as views under their own names.  The
 # latest row of a series is the first by ``timestamp DESC, value DESC NULLS LAST``
@@ -625,6 +630,26 @@ FROM (SELECT *, len(list_filter(items, lambda e: json_type(e, '$.environmentName
 WHERE foreign_items > 0
 """
 
+# Per reply with a string environment in its key: the newest valid reading of that environment
+# on the bus at or before the reply time, and the lag in exact seconds.
+REPORT_FRESHNESS_LAG_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+rp AS (
+  SELECT "partition", "offset", j ->> '$.cid' AS cid, {_string_field("k", "environmentName")} AS environmentName,
+         repliedAt
+  FROM (SELECT "partition", "offset", "timestamp" AS repliedAt, {_json_object(_utf8_text("value"))} AS j,
+               {_json_object(_utf8_text("key"))} AS k
+        FROM reply_feed)
+  WHERE json_type(j, '$.cid') = 'VARCHAR' AND json_type(k, '$.environmentName') = 'VARCHAR'),
+newest AS (
+  SELECT rp.*, (SELECT max(r.busTime) FROM readings r
+                WHERE r.environmentName = rp.environmentName AND r.busTime <= rp.repliedAt) AS newestReadingAt
+  FROM rp)
+SELECT "partition", "offset", cid, environmentName, repliedAt, newestReadingAt,
+       (epoch_us(repliedAt) - epoch_us(newestReadingAt)) / 1e6 AS lag_seconds
+FROM newest
+"""
+
 # Latest row of every series: greatest timestamp, then greatest value (NaN above every number, null lowest).
 _LATEST_ROWS_CTE = """
 latest AS (SELECT environmentName, deviceName, metric, value, "timestamp" FROM readings

@@ -6,6 +6,7 @@ import json
 import math
 import statistics
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -288,3 +289,22 @@ def test_series_estimate_bounds_on_large_environments(spark):
     got = {r["environmentName"]: r["series_estimate"] for r in approx_series_count(df).collect()}
     for env, n in sizes.items():
         assert got[env] == n if n < 100 else abs(got[env] - n) <= 0.05 * n
+
+
+def test_report_freshness_lag(spark, tables_dir):
+    arrivals = defaultdict(list)
+    for x in _feed(tables_dir):
+        arrivals[x["environmentName"]].append(x["recordTime"])
+    expected = []
+    for r, obj in _replies(tables_dir):
+        kreason, key = oracle.check(r["key"], (("environmentName", "string"),))
+        if kreason is not None:
+            continue
+        env = key["environmentName"]
+        seen = [t for t in arrivals[env] if t <= r["timestamp"]]
+        newest = max(seen) if seen else None
+        lag = None if newest is None else (r["timestamp"] - newest) / timedelta(microseconds=1) / 1_000_000
+        expected.append((r["partition"], r["offset"], obj["cid"], env, r["timestamp"].replace(tzinfo=None),
+                         None if newest is None else newest.replace(tzinfo=None), lag))
+    assert any(row[6] is not None for row in expected)
+    assert bag(batch.report_freshness_lag(spark, tables_dir).collect()) == bag(expected)

@@ -43,6 +43,7 @@ CASES = [
     (batch.series_gaps, batch.SERIES_GAPS_SQL),
     (batch.series_send_interval, batch.SERIES_SEND_INTERVAL_SQL),
     (batch.oversized_reports, batch.OVERSIZED_REPORTS_SQL),
+    (batch.report_freshness_lag, batch.REPORT_FRESHNESS_LAG_SQL),
     (batch.payload_extra_fields, batch.PAYLOAD_EXTRA_FIELDS_SQL),
     (batch.cross_environment_replies, batch.CROSS_ENVIRONMENT_REPLIES_SQL),
     (batch.flat_report_rows, batch.FLAT_REPORT_ROWS_SQL),
