@@ -130,8 +130,13 @@ def reply_freshness_audit(items: DataFrame, readings: DataFrame) -> DataFrame:
     probes = items.where(F.col("item_index").isNotNull()).select(
         "partition", "offset", "item_index", *SERIES, "timestamp", "repliedAt"
     )
+    # One row per (series, bus time) with its greatest device time: combined
+    # map-side, and it bounds each hour bucket of even the hottest series by
+    # the clock's resolution rather than by how many copies arrived.  Hour
+    # buckets suit per-series keys, which mostly send at most once a minute.
+    arrivals = readings.groupBy(*SERIES, "recordTime").agg(F.max("timestamp").alias("timestamp"))
     looked_up = as_of_max(
-        readings, probes, SERIES, "recordTime", "repliedAt", "timestamp",
+        arrivals, probes, SERIES, "recordTime", "repliedAt", "timestamp",
         ["partition", "offset", "item_index"], out="latest_timestamp",
     )
     return looked_up.select(
