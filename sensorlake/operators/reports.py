@@ -182,9 +182,13 @@ def as_of_reports(requests: DataFrame, readings: DataFrame) -> DataFrame:
     first_seen = rows.groupBy(*SERIES).agg(F.min("recordTime").alias("_first"))
     pairs = wanted.join(first_seen, "environmentName").where(F.col("_first") <= F.col("requestedAt"))
     ident = ["partition", "offset", *SERIES]
+    # One row per (series, bus time) with its latest row, combined map-side: an
+    # hour bucket of even the hottest series then holds at most one row per
+    # distinct bus time, however many copies arrived.
+    arrivals = rows.groupBy(*SERIES, "recordTime").agg(F.max(F.struct("timestamp", "value")).alias("_tv"))
     looked = as_of_max(
-        rows, pairs.select(*ident, "requestedAt"), SERIES, "recordTime", "requestedAt",
-        F.struct("timestamp", "value"), ident, out="_latest",
+        arrivals, pairs.select(*ident, "requestedAt"), SERIES, "recordTime", "requestedAt",
+        "_tv", ident, out="_latest",
     )
     items = (
         looked.where(F.col("_latest").isNotNull())
