@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontamination, packing, quality
+from sensorlake.llm import decontamination, near_duplicates, packing, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces with their places in packed training sequences."""
     return packing.pack_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near copies and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"))
