@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import decontamination, near_duplicates, packing, quality
+from sensorlake.llm import (
+    chat,
+    decontamination,
+    html_text,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    secret_scan,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +48,50 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies and whether it is the one to keep."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def _joined(spans: str, kinds: str = "true") -> Column:
+    """``kind:start:end`` of each span of an array column, comma-joined."""
+    return F.expr(f"array_join(transform(filter({spans}, s -> {kinds}), s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def _kind_counts(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    return [F.expr(f"CAST(size(filter({spans}, s -> s.kind = '{k}')) AS BIGINT)").alias(f"n_{k}") for k in kinds]
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its toxicity score and the decision at the usual threshold."""
+    return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the language its text is written in."""
+    return language.identify_language(_table(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the secrets in its text: counts by pattern and all spans."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", *_kind_counts("secrets", secret_scan.KINDS[:3]),
+                        _digest(_joined("secrets", "s.kind <> 'random'")).alias("base_sha256"),
+                        _joined("secrets").alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page with the text of its article."""
+    found = html_text.extract_text(_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, summarised by what can be read back from the result."""
+    restored = chat.read_back(chat.format_conversations(turns))
+    all_turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return restored.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), _digest(all_turns).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), _digest(F.col("learned")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
