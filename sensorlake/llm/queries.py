@@ -12,6 +12,7 @@ from sensorlake.llm import (
     language,
     near_duplicates,
     packing,
+    personal_data,
     quality,
     secret_scan,
     toxicity,
@@ -95,3 +96,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), _digest(all_turns).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), _digest(F.col("learned")).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the personal data in its text: counts by pattern and all spans."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", *_kind_counts("personal", personal_data.KINDS[:4]),
+                        _digest(_joined("personal", "s.kind <> 'private'")).alias("base_sha256"),
+                        _joined("personal").alias("spans"))
