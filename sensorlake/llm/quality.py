@@ -145,7 +145,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **fit) -> DataFrame:
     cutoffs = fit_cutoffs(docs, labels, **fit)
     added = ["base_failed", "kept"]
     judged = with_base_metrics(docs.drop(*added)).withColumn("_stratum", F.coalesce("lang", F.lit("")))
-    judged = judged.join(cutoffs.withColumnRenamed("stratum", "_stratum"), "_stratum", "left")
+    # At most a row per labelled document of the sample, so broadcasting is safe and no text is shuffled.
+    judged = judged.join(F.broadcast(cutoffs.withColumnRenamed("stratum", "_stratum")), "_stratum", "left")
     exceeds = F.lit(False)
     for metric, value in _metrics().items():
         exceeds = exceeds | F.coalesce(value > F.col(f"max_{metric}"), F.lit(False))
