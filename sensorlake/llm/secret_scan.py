@@ -26,6 +26,8 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _IDENTIFIER = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_/=+-]{7,}")
 _DIGIT = re.compile(r"[0-9]")
+#: Digits and letters that alternate this often are no ordinary name; such strings teach neither model.
+_MIXED = re.compile(r"(?:[0-9]+[A-Za-z]+){3}")
 Span = tuple[int, int, str]
 
 
@@ -61,7 +63,7 @@ def learn_ratios(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, f
             secrets = pattern_secrets(text)
             strings = [(re.split(r"[=:\x20\"']", text[a:b])[-1], True) for a, b, _ in secrets]
             known = {s for s, _ in strings}
-            strings += [(m[0], False) for m in _IDENTIFIER.finditer(text) if m[0].split("=")[-1] not in known]
+            strings += [(m[0], False) for m in _IDENTIFIER.finditer(text) if m[0].split("=")[-1] not in known and not _MIXED.search(m[0])]
             for string, is_secret in strings:
                 string = "".join(map(_shape, string))
                 for pair in zip(string, string[1:]):
