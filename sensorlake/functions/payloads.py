@@ -23,6 +23,7 @@ _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
 }
 
 # Field kinds and the variant type names that satisfy them.
@@ -48,30 +49,36 @@ READING_KEY_SPEC: tuple[tuple[str, str], ...] = (
 REQUEST_KEY_SPEC: tuple[tuple[str, str], ...] = (("environmentName", STRING),)
 
 
-def _probe_schema(names: Sequence[str]) -> str:
-    fields = ", ".join(f"`{n}` VARIANT" for n in names)
-    return f"{fields}, `{_CORRUPT}` STRING"
+def parse_strictly(payload: Column, element: str) -> Column:
+    """Parse binary ``payload`` as one JSON value of type ``element``; see :func:`parsed_value`.
 
+    The parser stops at the end of the first value and would ignore what follows
+    it.  So the text is read as the only element of an array with a field after
+    it: trailing text or a second value then breaks the whole.
+    """
+    text = F.concat(F.lit('{"value":['), payload.cast("string"), F.lit('],"end":1}'))
+    return F.from_json(text, f"value ARRAY<{element}>, end INT, `{_CORRUPT}` STRING", _PARSE_OPTIONS)
 
-def parse_object(payload: Column, names: Sequence[str]) -> Column:
-    """Parse binary ``payload`` as a JSON object into a struct of variant fields.
 
-    The struct is null, or its ``_corrupt_record`` is set, when the payload is
-    not a JSON object.
-    """
-    return F.from_json(payload.cast("string"), _probe_schema(names), _PARSE_OPTIONS)
+def parsed_value(parsed: Column) -> Column:
+    """The value that :func:`parse_strictly` found, or null if the payload was not exactly one such value."""
+    whole = parsed.getField(_CORRUPT).isNull() & (parsed.getField("end") == 1) & (F.size(parsed.getField("value")) == 1)
+    return F.when(whole, F.get(parsed.getField("value"), F.lit(0)))
 
 
 def with_parsed(df: DataFrame, payload: str, names: Sequence[str], alias: str = "_p") -> DataFrame:
-    """``df`` plus column ``alias``: ``payload`` parsed once per row (see :func:`parse_object`).
+    """``df`` plus column ``alias``: ``payload`` parsed once per row into a struct of variant fields.
 
-    The parse is produced by a one-element generator, a plan node that filters
-    cannot be pushed through.  Without it the optimizer substitutes the parse
-    expression into every predicate that checks a field, and each record would
-    be parsed once per check, before any repartitioning.
+    The struct is null when the payload is not a JSON object.  The parse is
+    produced by a one-element generator, a plan node that filters cannot be
+    pushed through.  Without it the optimizer substitutes the parse expression
+    into every predicate that checks a field, and each record would be parsed
+    once per check, before any repartitioning.
     """
-    parsed = parse_object(F.col(payload), names)
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
+    fields = ", ".join(f"`{n}`: VARIANT" for n in names)
+    parsed = parse_strictly(F.col(payload), f"STRUCT<{fields}>")
+    once = df.select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
+    return once.withColumn(alias, parsed_value(F.col(alias)))
 
 
 def is_empty(payload: Column) -> Column:
@@ -84,7 +91,6 @@ def is_json_object(payload: Column, parsed: Column) -> Column:
     return (
         F.coalesce(F.call_function("is_valid_utf8", payload), F.lit(False))
         & parsed.isNotNull()
-        & parsed.getField(_CORRUPT).isNull()
     )
 
 

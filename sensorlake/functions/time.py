@@ -42,6 +42,12 @@ def event_time(ts: Column, unit: str = "s") -> Column:
     return F.when(ts.between(-limit, limit), fn(ts))
 
 
+def portable_timestamp(seconds: Column) -> Column:
+    """TIMESTAMP of epoch seconds; null outside the years 1 to 9999."""
+    first, last = -719162 * SECONDS_PER_DAY, (LAST_PORTABLE_DAY + 1) * SECONDS_PER_DAY - 1
+    return F.when(seconds.between(first, last), F.timestamp_seconds(seconds))
+
+
 def utc_day_of_seconds(ts: Column) -> Column:
     """UTC calendar date of epoch seconds; null past 9999-12-31 or before 0001-01-01."""
     days = floor_div(ts, SECONDS_PER_DAY)

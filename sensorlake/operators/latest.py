@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import SECONDS_PER_DAY, event_time, floor_div
+from ..functions.time import SECONDS_PER_DAY, portable_timestamp, floor_div
 from ..schemas import READING_COLUMNS, SERIES
 from ..sources.storage import cut_lineage
 
@@ -46,17 +46,11 @@ def merge_snapshots(a: DataFrame, b: DataFrame) -> DataFrame:
     return latest_per_series(a.select(*cols).unionByName(b.select(*cols)))
 
 
-def tumbling_window(readings: DataFrame, size: str = "5 minutes", unit: str = "s") -> DataFrame:
-    """Readings with ``event_time`` and the epoch-aligned, half-open ``window`` that holds it."""
-    timed = readings.withColumn("event_time", event_time(F.col("timestamp"), unit))
-    return timed.withColumn("window", F.window("event_time", size))
-
-
 def latest_per_window(readings: DataFrame, size_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Last-value downsampling: latest row per epoch-aligned window and series.
 
     Windows are half-open ``[start, start + size)`` in UTC over the device time
-    read as epoch seconds.  Columns: window_start, window_end, the series, value,
+    read as epoch seconds; a bound outside the years 1 to 9999 is null.  Columns: window_start, window_end, the series, value,
     timestamp.
     """
     start = floor_div(F.col("timestamp"), size_seconds) * F.lit(size_seconds)
@@ -65,8 +59,8 @@ def latest_per_window(readings: DataFrame, size_seconds: int = WINDOW_SECONDS) -
         .groupBy("_ws", *SERIES)
         .agg(latest_struct().alias("_latest"))
         .select(
-            event_time(F.col("_ws")).alias("window_start"),
-            event_time(F.col("_ws") + F.lit(size_seconds)).alias("window_end"),
+            portable_timestamp(F.col("_ws")).alias("window_start"),
+            portable_timestamp(F.col("_ws") + F.lit(size_seconds)).alias("window_end"),
             *SERIES,
             "_latest.value",
             "_latest.timestamp",

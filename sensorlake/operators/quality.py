@@ -99,11 +99,7 @@ def name_variants(readings: DataFrame) -> DataFrame:
 
 def payload_extra_fields(envelopes: DataFrame) -> DataFrame:
     """Top-level payload fields outside the reading schema, with record counts and first sighting."""
-    parsed = F.from_json(
-        F.col("value").cast("string"),
-        "map<string,variant>",
-        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
-    )
+    parsed = P.parsed_value(P.parse_strictly(F.col("value"), "MAP<STRING, VARIANT>"))
     is_object = F.coalesce(F.call_function("is_valid_utf8", F.col("value")), F.lit(False)) & ~P.is_empty(F.col("value"))
     keys = F.array_distinct(F.map_keys(parsed))
     known = F.array(*[F.lit(n) for n in READING_FIELDS])

@@ -101,10 +101,11 @@ def new_version_path(root: str, label: str = "") -> str:
 def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), label: str = "") -> str:
     """Write ``df`` as a new complete version of the table at ``root``; returns its path."""
     path = new_version_path(root, label)
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # By range, a task writes few folders and a large folder is written by several tasks.
+        series = [c for c in ("deviceName", "metric") if c in df.columns]
+        df = df.repartitionByRange(*partition_by, *series)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 

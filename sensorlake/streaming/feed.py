@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.time import MAX_PLAUSIBLE_SECONDS, event_time, utc_day_of_seconds
+from ..functions.time import event_time, utc_day_of_seconds
 from ..operators import decode
-from ..operators.latest import latest_struct
+from ..operators.latest import latest_per_window, latest_struct
 from ..schemas import READING, READING_COLUMNS, SERIES
 from ..sources.tables import current_version, read_partition_folders, read_partitioned, write_version
 
@@ -71,7 +71,17 @@ def _append_batch(path_root: str, partition_by: tuple[str, ...]):
         # appends the same rows again, which readers absorb: they keep the
         # greatest row per key, so a copy changes nothing and nothing is deleted.
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        out.write.mode("append").partitionBy("batch_id", *partition_by).parquet(path_root)
+        if not partition_by:
+            out.write.mode("append").partitionBy("batch_id").parquet(path_root)
+            return
+        # By range, a task holds few environments and a large environment spans several tasks:
+        # at most one file per task and environment border.  The range bounds need a second read.
+        out.persist()
+        try:
+            (out.repartitionByRange(*partition_by, *[c for c in SERIES if c not in partition_by])
+             .write.mode("append").partitionBy("batch_id", *partition_by).parquet(path_root))
+        finally:
+            out.unpersist()
 
     return write
 
@@ -229,8 +239,9 @@ def start_archive(
 
 
 def windowed_latest(readings: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Latest row per event-time window and series, with a lateness bound on event time."""
-    timed = readings.withColumn("event_time", event_time(F.col("timestamp"))).withWatermark("event_time", delay)
+    """Latest row per window and series of readings no later than ``delay``; event time is never past bus time."""
+    earliest = F.least(event_time(F.col("timestamp")), "recordTime")
+    timed = readings.withColumn("event_time", earliest).withWatermark("event_time", delay)
     return (
         timed.groupBy(F.window("event_time", size).alias("window"), *SERIES)
         .agg(latest_struct().alias("_latest"))
@@ -264,15 +275,17 @@ def start_window_feed(
     * ``append``: a window's final rows are appended once the watermark passes
       its end.
 
-    In update and append mode, readings whose device time is too large for epoch
-    seconds (see ``MAX_PLAUSIBLE_SECONDS``) are left out: one device sending
-    milliseconds would otherwise move the watermark tens of thousands of years
-    ahead and every later reading would be dropped as late.
+    Update and append mode window a reading by the earlier of its device time and
+    its time on the bus, so that a clock that runs ahead, or counts milliseconds,
+    cannot close the windows of others.  Complete mode takes device time as given.
     """
     readings = decode.valid_readings(envelopes, decode.SKIP)
-    if mode in ("update", "append"):
-        readings = readings.where(F.col("timestamp") <= F.lit(MAX_PLAUSIBLE_SECONDS))
-    rows = windowed_latest(readings, size, delay)
+    if mode == "complete":
+        # Windows counted in whole seconds: every timestamp has one.
+        timed = readings.withColumn("event_time", event_time(F.col("timestamp"))).withWatermark("event_time", delay)
+        rows = latest_per_window(timed)
+    else:
+        rows = windowed_latest(readings, size, delay)
     if mode == "complete":
         def publish(batch: DataFrame, batch_id: int) -> None:
             write_version(batch, output_root)

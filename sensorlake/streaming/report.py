@@ -20,17 +20,13 @@ from ..schemas import REPORT
 from ..sources.topics import REPLIES_TOPIC
 from .feed import _trigger, read_state
 
-# A micro-batch naming at most this many environments reads only their partitions;
-# a larger batch reads the whole state table once.
-PRUNE_LIMIT = 1000
-
 
 def answer_requests(requests: DataFrame, state_root: str) -> DataFrame:
     """Replies for a batch of decoded requests: request partition/offset, cid, environmentName, items."""
     spark = requests.sparkSession
     wanted = requests.where(F.col("environmentName") != F.lit(""))
-    names = [r[0] for r in wanted.select("environmentName").distinct().limit(PRUNE_LIMIT + 1).collect()]
-    state = read_state(spark, state_root, names if len(names) <= PRUNE_LIMIT else None)
+    # The semi join keeps requested environments only; Spark prunes the table's partitions by it when they are few.
+    state = read_state(spark, state_root).join(wanted.select("environmentName").distinct(), "environmentName", "left_semi")
     answered = reports.assemble_reports(wanted, state)
     return answered.select(
         F.col("partition").alias("request_partition"),
