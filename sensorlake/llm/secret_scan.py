@@ -19,7 +19,7 @@ from sensorlake.llm.rows import map_rows
 KINDS = ("assign", "access", "hex", "random")
 SAMPLE_ROWS = 20_000
 #: Least log-likelihood ratio (nats per character) of a random string.
-LEAST_RATIO = 0.7
+LEAST_RATIO = 2.0
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
