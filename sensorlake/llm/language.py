@@ -73,22 +73,22 @@ class WordScorer(dict):
 
     def __init__(self, languages: int, pieces: dict[str, list[float]]):
         super().__init__()
-        self.pieces = {p: np.array(v) for p, v in pieces.items()}
-        self.unknown = np.full(languages, 1e-7)
+        self.pieces = pieces
+        self.unknown = [1e-7] * languages
         self.logs = np.zeros((CACHED_WORDS, languages))
         self.rows = count()
 
     def __missing__(self, word: str) -> int:
         letters, get = "▁" + word, self.pieces.get
         n = len(letters)
-        forward = [1.0] + [None] * n
+        forward = [[1.0] * len(self.unknown)]
         for end in range(1, n + 1):
-            total = forward[end - 1] * get(letters[end - 1], self.unknown)
+            total = [f * p for f, p in zip(forward[-1], get(letters[end - 1], self.unknown))]
             for start in range(max(0, end - LONGEST_PIECE), end - 1):
                 piece = get(letters[start:end])
                 if piece is not None:
-                    total = total + forward[start] * piece
-            forward[end] = total
+                    total = [t + f * p for t, f, p in zip(total, forward[start], piece)]
+            forward.append(total)
         row = self[word] = next(self.rows)
         self.logs[row] = np.log(forward[n])
         return row
