@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from itertools import count
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ TRAINING_ROWS = 6_000
 LONGEST_PIECE = 8
 LONGEST_WORD = 40
 CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 100_000
+#: Chance of a letter that no piece consists of.
+UNKNOWN_LETTER = 1e-7
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -49,11 +53,17 @@ def learn_pieces(docs: DataFrame, vocabulary: str, training_rows: int = TRAINING
         from sentencepiece import SentencePieceProcessor
         pieces = SentencePieceProcessor(model_file=vocabulary)
 
+        cut: dict[str, list[str]] = {}
+
         def counted(text):
-            found: dict[str, int] = {}
-            for piece in pieces.encode(" ".join(_words(text)), out_type=str):
-                piece = piece[:LONGEST_PIECE]
-                found[piece] = found.get(piece, 0) + 1
+            words, found = Counter(_words(text)), Counter()
+            if len(cut) + len(words) > CACHED_WORDS:
+                cut.clear()
+            new = [word for word in words if word not in cut]
+            cut.update(zip(new, pieces.encode(new, out_type=str, num_threads=1)))
+            for word, n in words.items():
+                for piece in cut[word]:
+                    found[piece[:LONGEST_PIECE]] += n
             return (list(found.items()),)
         return counted
 
@@ -68,41 +78,71 @@ def learn_pieces(docs: DataFrame, vocabulary: str, training_rows: int = TRAINING
     return languages, {p: [(n + 0.1) / total for n, total in zip(ns, totals)] for p, ns in table.items()}
 
 
-class WordScorer(dict):
-    """Word -> row of ``logs`` with its log-probability in each language."""
+class WordScorer:
+    """Log-probabilities of words in each language; ``rows`` maps a known word to its row of ``logs``.
+
+    The pieces form a trie, kept as sorted keys (node, letter), so that many new
+    words of one length go through the forward pass together.
+    """
 
     def __init__(self, languages: int, pieces: dict[str, list[float]]):
-        super().__init__()
-        self.pieces = pieces
-        self.unknown = [1e-7] * languages
+        self.rows: dict[str, int] = {}
         self.logs = np.zeros((CACHED_WORDS, languages))
-        self.rows = count()
-
-    def __missing__(self, word: str) -> int:
-        letters, get = "▁" + word, self.pieces.get
-        n = len(letters)
-        forward = [[1.0] * len(self.unknown)]
-        for end in range(1, n + 1):
-            total = [f * p for f, p in zip(forward[-1], get(letters[end - 1], self.unknown))]
-            for start in range(max(0, end - LONGEST_PIECE), end - 1):
-                piece = get(letters[start:end])
-                if piece is not None:
-                    total = [t + f * p for t, f, p in zip(total, forward[start], piece)]
-            forward.append(total)
-        row = self[word] = next(self.rows)
-        self.logs[row] = np.log(forward[n])
-        return row
-
-    def score(self, words: list[str]) -> np.ndarray:
-        """Summed log-probabilities of ``words``."""
-        total = np.zeros(self.logs.shape[1])
-        for at in range(0, len(words), 50_000):
-            if len(self) + 50_000 > CACHED_WORDS:
-                self.clear()
-                self.rows = count()
-            part = words[at:at + 50_000]
-            rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
-            total += self.logs[rows].sum(axis=0)
+        self.alphabet = {c: i for i, c in enumerate(sorted(set("".join(pieces))), 1)}
+        self.width = len(self.alphabet) + 1
+        nodes = {"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        self.chances = np.array([pieces.get(prefix, [0.0] * languages) for prefix in nodes])
+        edges = sorted((nodes[p[:-1]] * self.width + self.alphabet[p[-1]], node) for p, node in nodes.items() if p)
+        self.edges, self.targets = np.array([*edges, (np.iinfo(np.int64).max, 0)], np.int64).T.copy()
+
+    def _forward(self, words: list[str]) -> np.ndarray:
+        """Log-probabilities of ``words``, all of the same length, summed over their segmentations."""
+        n = len(words[0]) + 1
+        letters = np.array([[self.alphabet.get(c, 0) for c in "▁" + word] for word in words])
+        forward = np.zeros((n + 1, len(words), self.logs.shape[1]))
+        forward[0] = 1
+        for start in range(n):
+            alive, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
+            for end in range(start + 1, min(n, start + LONGEST_PIECE) + 1):
+                keys = nodes * self.width + letters[alive, end - 1]
+                at = np.searchsorted(self.edges, keys)
+                found = self.edges[at] == keys
+                alive, nodes = alive[found], self.targets[at[found]]
+                chances = np.zeros(forward.shape[1:])
+                chances[alive] = self.chances[nodes]
+                if end == start + 1:  # a letter that is no piece still has a small chance
+                    chances[~chances.any(axis=1)] = UNKNOWN_LETTER
+                forward[end] += forward[start] * chances
+                if not len(alive):
+                    break
+        return np.log(forward[n])
+
+    def _learn(self, words: set[str]) -> None:
+        by_length: dict[int, list[str]] = {}
+        for word in words:
+            by_length.setdefault(len(word), []).append(word)
+        for same in by_length.values():
+            first = len(self.rows)
+            self.logs[first:first + len(same)] = self._forward(same)
+            self.rows.update(zip(same, range(first, first + len(same))))
+
+    def score(self, texts: list[list[str]]) -> np.ndarray:
+        """Summed log-probabilities of the words of each text."""
+        words, owners = list(chain.from_iterable(texts)), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        total = np.zeros((len(texts), self.logs.shape[1]))
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            new = set(part).difference(self.rows)
+            if len(self.rows) + len(new) > CACHED_WORDS:
+                self.rows.clear()
+                new = set(part)
+            self._learn(new)
+            logs = self.logs[np.fromiter(map(self.rows.__getitem__, part), np.int64, len(part))]
+            for language, column in enumerate(logs.T):
+                total[:, language] += np.bincount(owners[at:at + WORDS_AT_ONCE], column, len(texts))
         return total
 
 
@@ -119,14 +159,17 @@ def identify_language(docs: DataFrame, vocabulary: str | None = None, training_r
     def make():
         scorer = WordScorer(len(languages), pieces)
 
-        def predict(text):
-            words = _words(text)
-            if not words or not languages:
-                return "und", 0.0
-            logs = scorer.score(words)
+        def predict(texts):
+            if not languages:
+                return [("und", 0.0)] * len(texts)
+            texts = [_words(text) for text in texts]
+            return [best_language(logs, len(words)) if words else ("und", 0.0)
+                    for logs, words in zip(scorer.score(texts), texts)]
+
+        def best_language(logs, n_words):
             best = int(logs.argmax())
-            return languages[best], float(1 / np.exp((logs - logs[best]) / math.sqrt(len(words))).sum())
+            return languages[best], float(1 / np.exp((logs - logs[best]) / math.sqrt(n_words)).sum())
         return predict
 
-    return (map_rows(docs, ["text"], "lang_pred string, score double", make, ["doc_id"])
+    return (map_rows(docs, ["text"], "lang_pred string, score double", make, ["doc_id"], by_slice=True)
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"))

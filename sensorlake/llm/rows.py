@@ -20,13 +20,15 @@ SLICE_ROWS = 256
 
 
 def map_rows(df: DataFrame, inputs: list[str], added: str, make: Callable[[], Callable[..., tuple]],
-             keep: list[str] | None = None) -> DataFrame:
+             keep: list[str] | None = None, by_slice: bool = False) -> DataFrame:
     """``df`` with the columns ``added`` (a DDL schema), computed row by row from ``inputs``.
 
     ``make()`` runs once per task and returns a function from the input values to
     the tuple of added values.  Rows are handled in small slices, so a task holds
     few texts at a time.  ``keep`` names the columns that stay (default: all);
     they pass through unconverted.  Columns named like an added one are replaced.
+    With ``by_slice`` the function takes the lists of input values of a slice and
+    returns the list of its tuples.
     """
     new = T.StructType.fromDDL(added)
     keep = [c for c in (df.columns if keep is None else keep) if c not in new.names]
@@ -39,7 +41,8 @@ def map_rows(df: DataFrame, inputs: list[str], added: str, make: Callable[[], Ca
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                rows = [function(*values) for values in zip(*(part.column(c).to_pylist() for c in inputs))]
+                values = [part.column(c).to_pylist() for c in inputs]
+                rows = function(*values) if by_slice else [function(*row) for row in zip(*values)]
                 columns = [part.column(c).cast(kind) for c, kind in zip(keep, types)]
                 columns += [pa.array(values, type=kind) for values, kind in zip(zip(*rows), types[len(keep):])]
                 yield pa.RecordBatch.from_arrays(columns, schema=target)
