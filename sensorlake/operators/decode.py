@@ -6,14 +6,17 @@ one JSON parse per record, field checks as column expressions, no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import payloads as P
-from ..schemas import ITEMS
 
 _READING_NAMES = [n for n, _ in P.READING_SPEC]
 _REQUEST_NAMES = [n for n, _ in P.REQUEST_SPEC]
+_REPLY_COLUMNS = ["partition", "offset", "repliedAt", "report_environment", "cid"]
 
 FAIL = "fail"
 SKIP = "skip"
@@ -40,12 +43,12 @@ def classify_readings(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def valid_readings(envelopes: DataFrame, on_invalid: str = SKIP) -> DataFrame:
+def valid_readings(envelopes: DataFrame, on_invalid: str = FAIL) -> DataFrame:
     """Valid readings with their provenance.
 
     Columns: partition, offset, recordTime, environmentName, deviceName, metric,
-    value, timestamp.  ``on_invalid="fail"`` raises on the first bad record;
-    ``"skip"`` leaves bad records out (route them with :func:`reading_rejects`).
+    value, timestamp.  ``on_invalid="fail"`` (the default) raises on the
+    first bad record; ``"skip"`` leaves bad records out (route them with :func:`reading_rejects`).
     """
     c = classify_readings(envelopes)
     fields = ["environmentName", "deviceName", "metric", "value", "timestamp"]
@@ -67,7 +70,7 @@ def valid_readings(envelopes: DataFrame, on_invalid: str = SKIP) -> DataFrame:
     raise ValueError(f"on_invalid must be {FAIL!r} or {SKIP!r}")
 
 
-def decode_readings(envelopes: DataFrame, on_invalid: str = SKIP) -> DataFrame:
+def decode_readings(envelopes: DataFrame, on_invalid: str = FAIL) -> DataFrame:
     """Typed readings keyed by (partition, offset); resent copies stay separate rows."""
     return valid_readings(envelopes, on_invalid).select(
         "partition", "offset", "environmentName", "deviceName", "metric", "value", "timestamp"
@@ -143,12 +146,27 @@ def decode_request_keys(envelopes: DataFrame) -> DataFrame:
     return keyed.select("partition", "offset", F.col("key_environmentName").alias("environmentName"))
 
 
+def _reply_item(item: Column) -> Column:
+    """One element of a reply's items: its fields where they have the right type, and what it is.
+
+    ``is_object``: any JSON object; ``is_reading``: an object with all reading fields.
+    """
+    fields = [(name, kind, F.try_variant_get(item, f"$.{name}", "variant")) for name, kind in P.READING_SPEC]
+    usable = [F.coalesce(~P.is_missing(v) & P.has_kind(v, kind), F.lit(False)) for _, kind, v in fields]
+    return F.struct(
+        F.coalesce(P.variant_type(item).startswith("OBJECT<"), F.lit(False)).alias("is_object"),
+        reduce(and_, usable).alias("is_reading"),
+        *[F.when(ok, P.typed(v, kind)).alias(name) for ok, (name, kind, v) in zip(usable, fields)],
+    )
+
+
 def decode_replies(envelopes: DataFrame) -> DataFrame:
     """Replies whose payload is a JSON object with a string cid.
 
     Columns: partition, offset, repliedAt, cid, report_environment (from the
-    key), items_ok (items is an array of objects), items (typed, null unless
-    items_ok).
+    key), items (null unless the payload's items are an array): one struct per
+    element, in order, with ``is_object``, ``is_reading`` and the reading fields,
+    each null unless it has the right type.
     """
     staged = P.with_parsed(
         key_columns(
@@ -159,32 +177,32 @@ def decode_replies(envelopes: DataFrame) -> DataFrame:
     )
     p = F.col("_p")
     cid = p.getField("cid")
-    items = p.getField("items")
-    items_type = P.variant_type(items)
-    items_ok = (~P.is_missing(items)) & (
-        items_type.startswith("ARRAY<OBJECT<") | (items_type == "ARRAY<VOID>")
-    )
+    elements = F.try_variant_get(p.getField("items"), "$", "array<variant>")
     ok = (~P.is_empty(F.col("value"))) & P.is_json_object(F.col("value"), p) & (~P.is_missing(cid)) & P.has_kind(cid, P.STRING)
     return staged.where(ok).select(
         "partition", "offset", "repliedAt",
         P.typed(cid, P.STRING).alias("cid"),
         F.col("key_environmentName").alias("report_environment"),
-        items_ok.alias("items_ok"),
-        F.when(items_ok, F.try_variant_get(items, "$", ITEMS.simpleString())).alias("items"),
+        # A generator, so that filters on the items do not check every item again.
+        F.inline(F.array(F.struct(F.transform(elements, _reply_item).alias("items")))),
     )
 
 
+def _item_rows(replies: DataFrame) -> DataFrame:
+    return replies.select(*_REPLY_COLUMNS, F.posexplode_outer("items").alias("item_index", "item"))
+
+
 def flatten_replies(replies: DataFrame) -> DataFrame:
-    """One row per reported item of replies whose items are an array of objects.
+    """One row per reported item of replies whose items are all readings.
 
     A reply with no items gives one row with null item_index and item fields.
+    Replies with any other item, or without an array of items, are left out.
     """
-    exploded = replies.where("items_ok").select(
-        "partition", "offset", "repliedAt", "report_environment", "cid",
-        F.posexplode_outer("items").alias("item_index", "item"),
-    )
-    return exploded.select(
-        "partition", "offset", "repliedAt", "report_environment", "cid",
-        F.col("item_index").cast("int").alias("item_index"),
-        "item.environmentName", "item.deviceName", "item.metric", "item.value", "item.timestamp",
-    )
+    whole = replies.where(F.forall("items", lambda item: item["is_reading"]))
+    return _item_rows(whole).select(*_REPLY_COLUMNS, "item_index", *[f"item.{n}" for n in _READING_NAMES])
+
+
+def reported_readings(replies: DataFrame) -> DataFrame:
+    """One row per item that is a reading, whatever else its reply holds; item_index is its place in the reply."""
+    return (_item_rows(replies).where("item.is_reading")
+            .select(*_REPLY_COLUMNS, "item_index", *[f"item.{n}" for n in _READING_NAMES]))

@@ -110,11 +110,9 @@ def orphan_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
 def cross_environment_replies(replies: DataFrame) -> DataFrame:
     """Replies carrying items whose environment is not exactly the one in the reply key."""
     key_env = F.col("report_environment")
-    foreign = F.size(
-        F.filter("items", lambda it: it["environmentName"].isNull() | (it["environmentName"] != key_env))
-    )
+    foreign = F.size(F.filter("items", lambda item: ~item["environmentName"].eqNullSafe(key_env)))
     return (
-        replies.where(key_env.isNotNull() & F.col("items_ok"))
+        replies.where(key_env.isNotNull() & F.forall("items", lambda item: item["is_object"]))
         .select("partition", "offset", "cid", key_env.alias("key_environment"), foreign.cast("long").alias("foreign_items"))
         .where(F.col("foreign_items") > 0)
     )
@@ -123,13 +121,11 @@ def cross_environment_replies(replies: DataFrame) -> DataFrame:
 def reply_freshness_audit(items: DataFrame, readings: DataFrame) -> DataFrame:
     """Each replied item against the newest reading of its series that had arrived by the reply time.
 
-    ``items`` is flattened replies (one row per item); ``readings`` valid
+    ``items`` has one row per reported reading; ``readings`` are valid
     readings with their record time.  An as-of lookup per series (see
     :func:`as_of_max`) avoids joining items to whole series histories.
     """
-    probes = items.where(F.col("item_index").isNotNull()).select(
-        "partition", "offset", "item_index", *SERIES, "timestamp", "repliedAt"
-    )
+    probes = items.select("partition", "offset", "item_index", *SERIES, "timestamp", "repliedAt")
     # One row per (series, bus time) with its greatest device time: combined
     # map-side, and it bounds each hour bucket of even the hottest series by
     # the clock's resolution rather than by how many copies arrived.  Hour

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_day_of_timestamp
 from ..operators import archive, bus, decode, encode, latest, quality, replies, reports, series
 from ..schemas import READING_COLUMNS, SERIES
+from ..sources import fresh_dir
 from . import tables as T
 
 # Environment and device-time range of the archive scan and snapshot examples.
@@ -33,14 +34,21 @@ def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decode_readings(T.reading_feed(spark, tables_dir), decode.SKIP)
 
 
+def _quarantined(rejects: DataFrame, name: str) -> DataFrame:
+    """``rejects`` written as a quarantine table and read back."""
+    path = f"{fresh_dir(rejects.sparkSession, name)}/table"
+    rejects.write.parquet(path)
+    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+
+
 def reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings-topic records that are not valid readings, with the reason and raw payload."""
-    return decode.reading_rejects(T.reading_feed(spark, tables_dir))
+    return _quarantined(decode.reading_rejects(T.reading_feed(spark, tables_dir)), "rejected-readings")
 
 
 def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request records that cannot be answered, with the reason and raw payload."""
-    return decode.request_rejects(T.request_feed(spark, tables_dir))
+    return _quarantined(decode.request_rejects(T.request_feed(spark, tables_dir)), "rejected-requests")
 
 
 def decode_reading_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,7 +307,7 @@ def cross_environment_replies(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reply_freshness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each replied item against the newest reading that had arrived when the reply was sent."""
-    items = decode.flatten_replies(T.replies(spark, tables_dir))
+    items = decode.reported_readings(T.replies(spark, tables_dir))
     return replies.reply_freshness_audit(items, T.readings(spark, tables_dir))
 
 

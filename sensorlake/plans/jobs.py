@@ -12,14 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.time import utc_day_of_timestamp
 from ..operators import decode, encode, latest
 from ..schemas import ARCHIVE_ROW, READING, READING_COLUMNS
-from ..sources import fresh_dir, read_current, read_partitioned, stream_topic, write_version
-from ..sources.topics import READINGS_TOPIC, REQUESTS_TOPIC
+from ..sources import fresh_dir, read_current, read_partitioned, read_topic, stream_topic, write_version
+from ..sources.topics import READINGS_TOPIC, REQUESTS_TOPIC, land_messages
 from ..streaming import feed as feed_jobs
 from ..streaming import report as report_jobs
+from ..streaming.replay import replay_daily
 from . import tables as T
 from .batch import REQUEST_REPORTS_SQL
 
@@ -41,7 +43,8 @@ def run_latest_feed(spark: SparkSession, feed_location: str, root: str) -> str:
     """Run the latest-value feed and its quarantine over all available records; returns the state root."""
     state_root = f"{root}/state"
     q1 = feed_jobs.start_latest_feed(
-        _topic_stream(spark, feed_location), state_root, f"{root}/checkpoints/feed", available_now=True
+        _topic_stream(spark, feed_location), state_root, f"{root}/checkpoints/feed",
+        on_invalid=decode.SKIP, available_now=True
     )
     q2 = feed_jobs.start_quarantine(
         _topic_stream(spark, feed_location), f"{root}/quarantine", f"{root}/checkpoints/quarantine", available_now=True
@@ -61,11 +64,15 @@ def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming report service: the feed runs first, then every request is answered from its state."""
     root = fresh_dir(spark, "report-service")
     state_root = run_latest_feed(spark, T.location(tables_dir, T.READING_FEED), root)
-    q = report_jobs.start_report_service(
-        _topic_stream(spark, T.location(tables_dir, T.REQUEST_FEED)),
-        state_root, f"{root}/replies", f"{root}/checkpoints/reports", available_now=True,
+    requests = T.location(tables_dir, T.REQUEST_FEED)
+    q1 = report_jobs.start_report_service(
+        _topic_stream(spark, requests), state_root, f"{root}/replies", f"{root}/checkpoints/reports", available_now=True,
     )
-    _await(q)
+    q2 = feed_jobs.start_quarantine(
+        _topic_stream(spark, requests), f"{root}/bad-requests", f"{root}/checkpoints/bad-requests",
+        rejects=decode.request_rejects, available_now=True,
+    )
+    _await(q1, q2)
     return report_jobs.read_replies(spark, f"{root}/replies")
 
 
@@ -74,18 +81,37 @@ def feed_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "window-feed")
     q = feed_jobs.start_window_feed(
         _topic_stream(spark, T.location(tables_dir, T.READING_FEED)),
-        f"{root}/windows", f"{root}/checkpoints/windows", mode="complete", available_now=True,
+        f"{root}/windows", f"{root}/checkpoints/windows", mode="complete",
+        on_invalid=decode.SKIP, available_now=True,
     )
     _await(q)
     return feed_jobs.read_window_output(spark, f"{root}/windows", "complete")
 
 
+def _replayed_windows(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
+    root = fresh_dir(spark, f"window-{mode}")
+    replay_daily(T.reading_feed(spark, tables_dir), root, lambda stream: feed_jobs.start_window_feed(
+        stream, f"{root}/windows", f"{root}/checkpoints", mode=mode, on_invalid=decode.SKIP, available_now=True))
+    return feed_jobs.read_window_output(spark, f"{root}/windows", mode)
+
+
+def windowed_latest_update_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last value per 5-minute window and series as the readings arrive day by day; readings of closed windows are dropped."""
+    return _replayed_windows(spark, tables_dir, "update")
+
+
+def closed_windows_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final rows of every 5-minute window that the watermark has closed, as the readings arrive day by day."""
+    return _replayed_windows(spark, tables_dir, "append")
+
+
 def archive_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every valid reading by environment and event date; read back with the fixed schema."""
     root = fresh_dir(spark, "archive")
     q = feed_jobs.start_archive(
         _topic_stream(spark, T.location(tables_dir, T.READING_FEED)),
-        f"{root}/archive", f"{root}/checkpoints/archive", available_now=True,
+        f"{root}/archive", f"{root}/checkpoints/archive",
+        on_invalid=decode.SKIP, available_now=True,
     )
     _await(q)
     return read_partitioned(spark, f"{root}/archive", ARCHIVE_ROW)
@@ -143,7 +169,7 @@ def incremental_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     arrivals_root = f"{root}/arrivals"
     rows = T.readings(spark, tables_dir).withColumn("day", utc_day_of_timestamp(F.col("recordTime")))
     rows.select(*READING_COLUMNS, "day").write.partitionBy("day").parquet(arrivals_root)
-    staged = spark.read.parquet(arrivals_root)
+    staged = spark.read.schema(StructType([*READING.fields, StructField("day", DateType())])).parquet(arrivals_root)
     days = [r[0] for r in staged.select("day").distinct().orderBy("day").collect()]
     for day in days:
         upsert_day(spark, state_root, staged.where(F.col("day") == F.lit(day)), str(day))
@@ -154,17 +180,15 @@ def backfill_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived readings republished as keyed reading messages in a folder of the envelope layout."""
     root = fresh_dir(spark, "backfill")
     rows = T.archive(spark, tables_dir).where(F.col("deviceName").isNotNull() & F.col("value").isNotNull())
-    encode.encode_readings(rows).withColumn("topic", F.lit(READINGS_TOPIC)).write.parquet(f"{root}/messages")
-    return spark.read.parquet(f"{root}/messages").select("key", "value")
+    land_messages(encode.encode_readings(rows), f"{root}/messages", READINGS_TOPIC)
+    return read_topic(spark, f"{root}/messages").select("key", "value")
 
 
 def publish_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid requests re-encoded as keyed request messages in a folder of the envelope layout."""
     root = fresh_dir(spark, "publish-requests")
-    encode.encode_requests(T.requests(spark, tables_dir)).withColumn("topic", F.lit(REQUESTS_TOPIC)).write.parquet(
-        f"{root}/messages"
-    )
-    return spark.read.parquet(f"{root}/messages").select("key", "value")
+    land_messages(encode.encode_requests(T.requests(spark, tables_dir)), f"{root}/messages", REQUESTS_TOPIC)
+    return read_topic(spark, f"{root}/messages").select("key", "value")
 
 
 def reply_consumer_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,5 +62,5 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replies with a string cid, items typed where they are an array of objects."""
+    """Replies with a string cid, each item checked and typed."""
     return D.decode_replies(reply_feed(spark, tables_dir))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..schemas import ENVELOPE
 
@@ -44,6 +45,23 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     return spread(spark.read.schema(ENVELOPE).parquet(location))
 
 
+def land_messages(messages: DataFrame, location: str, topic: str) -> None:
+    """Write keyed ``messages`` (key, value) as a landed topic with all envelope columns.
+
+    Each writing task is a partition of the topic with offsets from 0.
+    """
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the lower bits count a task's rows
+    columns = {"topic": F.lit(topic), "partition": F.spark_partition_id(), "offset": in_task,
+               "timestamp": F.current_timestamp(), "timestampType": F.lit(0)}
+    messages.select("key", "value", *[c.alias(name) for name, c in columns.items()]).write.parquet(location)
+
+
+def publish_messages(messages: DataFrame, servers: str, topic: str) -> None:
+    """Send keyed ``messages`` (key, value) to a Kafka topic (needs the Kafka connector)."""
+    (messages.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """All records of a Kafka topic, earliest to latest, as a batch DataFrame."""
     reader = (

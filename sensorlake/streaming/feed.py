@@ -19,6 +19,8 @@ Every job takes an envelope stream (Kafka or landed Parquet, see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,14 +92,14 @@ def start_latest_feed(
     envelopes: DataFrame,
     state_root: str,
     checkpoint: str,
-    on_invalid: str = decode.SKIP,
+    on_invalid: str = decode.FAIL,
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start the feed that keeps the latest reading of every series in ``state_root``.
 
-    ``on_invalid="fail"`` stops the query on the first bad payload; ``"skip"``
-    leaves bad payloads to :func:`start_quarantine`.  Late readings always
+    ``on_invalid="fail"`` (the default) stops the query on the first bad payload;
+    ``"skip"`` leaves bad payloads to :func:`start_quarantine`.  Late readings always
     count: the aggregation has no watermark, and its state is one row per series.
     """
     _default_state_store(envelopes.sparkSession)
@@ -184,12 +186,19 @@ def compact_state(spark: SparkSession, state_root: str) -> str | None:
 
 
 def start_quarantine(
-    envelopes: DataFrame, quarantine_root: str, checkpoint: str, available_now: bool = False, interval: str | None = None
+    envelopes: DataFrame,
+    quarantine_root: str,
+    checkpoint: str,
+    rejects: Callable[[DataFrame], DataFrame] = decode.reading_rejects,
+    available_now: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start the query that appends records that are not valid readings to ``quarantine_root``."""
-    rejects = decode.reading_rejects(envelopes)
+    """Start the query that appends records that are not valid readings to ``quarantine_root``.
+
+    For a topic of requests, ``rejects`` is :func:`sensorlake.operators.decode.request_rejects`.
+    """
     writer = (
-        rejects.writeStream.format("parquet")
+        rejects(envelopes).writeStream.format("parquet")
         .outputMode("append")
         .option("path", quarantine_root)
         .option("checkpointLocation", checkpoint)
@@ -197,18 +206,11 @@ def start_quarantine(
     return _trigger(writer, available_now, interval).start()
 
 
-def archived_rows(envelopes: DataFrame, on_invalid: str = decode.SKIP) -> DataFrame:
-    """Valid readings with their UTC ``event_date`` (null when past 9999-12-31)."""
-    return decode.valid_readings(envelopes, on_invalid).select(
-        *READING_COLUMNS, utc_day_of_seconds(F.col("timestamp")).alias("event_date")
-    )
-
-
 def start_archive(
     envelopes: DataFrame,
     archive_root: str,
     checkpoint: str,
-    on_invalid: str = decode.SKIP,
+    on_invalid: str = decode.FAIL,
     available_now: bool = False,
     interval: str | None = None,
     files_per_partition: int = 4,
@@ -262,6 +264,7 @@ def start_window_feed(
     mode: str = "complete",
     size: str = WINDOW_SIZE,
     delay: str = WATERMARK_DELAY,
+    on_invalid: str = decode.FAIL,
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -279,7 +282,7 @@ def start_window_feed(
     its time on the bus, so that a clock that runs ahead, or counts milliseconds,
     cannot close the windows of others.  Complete mode takes device time as given.
     """
-    readings = decode.valid_readings(envelopes, decode.SKIP)
+    readings = decode.valid_readings(envelopes, on_invalid)
     if mode == "complete":
         # Windows counted in whole seconds: every timestamp has one.
         timed = readings.withColumn("event_time", event_time(F.col("timestamp"))).withWatermark("event_time", delay)

@@ -54,8 +54,10 @@ def parse_object(raw: bytes | None):
 
 def check(raw: bytes | None, spec) -> tuple[str | None, dict | None]:
     reason, obj = parse_object(raw)
-    if reason:
-        return reason, None
+    return (reason, None) if reason else check_object(obj, spec)
+
+
+def check_object(obj: dict, spec=READING_SPEC) -> tuple[str | None, dict | None]:
     for name, kind in spec:
         v = obj.get(name)
         if v is None:

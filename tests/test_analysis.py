@@ -183,14 +183,16 @@ def test_cross_environment_and_freshness(spark, tables_dir):
     cross, fresh = [], []
     for r, obj in _replies(tables_dir):
         items = obj.get("items")
-        if not isinstance(items, list) or not all(isinstance(i, dict) for i in items):
+        if not isinstance(items, list):
             continue
         kreason, key = oracle.check(r["key"], (("environmentName", "string"),))
-        if kreason is None:
+        if kreason is None and all(isinstance(i, dict) for i in items):
             foreign = sum(1 for i in items if i.get("environmentName") != key["environmentName"])
             if foreign:
                 cross.append((r["partition"], r["offset"], obj["cid"], key["environmentName"], foreign))
         for idx, it in enumerate(items):
+            if not isinstance(it, dict) or oracle.check_object(it)[0]:
+                continue
             series = tuple(it.get(k) for k in SERIES)
             seen = [x["timestamp"] for x in readings if tuple(x[k] for k in SERIES) == series and x["recordTime"] <= r["timestamp"]]
             latest_ts = max(seen) if seen else None

@@ -7,8 +7,11 @@ import json
 from pyspark.sql import functions as F
 
 from sensorlake.operators import decode, encode
+from sensorlake.operators.replies import cross_environment_replies
 from sensorlake.plans import batch
 from sensorlake.schemas import ENVELOPE
+from sensorlake.sources import read_topic
+from sensorlake.sources.topics import land_messages
 
 from . import oracle
 from .helpers import bag
@@ -91,7 +94,7 @@ def test_fail_mode_raises(spark):
 
 
 def test_reading_round_trip(spark):
-    rows = [("myEnv", "a lonely humidity meter", "humidity", 0.6856, 1657724196),
+    rows = [("barn 2", "loft probe", "dust", 31.75, 1770001111),
             ("e", "d", "m", float("nan"), 1), ("café", "客厅 x", "t", -3.0, 2)]
     df = spark.createDataFrame(rows, "environmentName string, deviceName string, metric string, value double, timestamp long")
     msgs = encode.encode_readings(df).select(
@@ -102,3 +105,39 @@ def test_reading_round_trip(spark):
     assert bag(back.collect()) == bag(rows)
     keys = decode.decode_reading_keys(msgs).select("environmentName", "deviceName")
     assert bag(keys.collect()) == bag((r[0], r[1]) for r in rows)
+
+
+def test_reply_items_are_checked_one_by_one(spark):
+    good = {"environmentName": "7", "deviceName": "d", "metric": "m", "value": 5, "timestamp": 9}
+    row = ("7", "d", "m", 5.0, 9)
+    lists = [
+        [good, good],
+        [],
+        [good, {"environmentName": "7"}],
+        [None, good],
+        ["text", good],
+        [{**good, "value": "5"}, {**good, "timestamp": 1.5}, good],
+        [{**good, "environmentName": 7}, good],
+        {"0": good},
+    ]
+    values = [json.dumps({"cid": "c", "items": items}).encode() for items in lists]
+    replies = decode.decode_replies(_envelopes(spark, values).withColumn("key", F.lit(b'{"environmentName":"7"}')))
+    fields = ["offset", "item_index", "environmentName", "deviceName", "metric", "value", "timestamp"]
+    whole = decode.flatten_replies(replies).select(fields)
+    assert bag(whole.collect()) == bag([(0, 0, *row), (0, 1, *row), (1, *[None] * 6)])
+    readings = decode.reported_readings(replies).select(fields)
+    assert bag(readings.collect()) == bag(
+        [(0, 0, *row), (0, 1, *row), (2, 0, *row), (3, 1, *row), (4, 1, *row), (5, 2, *row), (6, 1, *row)])
+    # A number is not the environment's name, and a missing name is not either.
+    foreign = cross_environment_replies(replies).select("offset", "foreign_items")
+    assert bag(foreign.collect()) == bag([(6, 1)])
+
+
+def test_landed_messages_read_as_a_topic(spark, scratch):
+    rows = [(f"e{i % 3}", "d", "m", float(i), i) for i in range(50)]
+    df = spark.createDataFrame(rows, "environmentName string, deviceName string, metric string, value double, timestamp long")
+    land_messages(encode.encode_readings(df.repartition(3)), f"{scratch}/topic", "readings")
+    records = read_topic(spark, f"{scratch}/topic")
+    assert records.dropna(subset=["topic", "partition", "offset", "timestamp", "timestampType"]).count() == 50
+    assert records.select("partition", "offset").distinct().count() == 50
+    assert bag(decode.decode_readings(records).drop("partition", "offset").collect()) == bag(rows)

@@ -42,8 +42,8 @@ def test_request_reports_match_rules(spark, tables_dir):
 
 
 def test_newer_reading_wins(spark):
-    df = _readings(spark, [("env-1", "dev-1", "met-1", 0.01, 1000), ("env-1", "dev-1", "met-1", 0.02, 1001)])
-    assert _latest_bag(df) == bag([("env-1", "dev-1", "met-1", 0.02, 1001)])
+    df = _readings(spark, [("dairy", "shelf", "lux", 120.5, 1000), ("dairy", "shelf", "lux", 118.0, 1001)])
+    assert _latest_bag(df) == bag([("dairy", "shelf", "lux", 118.0, 1001)])
 
 
 def test_ties_take_greatest_value_with_null_lowest_nan_highest(spark):
@@ -78,24 +78,24 @@ def test_merge_law(spark, tables_dir):
 
 def test_concurrent_requests_get_their_own_environment(spark):
     state = latest.latest_per_series(
-        _readings(spark, [("env-1", "dev-1", "met-1", 0.01, 1), ("env-2", "dev-1", "met-1", 0.02, 1),
-                          ("env-1", "", "met-1", 9.0, 1)])
+        _readings(spark, [("dairy", "shelf", "lux", 120.5, 1), ("bakery", "shelf", "lux", 118.0, 1),
+                          ("dairy", "", "lux", 9.0, 1)])
     )
-    reqs = _requests(spark, [("cid-1", "env-1"), ("cid-2", "env-1"), ("cid-3", "env-2"), ("cid-4", "env-9"), ("cid-5", "")])
+    reqs = _requests(spark, [("cid-1", "dairy"), ("cid-2", "dairy"), ("cid-3", "bakery"), ("cid-4", "attic"), ("cid-5", "")])
     got = {r["cid"]: [tuple(i) for i in r["items"]] for r in reports.assemble_reports(reqs, state).collect()}
     assert got == {
-        "cid-1": [("env-1", "dev-1", "met-1", 0.01, 1)],
-        "cid-2": [("env-1", "dev-1", "met-1", 0.01, 1)],
-        "cid-3": [("env-2", "dev-1", "met-1", 0.02, 1)],
+        "cid-1": [("dairy", "shelf", "lux", 120.5, 1)],
+        "cid-2": [("dairy", "shelf", "lux", 120.5, 1)],
+        "cid-3": [("bakery", "shelf", "lux", 118.0, 1)],
         "cid-4": [],
     }
 
 
 def test_flat_rows_use_sentinels(spark):
-    state = latest.latest_per_series(_readings(spark, [("env-1", "dev-1", "met-1", 0.5, 7)]))
-    reqs = _requests(spark, [("cid-1", "env-1"), ("cid-2", "nowhere")])
+    state = latest.latest_per_series(_readings(spark, [("dairy", "shelf", "lux", 0.5, 7)]))
+    reqs = _requests(spark, [("cid-1", "dairy"), ("cid-2", "nowhere")])
     rows = {r["cid"]: r for r in reports.flat_report_rows(reqs, state).collect()}
-    assert (rows["cid-1"]["deviceName"], rows["cid-1"]["value"]) == ("dev-1", 0.5)
+    assert (rows["cid-1"]["deviceName"], rows["cid-1"]["value"]) == ("shelf", 0.5)
     miss = rows["cid-2"]
     assert (miss["deviceName"], miss["metric"], miss["value"], miss["timestamp"]) == (
         "", "", -1.7976931348623157e308, -9223372036854775808

@@ -53,7 +53,7 @@ def test_reply_consumer(spark, tables_dir):
         if reason or not isinstance(obj.get("cid"), str):
             continue
         items = obj.get("items")
-        if not isinstance(items, list) or not all(isinstance(i, dict) for i in items):
+        if not isinstance(items, list) or any(not isinstance(i, dict) or oracle.check_object(i)[0] for i in items):
             continue
         env = _key(r["key"], ("environmentName",))[0]
         base = (r["partition"], r["offset"], r["timestamp"].replace(tzinfo=None), env, obj["cid"])

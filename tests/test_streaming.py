@@ -35,7 +35,7 @@ def _request(env, cid, offset, at):
 
 def _run_feed(spark, landing, root):
     q = feed.start_latest_feed(stream_topic(spark, landing, max_files_per_trigger=1), f"{root}/state",
-                               f"{root}/ck", available_now=True)
+                               f"{root}/ck", on_invalid="skip", available_now=True)
     q.awaitTermination()
     return feed.read_state(spark, f"{root}/state")
 
@@ -48,7 +48,7 @@ def test_feed_equals_batch_whatever_the_split(spark, tables_dir, scratch):
         envelopes.where(F.col("offset") % 3 == part).coalesce(1).write.mode("append").parquet(landing)
     envelopes.where(F.col("offset") % 3 == 0).coalesce(1).write.mode("append").parquet(landing)
     state = _run_feed(spark, landing, scratch)
-    expected = latest.latest_per_series(decode.decode_readings(envelopes)).collect()
+    expected = latest.latest_per_series(decode.decode_readings(envelopes, "skip")).collect()
     assert bag(state.collect()) == bag(expected)
 
 
@@ -64,12 +64,12 @@ def test_feed_restart_keeps_state(spark, scratch):
 
 def test_report_service_sees_fresh_state(spark, scratch):
     readings, requests = f"{scratch}/readings", f"{scratch}/requests"
-    _land(spark, readings, [_reading("env-1", "dev-1", "metric-1", 0.01, 100, 0),
-                            _reading("env-2", "dev-1", "metric-1", 0.12, 100, 1)])
+    _land(spark, readings, [_reading("north hall", "probe", "co2", 410.5, 100, 0),
+                            _reading("south hall", "probe", "co2", 388.0, 100, 1)])
     _run_feed(spark, readings, scratch)
-    _land(spark, requests, [_request("env-1", "cid-1", 0, T0), _request("env-1", "cid-2", 1, T0),
-                            _request("env-2", "cid-3", 2, T0), _request("", "cid-4", 3, T0),
-                            _request("myEnv-1", "cid-5", 4, T0)])
+    _land(spark, requests, [_request("north hall", "cid-1", 0, T0), _request("north hall", "cid-2", 1, T0),
+                            _request("south hall", "cid-3", 2, T0), _request("", "cid-4", 3, T0),
+                            _request("unknown hall", "cid-5", 4, T0)])
 
     def serve():
         q = report.start_report_service(stream_topic(spark, requests, max_files_per_trigger=1), f"{scratch}/state",
@@ -79,16 +79,16 @@ def test_report_service_sees_fresh_state(spark, scratch):
 
     got = serve()
     assert got == {
-        "cid-1": [("env-1", "dev-1", "metric-1", 0.01, 100)],
-        "cid-2": [("env-1", "dev-1", "metric-1", 0.01, 100)],
-        "cid-3": [("env-2", "dev-1", "metric-1", 0.12, 100)],
+        "cid-1": [("north hall", "probe", "co2", 410.5, 100)],
+        "cid-2": [("north hall", "probe", "co2", 410.5, 100)],
+        "cid-3": [("south hall", "probe", "co2", 388.0, 100)],
         "cid-5": [],
     }
     # A newer reading arrives, then a second request: it sees the newer value.
-    _land(spark, readings, [_reading("env-1", "dev-1", "metric-1", 0.05, 200, 2)])
+    _land(spark, readings, [_reading("north hall", "probe", "co2", 402.25, 200, 2)])
     _run_feed(spark, readings, scratch)
-    _land(spark, requests, [_request("env-1", "cid-6", 5, T0)])
-    assert serve()["cid-6"] == [("env-1", "dev-1", "metric-1", 0.05, 200)]
+    _land(spark, requests, [_request("north hall", "cid-6", 5, T0)])
+    assert serve()["cid-6"] == [("north hall", "probe", "co2", 402.25, 200)]
 
 
 def test_archive_keeps_names_as_strings(spark, scratch):

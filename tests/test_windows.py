@@ -7,8 +7,9 @@ import json
 
 import pytest
 
-from sensorlake.sources import stream_topic
+from sensorlake.sources import read_topic, stream_topic
 from sensorlake.streaming import feed
+from sensorlake.streaming.replay import replay_daily
 
 START = 1_777_000_200  # a made-up bus time, on a window border
 
@@ -30,7 +31,7 @@ def test_no_reading_is_lost_for_its_size(spark, scratch, mode):
     _land(spark, f"{scratch}/in", [(4, 1800, START + 30, 5.0)])  # late in update and append mode
     _land(spark, f"{scratch}/in", [(5, 9000, START + 9000, 6.0)])
     feed.start_window_feed(stream_topic(spark, f"{scratch}/in", max_files_per_trigger=1), f"{scratch}/out",
-                           f"{scratch}/ck", mode=mode, available_now=True).awaitTermination()
+                           f"{scratch}/ck", mode=mode, on_invalid="skip", available_now=True).awaitTermination()
     rows = feed.read_window_output(spark, f"{scratch}/out", mode).selectExpr(
         "unix_seconds(window_start)", "value", "timestamp").collect()
     found = {tuple(r) for r in rows}
@@ -49,3 +50,18 @@ def test_state_batches_write_few_files(spark, scratch):
     files = spark.read.parquet(f"{scratch}/state").inputFiles()
     assert len(files) <= 40 + 8
     assert spark.read.parquet(f"{scratch}/state").count() == 4000
+
+
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_daily_replay_drops_readings_of_closed_windows(spark, scratch, mode):
+    day = 86400
+    _land(spark, f"{scratch}/in", [
+        (0, 0, START, 1.0), (1, 60, START + 60, 2.0), (2, day, START + day, 3.0),
+        (3, 2 * day, START + 120, 9.0),  # two days late: its window is closed
+        (4, 2 * day, START + 2 * day, 4.0), (5, 3 * day, START + 3 * day, 5.0)])
+    replay_daily(read_topic(spark, f"{scratch}/in"), scratch, lambda stream: feed.start_window_feed(
+        stream, f"{scratch}/out", f"{scratch}/ck", mode=mode, available_now=True))
+    rows = feed.read_window_output(spark, f"{scratch}/out", mode).selectExpr("unix_seconds(window_start)", "value").collect()
+    expected = {(START, 2.0), (START + day, 3.0), (START + 2 * day, 4.0), (START + 3 * day, 5.0)}
+    # The last window is still open in append mode.
+    assert sorted(map(tuple, rows)) == sorted(expected - ({(START + 3 * day, 5.0)} if mode == "append" else set()))
