@@ -60,23 +60,3 @@ def utc_day_of_timestamp(ts: Column) -> Column:
     """UTC calendar date of a TIMESTAMP instant."""
     days = floor_div(F.unix_micros(ts), SECONDS_PER_DAY * 1_000_000)
     return F.date_from_unix_date(days.cast("int"))
-
-
-def epoch_seconds_floor(ts: Column) -> Column:
-    """Whole epoch seconds of a TIMESTAMP, rounded down."""
-    return F.unix_seconds(ts)
-
-
-def epoch_millis_floor(ts: Column) -> Column:
-    """Whole epoch milliseconds of a TIMESTAMP, rounded down."""
-    return F.unix_millis(ts)
-
-
-def window_start_seconds(ts: Column, size_seconds: int) -> Column:
-    """Start, in epoch seconds, of the epoch-aligned window of ``size_seconds`` holding ``ts``."""
-    return floor_div(ts, size_seconds) * F.lit(size_seconds)
-
-
-def day_end_micros(day: Column) -> Column:
-    """Epoch microseconds of 00:00 UTC on the day after ``day``."""
-    return (F.unix_date(day).cast("long") + 1) * F.lit(SECONDS_PER_DAY * 1_000_000)

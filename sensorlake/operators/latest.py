@@ -50,8 +50,8 @@ def latest_per_window(readings: DataFrame, size_seconds: int = WINDOW_SECONDS) -
     """Last-value downsampling: latest row per epoch-aligned window and series.
 
     Windows are half-open ``[start, start + size)`` in UTC over the device time
-    read as epoch seconds; a bound outside the years 1 to 9999 is null.  Columns: window_start, window_end, the series, value,
-    timestamp.
+    read as epoch seconds; a bound outside the years 1 to 9999 is null.  Columns:
+    window_start, window_end, the series, value, timestamp.
     """
     start = floor_div(F.col("timestamp"), size_seconds) * F.lit(size_seconds)
     return (

@@ -82,10 +82,15 @@ def _windows(rows, size):
     out = []
     for (ws, e, d, m), rs in groups.items():
         (t, v), = oracle.latest(rs).values()
-        out.append((ws, ws + size, e, d, m, v, t))
+        out.append((_in_calendar(ws), _in_calendar(ws + size), e, d, m, v, t))
     return bag(out)
 
 
+def _in_calendar(seconds):
+    """Window bounds after the year 9999 are null (no table has any before the year 1)."""
+    return seconds if seconds < 253_402_300_800 else None
+
+
 def _as_seconds(df):
     return df.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), *SERIES, "value", "timestamp")
 
