@@ -26,6 +26,13 @@ def floor_div(x: Column, n: int) -> Column:
     return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
 
 
+def plain_seconds(ts: Column) -> Column:
+    """Epoch seconds of a device timestamp: counts too large for seconds are divided by 1000, rounding down, until they fit."""
+    limit = F.lit(MAX_PLAUSIBLE_SECONDS)
+    millis, micros, nanos = (floor_div(ts, 1000 ** power) for power in (1, 2, 3))
+    return F.when(ts <= limit, ts).when(millis <= limit, millis).when(micros <= limit, micros).otherwise(nanos)
+
+
 def event_time(ts: Column, unit: str = "s") -> Column:
     """Event-time TIMESTAMP from an epoch count in seconds (``unit="s"``) or milliseconds (``"ms"``).
 

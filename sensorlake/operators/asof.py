@@ -33,17 +33,15 @@ def as_of_max(
     event_time: str,
     probe_time: str,
     value: str | Column,
-    probe_id: Sequence[str],
     out: str = "as_of",
     bucket_seconds: int = 3600,
 ) -> DataFrame:
     """``probes`` with column ``out`` = max of ``events.value`` over events with equal ``keys`` and time <= probe time.
 
     ``value`` may be any orderable column (a struct for latest-row semantics);
-    null when no event qualifies.  ``probe_id`` must identify a probe row.
+    null when no event qualifies.
     """
     keys = list(keys)
-    probe_id = list(probe_id)
     # Events and probes are each read twice below; materialise their narrow
     # projections once in the shared checkpoint folder.
     ev = cut_lineage(
@@ -71,14 +69,16 @@ def as_of_max(
     )
 
     # Running maximum inside each (key, bucket): events sort before probes at equal times.
+    # The probes' other columns travel along, so nothing has to be joined back.
+    carried = [c for c in probes.columns if c not in keys]
     ev_rows = ev.select(
         *keys, "_bkt", "_t", F.lit(0).alias("_kind"), "_v",
-        *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_id if c not in keys],
+        *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in carried],
     )
     pr_rows = pr.select(
         *keys, "_bkt", "_t", F.lit(1).alias("_kind"),
         F.lit(None).cast(ev.schema["_v"].dataType).alias("_v"),
-        *[c for c in probe_id if c not in keys],
+        *carried,
     )
     running = Window.partitionBy(*keys, "_bkt").orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -89,9 +89,7 @@ def as_of_max(
         .where(F.col("_kind") == 1)
         .drop("_v", "_kind")
     )
-    joined = within.join(prefix, [*keys, "_bkt"], "left")
-    result = joined.select(*probe_id, F.greatest("_in", "_prev").alias(out))
-    return pr.drop("_t", "_bkt").join(result, probe_id, "left")
+    return within.join(prefix, [*keys, "_bkt"], "left").select(*probes.columns, F.greatest("_in", "_prev").alias(out))
 
 
 def _bucket(ts: Column, seconds: int) -> Column:

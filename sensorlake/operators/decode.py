@@ -77,6 +77,14 @@ def decode_readings(envelopes: DataFrame, on_invalid: str = FAIL) -> DataFrame:
     )
 
 
+def rejected_records(envelopes: DataFrame) -> DataFrame:
+    """The records that are not valid readings, as they came from the bus."""
+    return classify_readings(envelopes).where(F.col("reason").isNotNull()).select(
+        "key", F.col("payload").alias("value"), "topic", "partition", "offset",
+        F.col("recordTime").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
 def reading_rejects(envelopes: DataFrame) -> DataFrame:
     """Quarantine rows for records that are not valid readings: partition, offset, reason, payload."""
     return (
@@ -89,12 +97,12 @@ def reading_rejects(envelopes: DataFrame) -> DataFrame:
 def classify_requests(envelopes: DataFrame) -> DataFrame:
     """Every request record with decoded fields and a rejection ``reason`` (null when valid)."""
     staged = P.with_parsed(
-        envelopes.select("value", "partition", "offset", F.col("timestamp").alias("requestedAt")),
+        envelopes.select("value", "topic", "partition", "offset", F.col("timestamp").alias("requestedAt")),
         "value", _REQUEST_NAMES,
     )
     p = F.col("_p")
     return staged.select(
-        "value", "partition", "offset", "requestedAt",
+        "value", "topic", "partition", "offset", "requestedAt",
         P.rejection_reason(F.col("value"), p, P.REQUEST_SPEC).alias("reason"),
         *P.decoded_fields(p, P.REQUEST_SPEC),
     )

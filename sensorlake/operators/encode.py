@@ -24,10 +24,16 @@ def _bytes(text: Column) -> Column:
     return F.encode(text, "UTF-8")
 
 
-def encode_readings(readings: DataFrame) -> DataFrame:
-    """Keyed reading messages: key {environmentName, deviceName}, value the five reading fields."""
+def message_key(*names: str) -> Column:
+    """The key of a message: a JSON object of the named columns."""
+    return _bytes(_json(*names))
+
+
+def encode_readings(readings: DataFrame, *extra: str) -> DataFrame:
+    """Keyed reading messages: key {environmentName, deviceName}, value the five reading fields; ``extra`` columns are kept."""
     return readings.select(
-        _bytes(_json("environmentName", "deviceName")).alias("key"),
+        *extra,
+        message_key("environmentName", "deviceName").alias("key"),
         _bytes(_json("environmentName", "deviceName", "metric", "value", "timestamp")).alias("value"),
     )
 

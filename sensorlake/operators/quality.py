@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import payloads as P
 from ..functions.time import MAX_PLAUSIBLE_SECONDS
 from ..schemas import READING_FIELDS
+from ..sources.storage import cut_lineage
 
 DEVICE = ("environmentName", "deviceName")
 
@@ -146,7 +147,8 @@ def busiest_environments(readings: DataFrame, top: int = 10) -> DataFrame:
     Counts are aggregated per environment first, so the ranking window sorts
     one row per environment.
     """
-    per_env = readings.groupBy("environmentName").agg(F.count(F.lit(1)).alias("records"))
+    # Read for the total and for the ranking: counted once.
+    per_env = cut_lineage(readings.groupBy("environmentName").agg(F.count(F.lit(1)).alias("records")))
     total = per_env.agg(F.sum("records")).first()[0] or 0
     # The top-k runs as a per-partition top-k merged on one task (k rows each).
     leaders = per_env.orderBy(F.desc("records"), F.asc("environmentName")).limit(top)
@@ -163,7 +165,7 @@ def approx_series_count(readings: DataFrame) -> DataFrame:
     Uses a mergeable HLL sketch per environment (exact while small), so the
     estimate aggregates partially and a hot environment never concentrates.
     """
-    pair = F.concat_ws("\u0000", "deviceName", "metric")
+    pair = F.concat(F.length("deviceName"), F.lit(":"), "deviceName", "metric")  # the length tells where the name ends
     return (
         readings.where(F.col("environmentName") != F.lit(""))
         .groupBy("environmentName")

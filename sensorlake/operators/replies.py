@@ -133,7 +133,7 @@ def reply_freshness_audit(items: DataFrame, readings: DataFrame) -> DataFrame:
     arrivals = readings.groupBy(*SERIES, "recordTime").agg(F.max("timestamp").alias("timestamp"))
     looked_up = as_of_max(
         arrivals, probes, SERIES, "recordTime", "repliedAt", "timestamp",
-        ["partition", "offset", "item_index"], out="latest_timestamp",
+        out="latest_timestamp",
     )
     return looked_up.select(
         "partition", "offset", "item_index", *SERIES, "timestamp", "latest_timestamp",
@@ -162,7 +162,7 @@ def report_freshness_lag(replies: DataFrame, readings: DataFrame) -> DataFrame:
     arrivals = readings.select("environmentName", "recordTime").distinct()
     looked_up = as_of_max(
         arrivals, probes, ["environmentName"], "recordTime", "repliedAt", "recordTime",
-        ["partition", "offset"], out="newestReadingAt", bucket_seconds=60,
+        out="newestReadingAt", bucket_seconds=60,
     )
     lag_micros = F.unix_micros("repliedAt") - F.unix_micros("newestReadingAt")
     return looked_up.select(

@@ -49,6 +49,11 @@ def reportable(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("deviceName") != F.lit(""))
 
 
+def of_environments(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The readings of environments that ``requests`` name; the others are left out before any grouping."""
+    return readings.join(requests.select("environmentName").distinct(), "environmentName", "left_semi")
+
+
 def items_by_environment(latest: DataFrame) -> DataFrame:
     """One row per environment: ``items`` sorted by deviceName then metric, and ``item_count``.
 
@@ -175,20 +180,18 @@ def as_of_reports(requests: DataFrame, readings: DataFrame) -> DataFrame:
     # Both inputs are read more than once; decode them a single time.
     wanted = cut_lineage(requests.where(F.col("environmentName") != F.lit("")))
     rows = cut_lineage(
-        reportable(readings)
-        .where(F.col("environmentName") != F.lit(""))
+        of_environments(reportable(readings), wanted)
         .select(*SERIES, "value", "timestamp", "recordTime")
     )
     first_seen = rows.groupBy(*SERIES).agg(F.min("recordTime").alias("_first"))
     pairs = wanted.join(first_seen, "environmentName").where(F.col("_first") <= F.col("requestedAt"))
-    ident = ["partition", "offset", *SERIES]
     # One row per (series, bus time) with its latest row, combined map-side: an
     # hour bucket of even the hottest series then holds at most one row per
     # distinct bus time, however many copies arrived.
     arrivals = rows.groupBy(*SERIES, "recordTime").agg(F.max(F.struct("timestamp", "value")).alias("_tv"))
     looked = as_of_max(
-        arrivals, pairs.select(*ident, "requestedAt"), SERIES, "recordTime", "requestedAt",
-        "_tv", ident, out="_latest",
+        arrivals, pairs.select("partition", "offset", *SERIES, "requestedAt"), SERIES, "recordTime", "requestedAt",
+        "_tv", out="_latest",
     )
     items = (
         looked.where(F.col("_latest").isNotNull())

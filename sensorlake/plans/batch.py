@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day_of_timestamp
-from ..operators import archive, bus, decode, encode, latest, quality, replies, reports, series
+from ..operators import archive, bus, decode, history, latest, quality, repair, replies, reports, series
 from ..schemas import READING_COLUMNS, SERIES
 from ..sources import fresh_dir
 from . import tables as T
@@ -66,24 +66,6 @@ def deduplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.deduplicate_readings(T.readings(spark, tables_dir))
 
 
-def reply_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reply messages flattened to one row per reported item (client side)."""
-    return decode.flatten_replies(T.replies(spark, tables_dir))
-
-
-# --- encoding ---------------------------------------------------------------
-
-def backfill_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived readings with a device and a value, as keyed reading messages."""
-    rows = T.archive(spark, tables_dir).where(F.col("deviceName").isNotNull() & F.col("value").isNotNull())
-    return encode.encode_readings(rows)
-
-
-def request_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The (environmentName, cid) of every valid request, re-encoded as keyed request messages."""
-    return encode.encode_requests(T.requests(spark, tables_dir))
-
-
 # --- latest values, snapshots and state tables -------------------------------
 
 def environment_snapshot(spark: SparkSession, tables_dir: str, environment: str = SNAPSHOT_ENVIRONMENT) -> DataFrame:
@@ -99,32 +81,11 @@ def archive_range_scan(
     return archive.archive_range(T.archive(spark, tables_dir), environment, start, end)
 
 
-def latest_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest row of every series in the whole archive (null device its own series)."""
-    return latest.latest_per_series(T.archive(spark, tables_dir)).select(*READING_COLUMNS)
-
-
-def state_and_archive_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest row per series over the state table (windows dropped) and the archive."""
-    state = T.state_snapshot(spark, tables_dir).select(*READING_COLUMNS)
-    return latest.merge_snapshots(state, T.archive(spark, tables_dir)).select(*READING_COLUMNS)
-
-
-def state_compacted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The appended state table compacted to one row per series."""
-    return latest.latest_per_series(T.state_snapshot(spark, tables_dir)).select(*READING_COLUMNS)
-
-
 def state_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The appended state table resolved to one row per window and series."""
     return latest.resolve_window_rows(T.state_snapshot(spark, tables_dir))
 
 
-def archive_after_retention(spark: SparkSession, tables_dir: str, cutoff: int = 1777593600) -> DataFrame:
-    """Archive rows at or after ``cutoff`` plus each fully expired series' latest row."""
-    return latest.expire_readings(T.archive(spark, tables_dir), cutoff)
-
-
 def daily_last_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last value per UTC day (device time) and series."""
     return latest.daily_last_values(T.readings(spark, tables_dir))
@@ -166,8 +127,9 @@ def flat_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reports_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the report service: every valid request answered from all readings."""
-    state = latest.latest_per_series(T.readings(spark, tables_dir))
-    answered = reports.assemble_reports(T.requests(spark, tables_dir), state)
+    requests = T.requests(spark, tables_dir)
+    state = latest.latest_per_series(reports.of_environments(T.readings(spark, tables_dir), requests))
+    answered = reports.assemble_reports(requests, state)
     return answered.select(
         F.col("partition").alias("request_partition"),
         F.col("offset").alias("request_offset"),
@@ -209,8 +171,34 @@ def new_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.new_series(T.readings(spark, tables_dir), T.archive(spark, tables_dir))
 
 
+def status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged value of every series, over archive and feed: what held at any time."""
+    feed = T.readings(spark, tables_dir).select(*READING_COLUMNS)
+    return history.status_history(feed.unionByName(T.archive(spark, tables_dir)))
+
+
+def time_weighted_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean, least and greatest value of each archived series, weighted by how long each value held."""
+    return history.time_weighted_daily_means(T.archive(spark, tables_dir))
+
+
+def hourly_metric_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly chart data: least, mean and greatest value of every metric in each environment."""
+    return history.hourly_metric_rollup(T.readings(spark, tables_dir))
+
+
+def anomalous_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from what their series showed in the archive."""
+    return history.anomalous_readings(T.readings(spark, tables_dir), T.archive(spark, tables_dir))
+
+
 # --- data quality ------------------------------------------------------------
 
+def state_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series whose latest rows differ between the state table and the archive, or that one of them lacks."""
+    return repair.compare_latest(T.state_snapshot(spark, tables_dir), T.archive(spark, tables_dir))
+
+
 def timestamp_unit_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices sending millisecond timestamps."""
     return quality.timestamp_unit_anomalies(T.readings(spark, tables_dir))
@@ -773,3 +761,81 @@ SELECT q."partition" AS request_partition, q."offset" AS request_offset, q.cid,
 FROM rq q LEFT JOIN items i ON i.rp = q."partition" AND i.ro = q."offset"
 WHERE q.environmentName <> ''
 """
+
+# Seconds of a device timestamp that may count milliseconds or finer.
+SECONDS_OF_TIMESTAMP_SQL = """CASE WHEN "timestamp" <= 100000000000 THEN "timestamp"
+                   WHEN "timestamp" // 1000 <= 100000000000 THEN "timestamp" // 1000
+                   WHEN "timestamp" // 1000000 <= 100000000000 THEN "timestamp" // 1000000
+                   ELSE "timestamp" // 1000000000 END"""
+
+# Runs of equal values in the order of a series' timestamps.
+STATUS_HISTORY_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+greatest_by_time AS (
+  SELECT environmentName, deviceName, metric, "timestamp" AS t, max(value) AS v
+  FROM (SELECT environmentName, deviceName, metric, value, "timestamp" FROM readings
+        UNION ALL SELECT environmentName, deviceName, metric, value, "timestamp" FROM reading_archive)
+  GROUP BY ALL),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER s = 1 OR v IS DISTINCT FROM lag(v) OVER s THEN 1 ELSE 0 END AS starts
+  FROM greatest_by_time WINDOW s AS (PARTITION BY environmentName, deviceName, metric ORDER BY t)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY environmentName, deviceName, metric ORDER BY t) AS n FROM marked),
+periods AS (
+  SELECT environmentName, deviceName, metric, n, min(t) AS valid_from, any_value(v) AS value, count(*) AS readings
+  FROM numbered GROUP BY environmentName, deviceName, metric, n)
+SELECT environmentName, deviceName, metric, valid_from,
+       lead(valid_from) OVER (PARTITION BY environmentName, deviceName, metric ORDER BY n) AS valid_to, value, readings
+FROM periods
+"""
+
+# Each archived value spread over the days in which it holds, for a day at most.
+TIME_WEIGHTED_DAILY_MEANS_SQL = f"""
+WITH values_by_second AS (
+  SELECT environmentName, deviceName, metric, {SECONDS_OF_TIMESTAMP_SQL} AS t, max(value) AS v
+  FROM reading_archive WHERE isfinite(value) GROUP BY ALL),
+held AS (
+  SELECT *, least(t + 86400, coalesce(lead(t) OVER (PARTITION BY environmentName, deviceName, metric ORDER BY t), t + 86400)) AS e
+  FROM values_by_second),
+days AS (SELECT *, unnest(range(t - t % 86400, e, 86400)) AS day_start FROM held),
+parts AS (SELECT *, least(e, day_start + 86400) - greatest(t, day_start) AS s FROM days)
+SELECT environmentName, deviceName, metric, day_start, CAST(sum(s) AS BIGINT) AS covered_seconds,
+       min(v) AS min_value, sum(v * s) / sum(s) AS mean_value, max(v) AS max_value
+FROM parts GROUP BY environmentName, deviceName, metric, day_start
+"""
+
+# Distinct finite readings by environment, metric and hour.
+HOURLY_METRIC_ROLLUP_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+counted AS (SELECT DISTINCT environmentName, deviceName, metric, value, "timestamp" FROM readings WHERE isfinite(value))
+SELECT environmentName, metric, ({SECONDS_OF_TIMESTAMP_SQL}) // 3600 * 3600 AS hour_start, count(DISTINCT deviceName) AS devices,
+       count(*) AS readings, min(value) AS min_value, avg(value) AS mean_value, max(value) AS max_value
+FROM counted GROUP BY ALL
+"""
+
+# Readings more than three standard deviations from the mean of their series' archive.
+ANOMALOUS_READINGS_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+baseline AS (
+  SELECT environmentName, deviceName, metric, avg(value) AS m, stddev_samp(value) AS s
+  FROM (SELECT DISTINCT * FROM reading_archive WHERE isfinite(value))
+  GROUP BY environmentName, deviceName, metric HAVING min(value) < max(value))
+SELECT environmentName, deviceName, metric, value, "timestamp", m, s, (value - m) / s AS z_score, min(busTime) AS first_seen
+FROM readings JOIN baseline USING (environmentName, deviceName, metric)
+WHERE isfinite(value) AND abs((value - m) / s) > 3
+GROUP BY ALL
+"""
+
+# Latest rows of every series in both tables, side by side where they differ.
+STATE_ARCHIVE_AUDIT_SQL = """
+WITH s AS (SELECT environmentName, deviceName, metric, "timestamp" AS t, value AS v FROM state_snapshot
+           QUALIFY row_number() OVER (PARTITION BY environmentName, deviceName, metric ORDER BY t DESC, v DESC NULLS LAST) = 1),
+a AS (SELECT environmentName, deviceName, metric, "timestamp" AS t, value AS v FROM reading_archive
+      QUALIFY row_number() OVER (PARTITION BY environmentName, deviceName, metric ORDER BY t DESC, v DESC NULLS LAST) = 1)
+SELECT coalesce(s.environmentName, a.environmentName), coalesce(s.deviceName, a.deviceName), coalesce(s.metric, a.metric),
+       CASE WHEN s.t IS NULL THEN 'state_missing' WHEN a.t IS NULL THEN 'archive_missing'
+            WHEN s.t < a.t THEN 'state_behind' WHEN s.t > a.t THEN 'state_ahead' ELSE 'value_differs' END AS status,
+       s.t AS state_timestamp, s.v AS state_value, a.t AS archive_timestamp, a.v AS archive_value
+FROM s FULL JOIN a ON s.environmentName = a.environmentName AND s.metric = a.metric
+                  AND s.deviceName IS NOT DISTINCT FROM a.deviceName
+WHERE s.t IS DISTINCT FROM a.t OR s.v IS DISTINCT FROM a.v
+"""

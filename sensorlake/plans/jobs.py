@@ -12,24 +12,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from ..functions.time import utc_day_of_timestamp
-from ..operators import decode, encode, latest
-from ..schemas import ARCHIVE_ROW, READING, READING_COLUMNS
+from ..operators import decode, encode, latest, repair
+from ..operators.republish import rekeyed_messages
+from ..schemas import ARCHIVE_ROW, ENVELOPE, READING, READING_COLUMNS
 from ..sources import fresh_dir, read_current, read_partitioned, read_topic, stream_topic, write_version
 from ..sources.topics import READINGS_TOPIC, REQUESTS_TOPIC, land_messages
 from ..streaming import feed as feed_jobs
 from ..streaming import report as report_jobs
 from ..streaming.replay import replay_daily
 from . import tables as T
-from .batch import REQUEST_REPORTS_SQL
+from .batch import SECONDS_OF_TIMESTAMP_SQL, REQUEST_REPORTS_SQL
 
 RETENTION_CUTOFF = 1777593600  # 2026-05-01 00:00 UTC
+# Partitions per topic of the bus that topics are moved to.
+WIDER_BUS_PARTITIONS = 48
+
+VIEW_BY_DAY = (StructType().add("day", "date").add("environmentName", "string")
+               .add("series", "long").add("newest_timestamp", "long"))
+# Mended records: readable as a topic, with the reading and the names of its mended fields.
+RETURNED = StructType(list(ENVELOPE.fields)).add("reading", READING).add("repaired", ArrayType(StringType()))
+MOVED = StructType(list(ENVELOPE.fields)).add("source_partition", "integer").add("source_offset", "long")
 
 
 def _topic_stream(spark: SparkSession, location: str) -> DataFrame:
-    return stream_topic(spark, location, spread_to=spark.sparkContext.defaultParallelism)
+    return stream_topic(spark, location, spread_to=T.spread_to(spark))
 
 
 def _await(*queries) -> None:
@@ -60,6 +69,47 @@ def feed_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_jobs.read_state(spark, state_root).select(*READING_COLUMNS)
 
 
+def feed_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per second and core that the latest-value feed sustains, per micro-batch, from its own progress reports."""
+    root = fresh_dir(spark, "throughput")
+    query = feed_jobs.start_latest_feed(
+        _topic_stream(spark, T.location(tables_dir, T.READING_FEED)), f"{root}/state", f"{root}/checkpoint",
+        on_invalid=decode.SKIP, available_now=True,
+    )
+    _await(query)
+    rows = [(p["batchId"], p["numInputRows"], p["durationMs"]["triggerExecution"] / 1000)
+            for p in query.recentProgress if p["numInputRows"]]
+    measured = spark.createDataFrame(rows, "batch_id long, records long, seconds double")
+    cores = spark.sparkContext.defaultParallelism
+    return measured.withColumn("records_per_second_and_core", F.try_divide("records", F.col("seconds") * cores))
+
+
+def live_state_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a SQL view of the feed's state shows after each day: series and newest timestamp of every environment.
+
+    The view is registered once, before the feed first runs.
+    """
+    root = fresh_dir(spark, "live-view")
+    view = f"sensor_state_{root.rsplit('-', 1)[1]}"
+    feed_jobs.register_state_view(spark, f"{root}/state", view)
+
+    def look(day) -> None:
+        shown = spark.sql("SELECT environmentName, count(*) AS series, max(timestamp) AS newest_timestamp "
+                          f"FROM global_temp.{view} GROUP BY environmentName")
+        shown.select(F.lit(day).alias("day"), "*").write.mode("append").parquet(f"{root}/seen")
+
+    # A day without valid records changes nothing in the view, and is not looked at.
+    records = decode.classify_readings(T.reading_feed(spark, tables_dir)).where("reason IS NULL").select(
+        "key", F.col("payload").alias("value"), "topic", "partition", "offset",
+        F.col("recordTime").alias("timestamp"), F.lit(0).alias("timestampType"))
+    try:
+        replay_daily(records, root, lambda stream: feed_jobs.start_latest_feed(
+            stream, f"{root}/state", f"{root}/checkpoint", available_now=True, view=view), look)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return read_partitioned(spark, f"{root}/seen", VIEW_BY_DAY)
+
+
 def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming report service: the feed runs first, then every request is answered from its state."""
     root = fresh_dir(spark, "report-service")
@@ -150,6 +200,56 @@ def merge_state_with_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, root, READING)
 
 
+def archive_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with all timestamps in seconds and no repeated rows, as a new version that readers see once complete."""
+    root = fresh_dir(spark, "archive-repair")
+    repaired = repair.repair_archive(T.archive(spark, tables_dir))
+    write_version(repaired, root, ("environmentName", "event_date"), label="repaired")
+    return read_current(spark, root, StructType([*ARCHIVE_ROW.fields, StructField("copies", LongType())]))
+
+
+def return_mended(spark: SparkSession, quarantine_root: str, returned_root: str) -> None:
+    """Move quarantined records that can be mended to the topic folder ``returned_root``; the rest stay in quarantine.
+
+    A record that is there already is not returned again, so runs may be repeated, also after a failure.
+    """
+    position = ["partition", "offset"]
+    waiting = read_current(spark, quarantine_root, ENVELOPE)
+    before = read_partitioned(spark, returned_root, RETURNED).select(*position)
+    mended = repair.mend_rejects(waiting).join(before, position, "left_anti")
+    kept = ["topic", *position, "timestampType", "reading", "repaired"]
+    messages = encode.encode_readings(
+        mended.select(*kept, F.col("timestamp").alias("sent_at"), "reading.*"), *kept, "sent_at")
+    messages.withColumnRenamed("sent_at", "timestamp").write.mode("append").parquet(returned_root)
+    returned = read_partitioned(spark, returned_root, RETURNED).select(*position)
+    write_version(waiting.join(returned, position, "left_anti").select(*ENVELOPE.fieldNames()), quarantine_root)
+
+
+def recover_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined readings records whose content is still clear, mended and returned to the readings."""
+    root = fresh_dir(spark, "recover-rejects")
+    records = T.reading_feed(spark, tables_dir)
+    write_version(decode.rejected_records(records), f"{root}/quarantine")
+    return_mended(spark, f"{root}/quarantine", f"{root}/returned")
+    return read_partitioned(spark, f"{root}/returned", RETURNED).select("partition", "offset", "reading.*", "repaired")
+
+
+def republish_topics_job(spark: SparkSession, tables_dir: str, partitions: int = WIDER_BUS_PARTITIONS) -> DataFrame:
+    """Readings and requests moved to topics with more partitions under correct keys, with every record's old position.
+
+    Each topic gets a folder of envelope records that the feed and the report
+    service can read; records that are not valid go to quarantine tables.
+    """
+    root = fresh_dir(spark, "republish")
+    readings, requests = T.reading_feed(spark, tables_dir), T.request_feed(spark, tables_dir)
+    decode.reading_rejects(readings).write.parquet(f"{root}/rejected-readings")
+    decode.request_rejects(requests).write.parquet(f"{root}/rejected-requests")
+    moved = rekeyed_messages(readings, requests, partitions)
+    moved.withColumn("folder", F.col("topic")).write.partitionBy("folder").parquet(f"{root}/topics")
+    return read_partitioned(spark, f"{root}/topics", MOVED).select(
+        "topic", "source_partition", "source_offset", "key", "value", "timestamp", "partition", "offset")
+
+
 def upsert_day(spark: SparkSession, state_root: str, arrivals: DataFrame, day: str) -> str:
     """Merge one day's arrivals into the current state version and commit a new version.
 
@@ -242,3 +342,10 @@ FROM (SELECT * FROM reading_archive
                                  ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1)
 WHERE "timestamp" < 1777593600
 """
+
+# Distinct archive rows with timestamps in seconds.
+ARCHIVE_REPAIR_SQL = f"""
+SELECT environmentName, deviceName, metric, value, t AS "timestamp",
+       CAST(make_timestamp(t * 1000000) AS DATE) AS event_date, count(*) AS copies
+FROM (SELECT *, {SECONDS_OF_TIMESTAMP_SQL} AS t FROM reading_archive) GROUP BY environmentName, deviceName, metric, value, t
+"""

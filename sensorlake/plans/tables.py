@@ -17,22 +17,29 @@ REQUEST_FEED = "request_feed"
 REPLY_FEED = "reply_feed"
 READING_ARCHIVE = "reading_archive"
 STATE_SNAPSHOT = "state_snapshot"
+SPREAD_CONF = "spark.sensorlake.spreadTopicsTo"
 
 
 def location(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_to(spark: SparkSession) -> int | None:
+    """Tasks to deal landed records to before decoding, if the session asks for it in ``SPREAD_CONF``."""
+    tasks = spark.conf.get(SPREAD_CONF, None)
+    return int(tasks) if tasks else None
+
+
 def reading_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, location(tables_dir, READING_FEED))
+    return read_topic(spark, location(tables_dir, READING_FEED), spread_to(spark))
 
 
 def request_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, location(tables_dir, REQUEST_FEED))
+    return read_topic(spark, location(tables_dir, REQUEST_FEED), spread_to(spark))
 
 
 def reply_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, location(tables_dir, REPLY_FEED))
+    return read_topic(spark, location(tables_dir, REPLY_FEED), spread_to(spark))
 
 
 def all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

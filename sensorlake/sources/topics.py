@@ -20,29 +20,14 @@ REQUESTS_TOPIC = "sensor-report-requests"
 REPLIES_TOPIC = "sensor-reports"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Guarantee a floor of parallelism for under-split inputs.
-
-    A scan yields one task per file split; a landed table with few large row
-    groups can come out as a single task, which would then decode every payload
-    on one core.  Below ``min_partitions`` (default: the session's default
-    parallelism) rows are spread round-robin; a large, well-split input is left
-    alone and pays no shuffle.
+def read_topic(spark: SparkSession, location: str, spread_to: int | None = None) -> DataFrame:
+    """All records of a landed topic (Parquet, envelope schema) as a batch DataFrame.
+
+    ``spread_to`` deals the records round-robin to that many tasks before
+    decoding, for landed files with too few row groups to split well.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan's own splits.
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
-
-
-def read_topic(spark: SparkSession, location: str) -> DataFrame:
-    """All records of a landed topic (Parquet, envelope schema) as a batch DataFrame."""
-    return spread(spark.read.schema(ENVELOPE).parquet(location))
+    records = spark.read.schema(ENVELOPE).parquet(location)
+    return records.repartition(spread_to) if spread_to else records
 
 
 def land_messages(messages: DataFrame, location: str, topic: str) -> None:

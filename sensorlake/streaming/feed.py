@@ -67,7 +67,7 @@ def _default_state_store(spark: SparkSession) -> None:
         use_rocksdb_state(spark)
 
 
-def _append_batch(path_root: str, partition_by: tuple[str, ...]):
+def _append_batch(path_root: str, partition_by: tuple[str, ...], after: Callable[[], object] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         # One folder per micro-batch, append only.  A batch re-run after a failure
         # appends the same rows again, which readers absorb: they keep the
@@ -84,6 +84,8 @@ def _append_batch(path_root: str, partition_by: tuple[str, ...]):
              .write.mode("append").partitionBy("batch_id", *partition_by).parquet(path_root))
         finally:
             out.unpersist()
+        if after:
+            after()
 
     return write
 
@@ -95,14 +97,18 @@ def start_latest_feed(
     on_invalid: str = decode.FAIL,
     available_now: bool = False,
     interval: str | None = None,
+    view: str | None = None,
 ) -> StreamingQuery:
     """Start the feed that keeps the latest reading of every series in ``state_root``.
 
     ``on_invalid="fail"`` (the default) stops the query on the first bad payload;
     ``"skip"`` leaves bad payloads to :func:`start_quarantine`.  Late readings always
     count: the aggregation has no watermark, and its state is one row per series.
+    After every micro-batch the feed brings ``view`` up to date, see :func:`register_state_view`.
     """
-    _default_state_store(envelopes.sparkSession)
+    spark = envelopes.sparkSession
+    _default_state_store(spark)
+    refresh = (lambda: register_state_view(spark, state_root, view)) if view else None
     readings = decode.valid_readings(envelopes, on_invalid)
     latest = (
         readings.groupBy(*SERIES)
@@ -111,7 +117,7 @@ def start_latest_feed(
     )
     writer = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_append_batch(state_root, ("environmentName",)))
+        .foreachBatch(_append_batch(state_root, ("environmentName",), refresh))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
@@ -151,11 +157,13 @@ def read_state(spark: SparkSession, state_root: str, environments: list[str] | N
     )
 
 
-def register_state_view(spark: SparkSession, state_root: str, name: str = "sensor_state") -> DataFrame:
-    """Expose the resolved state table to SQL as temporary view ``name`` (one row per series)."""
-    state = read_state(spark, state_root)
-    state.createOrReplaceTempView(name)
-    return state
+def register_state_view(spark: SparkSession, state_root: str, name: str = "sensor_state") -> None:
+    """Expose the state table to SQL as ``global_temp.<name>``, one row per series, in all sessions of the application.
+
+    It may be registered before the feed first starts, and is then empty.  A
+    feed started with ``view=name`` keeps it up to date, without further calls.
+    """
+    read_state(spark, state_root).createOrReplaceGlobalTempView(name)
 
 
 def compact_state(spark: SparkSession, state_root: str) -> str | None:
@@ -213,24 +221,20 @@ def start_archive(
     on_invalid: str = decode.FAIL,
     available_now: bool = False,
     interval: str | None = None,
-    files_per_partition: int = 4,
 ) -> StreamingQuery:
     """Start the append-only archive of every valid reading, partitioned by environment and date.
 
-    Rows are hash-distributed by environment, date and a salt taken from the
-    bus offset, so each micro-batch writes at most ``files_per_partition``
-    files into each (environment, date) folder instead of one per task, and a
-    hot environment is still written by that many tasks.  The file sink commits
+    Rows are distributed by ranges of environment, date and series: a task
+    writes few folders, and a busy environment is written by as many tasks as
+    its share of the rows.  The file sink commits
     each batch's files in its metadata log, so a restart neither loses nor
     duplicates files.
     """
     rows = decode.valid_readings(envelopes, on_invalid).select(
-        *READING_COLUMNS, "offset", utc_day_of_seconds(F.col("timestamp")).alias("event_date")
+        *READING_COLUMNS, utc_day_of_seconds(F.col("timestamp")).alias("event_date")
     )
-    salt = F.pmod(F.col("offset"), F.lit(files_per_partition))
     writer = (
-        rows.repartition("environmentName", "event_date", salt)
-        .drop("offset")
+        rows.repartitionByRange("environmentName", "event_date", "deviceName", "metric", "timestamp")
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("environmentName", "event_date")

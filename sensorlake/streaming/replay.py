@@ -8,6 +8,7 @@ stream to the end of what has arrived, as in a job that is scheduled daily.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,17 @@ from ..schemas import ENVELOPE
 from ..sources import stream_topic
 
 
-def replay_daily(records: DataFrame, root: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay_daily(
+    records: DataFrame,
+    root: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    after: Callable[[date | None], object] | None = None,
+) -> None:
     """Run ``start(stream)`` once per UTC bus day of ``records``, in order, each time with one more day landed.
 
     ``start`` starts an ``availableNow`` query with the same checkpoint every
     time.  The records are split by day in one pass under ``root``; a day may
-    have any number of files.
+    have any number of files.  ``after(day)`` is called when a day has been worked off.
     """
     spark = records.sparkSession
     days_root, landing = f"{root}/days", f"{root}/landing"
@@ -35,3 +41,5 @@ def replay_daily(records: DataFrame, root: str, start: Callable[[DataFrame], Str
         by_day.where(F.col("bus_day").eqNullSafe(F.lit(day))).drop("bus_day").write.mode("append").parquet(landing)
         query = start(stream_topic(spark, landing))
         query.awaitTermination()
+        if after:
+            after(day)

@@ -54,6 +54,16 @@ CASES = [
     (batch.reports_for_requests, batch.REQUEST_REPORTS_SQL),
     (batch.as_of_reports, batch.AS_OF_REPORTS_SQL),
     (jobs.report_job, jobs.REPORT_JOB_SQL),
+    (batch.status_history, batch.STATUS_HISTORY_SQL),
+    (batch.state_archive_audit, batch.STATE_ARCHIVE_AUDIT_SQL),
+    (jobs.archive_repair_job, jobs.ARCHIVE_REPAIR_SQL),
+]
+
+# Means and deviations depend on the order of summation in their last digits.
+ROUNDED_CASES = [
+    (batch.time_weighted_daily_means, batch.TIME_WEIGHTED_DAILY_MEANS_SQL),
+    (batch.hourly_metric_rollup, batch.HOURLY_METRIC_ROLLUP_SQL),
+    (batch.anomalous_readings, batch.ANOMALOUS_READINGS_SQL),
 ]
 
 
@@ -74,3 +84,15 @@ def run_sql(tables_dir: str, sql: str) -> list[tuple]:
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_its_sql(spark, tables_dir, query, sql):
     assert bag(query(spark, tables_dir).collect()) == bag(run_sql(tables_dir, sql))
+
+
+def _ordered(rows):
+    return sorted((tuple(row) for row in rows), key=lambda row: (str([v for v in row if not isinstance(v, float)]), row[3]))
+
+
+@pytest.mark.parametrize("query,sql", ROUNDED_CASES, ids=[c[0].__name__ for c in ROUNDED_CASES])
+def test_query_matches_its_sql_but_for_rounding(spark, tables_dir, query, sql):
+    found, stated = _ordered(query(spark, tables_dir).collect()), _ordered(run_sql(tables_dir, sql))
+    assert found and len(found) == len(stated)
+    for row, expected in zip(found, stated):
+        assert row == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in expected)
