@@ -9,6 +9,7 @@ probability of being content.  Both potentials are trained from labelled pages.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from html.parser import HTMLParser
@@ -120,6 +121,12 @@ class Page(HTMLParser):
         return shown
 
 
+def _weights(log_odds: float) -> tuple[float, float]:
+    """Weights of no and yes in the ratio of ``log_odds``; the greater one is 1, so neither overflows."""
+    smaller = math.exp(-abs(log_odds))
+    return (smaller, 1.0) if log_odds > 0 else (1.0, smaller)
+
+
 class ContentModel:
     """Node weights and edge potentials, trained from pages whose content is marked by ``LABEL``."""
 
@@ -149,15 +156,17 @@ class ContentModel:
         """Probability of being content for each element, by messages up and down the tree."""
         (no_no, no_yes), (yes_no, yes_yes) = self.edges
         get, parents = self.weights.get, page.parents
-        odds = [float(np.exp(min(30.0, max(-30.0, sum(get(n, 0.0) for n in names))))) for names in page.features()]
-        up = [1.0] * len(odds)
-        for node in range(len(odds) - 1, 0, -1):  # odds of the parent as the subtree sees them
-            up[node] = (yes_no + yes_yes * odds[node]) / (no_no + no_yes * odds[node])
-            odds[parents[node]] *= up[node]
+        # Log-odds: the odds of an element with thousands of children exceed any float.
+        odds = [sum(get(n, 0.0) for n in names) for names in page.features()]
+        up = [0.0] * len(odds)
+        for node in range(len(odds) - 1, 0, -1):  # log-odds of the parent as the subtree sees them
+            no, yes = _weights(odds[node])
+            up[node] = math.log((yes_no * no + yes_yes * yes) / (no_no * no + no_yes * yes))
+            odds[parents[node]] += up[node]
         for node in range(1, len(odds)):
-            outside = odds[parents[node]] / up[node]
-            odds[node] *= (no_yes + yes_yes * outside) / (no_no + yes_no * outside)
-        return [o / (1 + o) for o in odds]
+            no, yes = _weights(odds[parents[node]] - up[node])
+            odds[node] += math.log((no_yes * no + yes_yes * yes) / (no_no * no + yes_no * yes))
+        return [yes / (no + yes) for no, yes in map(_weights, odds)]
 
     def main_text(self, html: str | None) -> str:
         page = Page(html or "")
