@@ -23,7 +23,8 @@ _BLOCKS = frozenset("""address article aside blockquote body caption center dd d
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html iframe legend li main menu nav ol option p pre
     search section select summary table tbody td textarea tfoot th thead tr ul button""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("head script style template noscript svg math object iframe title select textarea".split())
+#: Not the head itself: its end tag may be missing, and text that stands directly in it belongs to the body.
+_HIDDEN = frozenset("script style template noscript svg object iframe title select textarea".split())
 _ENDS_PARAGRAPH = _BLOCKS - {"option", "button", "select", "textarea", "iframe", "legend", "caption"}
 #: A start tag also ends an open element of its group, up to the enclosing list or table.
 _SIBLINGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "option": ("option",),
