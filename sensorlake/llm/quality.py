@@ -16,11 +16,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.rows import labelled_sample
 from sensorlake.sources.storage import cut_lineage
 
 WINDOW = 8  # words; a power of two
-LABELLED_ROWS = 20_000
 MAX_LOSS = 0.01
 RISK = 0.05
 #: Candidate cutoffs of each metric, loosest first.  A text above the chosen one is rejected.
@@ -96,29 +94,39 @@ def _allowed(n: Column, share: float, risk: Column) -> Column:
     """Most rejections among ``n`` good documents that still prove a loss under ``share``; -1 if none do.
 
     The largest k with P(Binomial(n, share) <= k) <= risk, summing exact terms.
+    Where the mean is large, the sum starts ten deviations below it: what lies
+    further down adds less than 1e-20.
     """
+    def log_factorial(x: str) -> str:  # Stirling's series, used for x > 100 only
+        return f"({x} * ln({x}) - {x} + ln(2 * pi() * {x}) / 2 + 1 / (12D * {x}))"
+
     step = math.log(share / (1 - share))
+    mean = f"(n * {share!r}D)"
+    low = f"if({mean} > 400, CAST({mean} - 10 * sqrt({mean}) AS BIGINT), 0L)"
+    log_p = (f"if(low = 0, n * {math.log1p(-share)!r}D, {log_factorial('n')} - {log_factorial('low')} - "
+             f"{log_factorial('(n - low)')} + low * {math.log(share)!r}D + (n - low) * {math.log1p(-share)!r}D)")
+    log_p = log_p.replace("low", f"({low})")
     state = "named_struct('log_p', {0}, 'sum', {1}, 'k', {2})"
-    first = state.format(f"CAST(n * {math.log1p(-share)!r} AS DOUBLE)", "CAST(0 AS DOUBLE)", "-1L")
-    follow = state.format(f"a.log_p + ln((n - j) / (j + 1D)) + {step!r}", "a.sum + exp(a.log_p)",
+    first = state.format(f"CAST({log_p} AS DOUBLE)", "CAST(0 AS DOUBLE)", "-1L")
+    follow = state.format(f"a.log_p + ln((n - j) / (j + 1D)) + {step!r}D", "a.sum + exp(a.log_p)",
                           "if(a.sum + exp(a.log_p) <= risk, j, a.k)")
     # Beyond the mean the sum is near a half, so the search ends there.
-    allowed = F.expr(f"aggregate(sequence(0L, least(n - 1, CAST(n * {share!r} AS BIGINT))), {first}, "
+    allowed = F.expr(f"aggregate(sequence({low}, least(n - 1, CAST({mean} AS BIGINT))), {first}, "
                      f"(a, j) -> {follow}, a -> a.k)")
     return F.when(n > 0, allowed).otherwise(F.lit(-1))
 
 
-def fit_cutoffs(docs: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS, risk: float = RISK,
-                labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def fit_cutoffs(docs: DataFrame, labels: DataFrame, max_loss: float = MAX_LOSS, risk: float = RISK) -> DataFrame:
     """One row per stratum with the cutoff of every metric, null where none is proven safe.
 
-    Learns from at most ``labelled_rows`` labelled documents.  Each (stratum,
-    rule) gets an equal share of ``risk``; within a rule, cutoffs are tested from
-    the loosest on and the last one before the first failure is taken, which
-    needs no further correction.
+    Counts over all labelled documents, so a rare language gets its cutoffs too.
+    Each (stratum, rule) gets an equal share of ``risk``; within a rule, cutoffs
+    are tested from the loosest on and the last one before the first failure is
+    taken, which needs no further correction.
     """
-    good = with_base_metrics(labelled_sample(docs.select("doc_id", "text", "lang"), labels, ["quality"], labelled_rows)
-                             .where("quality = 1")).where(~base_failed())
+    # Metrics come before the join, so no text is shuffled.
+    measured = with_base_metrics(docs.select("doc_id", "text", "lang")).select("doc_id", "lang", *METRICS)
+    good = measured.where(~base_failed()).join(labels.where("quality = 1").select("doc_id"), "doc_id")
     metrics = _metrics()
     losses = {f"{m}_{i}": F.count_if(metrics[m] > c) for m, cuts in CUTOFFS.items() for i, c in enumerate(cuts)}
     strata = good.groupBy(F.coalesce("lang", F.lit("")).alias("stratum")).agg(
@@ -145,7 +153,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **fit) -> DataFrame:
     cutoffs = fit_cutoffs(docs, labels, **fit)
     added = ["base_failed", "kept"]
     judged = with_base_metrics(docs.drop(*added)).withColumn("_stratum", F.coalesce("lang", F.lit("")))
-    # At most a row per labelled document of the sample, so broadcasting is safe and no text is shuffled.
+    # A row per language, so broadcasting is safe and no text is shuffled.
     judged = judged.join(F.broadcast(cutoffs.withColumnRenamed("stratum", "_stratum")), "_stratum", "left")
     exceeds = F.lit(False)
     for metric, value in _metrics().items():
