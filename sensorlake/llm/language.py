@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.rows import held_out, map_rows
 
+#: Documents that each language is learned from, about.
 TRAINING_ROWS = 6_000
 LONGEST_PIECE = 8
 LONGEST_WORD = 40
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 100_000
+#: Remembered words times languages; with many languages fewer words are held.
+CACHED_NUMBERS = 16_000_000
 #: Chance of a letter that no piece consists of.
 UNKNOWN_LETTER = 1e-7
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -41,13 +44,16 @@ def _words(text: str | None) -> list[str]:
 def learn_pieces(docs: DataFrame, vocabulary: str, training_rows: int = TRAINING_ROWS) -> tuple[list[str], dict[str, list[float]]]:
     """Languages and, for every piece seen, its probability in each.
 
-    Learns from at most ``training_rows`` documents with a language outside the
-    held-out fold, chosen by a hash of the id.  Piece counts are smoothed by a
-    small constant, which also stands for pieces that a language never showed.
+    Learns every language from about ``training_rows`` of its documents outside
+    the held-out fold, chosen by a hash of the id, or from all if it has fewer.
+    Piece counts are smoothed by a small constant, which also stands for pieces
+    that a language never showed.
     """
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL").where(~held_out(F.col("doc_id")))
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen.distinct()), "doc_id")
+    # Each language's share of hash values follows from its count, so no task gathers or sorts a language.
+    shares = known.groupBy("lang").agg((F.lit(float(training_rows)) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / float(2**40)
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(place < F.col("share"))
 
     def make():
         from sentencepiece import SentencePieceProcessor
@@ -87,7 +93,9 @@ class WordScorer:
 
     def __init__(self, languages: int, pieces: dict[str, list[float]]):
         self.rows: dict[str, int] = {}
-        self.logs = np.zeros((CACHED_WORDS, languages))
+        self.cached = min(CACHED_WORDS, max(1000, CACHED_NUMBERS // max(1, languages)))
+        self.at_once = min(WORDS_AT_ONCE, self.cached // 4)
+        self.logs = np.zeros((self.cached, languages))
         self.alphabet = {c: i for i, c in enumerate(sorted(set("".join(pieces))), 1)}
         self.width = len(self.alphabet) + 1
         nodes = {"": 0}
@@ -133,16 +141,16 @@ class WordScorer:
         """Summed log-probabilities of the words of each text."""
         words, owners = list(chain.from_iterable(texts)), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
         total = np.zeros((len(texts), self.logs.shape[1]))
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            part = words[at:at + WORDS_AT_ONCE]
+        for at in range(0, len(words), self.at_once):
+            part = words[at:at + self.at_once]
             new = set(part).difference(self.rows)
-            if len(self.rows) + len(new) > CACHED_WORDS:
+            if len(self.rows) + len(new) > self.cached:
                 self.rows.clear()
                 new = set(part)
             self._learn(new)
             logs = self.logs[np.fromiter(map(self.rows.__getitem__, part), np.int64, len(part))]
             for language, column in enumerate(logs.T):
-                total[:, language] += np.bincount(owners[at:at + WORDS_AT_ONCE], column, len(texts))
+                total[:, language] += np.bincount(owners[at:at + self.at_once], column, len(texts))
         return total
 
 
