@@ -22,7 +22,6 @@ from sensorlake.llm.rows import held_out, map_rows
 
 #: Documents that each language is learned from, about.
 TRAINING_ROWS = 6_000
-LONGEST_PIECE = 8
 LONGEST_WORD = 40
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 100_000
@@ -69,7 +68,7 @@ def learn_pieces(docs: DataFrame, vocabulary: str, training_rows: int = TRAINING
             cut.update(zip(new, pieces.encode(new, out_type=str, num_threads=1)))
             for word, n in words.items():
                 for piece in cut[word]:
-                    found[piece[:LONGEST_PIECE]] += n
+                    found[piece] += n
             return (list(found.items()),)
         return counted
 
@@ -98,6 +97,7 @@ class WordScorer:
         self.logs = np.zeros((self.cached, languages))
         self.alphabet = {c: i for i, c in enumerate(sorted(set("".join(pieces))), 1)}
         self.width = len(self.alphabet) + 1
+        self.longest = max(map(len, pieces), default=1)
         nodes = {"": 0}
         for piece in pieces:
             for end in range(1, len(piece) + 1):
@@ -114,16 +114,18 @@ class WordScorer:
         forward[0] = 1
         for start in range(n):
             alive, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
-            for end in range(start + 1, min(n, start + LONGEST_PIECE) + 1):
+            for end in range(start + 1, min(n, start + self.longest) + 1):
                 keys = nodes * self.width + letters[alive, end - 1]
                 at = np.searchsorted(self.edges, keys)
                 found = self.edges[at] == keys
                 alive, nodes = alive[found], self.targets[at[found]]
-                chances = np.zeros(forward.shape[1:])
-                chances[alive] = self.chances[nodes]
                 if end == start + 1:  # a letter that is no piece still has a small chance
+                    chances = np.zeros(forward.shape[1:])
+                    chances[alive] = self.chances[nodes]
                     chances[~chances.any(axis=1)] = UNKNOWN_LETTER
-                forward[end] += forward[start] * chances
+                    forward[end] += forward[start] * chances
+                else:
+                    forward[end, alive] += forward[start, alive] * self.chances[nodes]
                 if not len(alive):
                     break
         return np.log(forward[n])
