@@ -3,8 +3,9 @@
 Documents are tokenised once, cut into pieces no longer than a sequence, and
 packed in rounds.  In the first round every task packs its own pieces by best
 fit.  Nearly full sequences are final; the rest of them travel on as single
-items to an eighth as many tasks, which pack them again, until one small round
-is left.  A task holds ``CHUNK_ROWS`` pieces at most, whatever its input.
+items to fewer tasks, which pack them again.  A round has an eighth of the tasks
+before it, but one for every ``CHUNK_ROWS`` pieces left at least.  Rounds end
+with a single task, or when larger shares no longer make fewer sequences.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ END_OF_TEXT = 2
 NEARLY_FULL = 1000
 CHUNK_ROWS = 200_000
 MERGE = 8
+#: Rounds of full tasks go on while they save more than this share of the sequences.
+LEAST_SAVING = 0.01
 CACHED_CHUNKS = 300_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SPECIAL = "<|endoftext|>"
@@ -177,11 +180,15 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     singles = pieces.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
                             F.col("length").alias("fill"))
     packed = cut_lineage(_pack_round(singles, 1, size))
-    final, tasks, round_number = [], packed.rdd.getNumPartitions(), 1
+    full, starts = F.col("fill") >= NEARLY_FULL * size // SEQUENCE_TOKENS, F.col("offset") == 0
+    final, tasks, round_number, least, entered = [], packed.rdd.getNumPartitions(), 1, 0, 0
     while tasks > 1:
-        full = F.col("fill") >= NEARLY_FULL * size // SEQUENCE_TOKENS
+        rows, left, made = packed.agg(F.count_if(~full), F.count_if(~full & starts), F.count_if(starts)).first()
+        if tasks == least and made > (1 - LEAST_SAVING) * entered:
+            break
         final.append(packed.where(full))
-        tasks, round_number = -(-tasks // MERGE), round_number + 1
+        least, entered = max(1, -(-rows // CHUNK_ROWS)), left
+        tasks, round_number = max(least, -(-tasks // MERGE)), round_number + 1
         rest = packed.where(~full).repartition(tasks, "sequence_id").sortWithinPartitions("sequence_id", "offset")
         packed = cut_lineage(_pack_round(rest, round_number, size))
     for part in final:
