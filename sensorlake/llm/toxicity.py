@@ -59,8 +59,8 @@ class FuzzyLexicon(dict):
     """Word -> 0 (not in the lexicon), 1 (a term) or 2 (one edit away from a term).
 
     Automaton states are sets of (trie node, edits so far).  States and their
-    transitions are made when first needed and kept.  The first letter must be
-    right, and terms under five letters allow no edit.
+    transitions are made when first needed and kept.  Terms under five letters
+    allow no edit.
     """
 
     def __init__(self, terms: list[tuple[str, bool]]):
@@ -107,11 +107,11 @@ class FuzzyLexicon(dict):
             for other, child in self.children[node].items():
                 if other == letter:
                     reach(child, edits)
-                elif node and not edits:
+                elif not edits:
                     reach(child, 1)  # another letter in its place
                     if letter in self.children[child]:
                         reach(self.children[child][letter], 1)  # a letter left out
-            if node and not edits:
+            if not edits:
                 reach(node, 1)  # a letter too many
         target = self._state(frozenset(reached.items())) if reached else -1
         self.moves[state][letter] = target
