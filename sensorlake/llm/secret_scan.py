@@ -20,12 +20,13 @@ KINDS = ("assign", "access", "hex", "random")
 SAMPLE_ROWS = 20_000
 #: Least log-likelihood ratio (nats per character) of a random string.
 LEAST_RATIO = 2.0
+#: The same without a digit: long names in mixed case reach 2.5, 99 of 100 random strings of 16 letters in mixed case exceed 3.
+LEAST_LETTER_RATIO = 3.0
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _IDENTIFIER = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z0-9_/=+-]{7,}")
-_DIGIT = re.compile(r"[0-9]")
 #: Digits and letters that alternate this often are no ordinary name; such strings teach neither model.
 _MIXED = re.compile(r"(?:[0-9]+[A-Za-z]+){3}")
 Span = tuple[int, int, str]
@@ -92,12 +93,12 @@ def learn_ratios(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, f
 
 
 def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO, sample_rows: int = SAMPLE_ROWS,
-                 keep: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None, least_letter_ratio: float = LEAST_LETTER_RATIO) -> DataFrame:
     """``docs`` with ``secrets``: structs of start, end (code points, exclusive) and kind, by start.
 
     Kinds are those of the patterns, and ``random`` for strings of 16 characters
-    or more with letters and digits that only the models find.  A null or empty
-    text has none.
+    or more that only the models find; those without a digit must exceed
+    ``least_letter_ratio``.  A null or empty text has none.
     """
     ratios = learn_ratios(docs, sample_rows)
 
@@ -105,13 +106,13 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO, sample_rows:
         def scan(text):
             text = text or ""
             spans = pattern_secrets(text)
-            if _DIGIT.search(text):
-                for m in _CANDIDATE.finditer(text):
-                    string = "".join(map(_shape, m[0]))
-                    if "0" not in string or string.strip("0+/_=-") == "" or any(a < m.end() and m.start() < b for a, b, _ in spans):
-                        continue
-                    if sum(ratios.get(a + b, 0) for a, b in zip(string, string[1:])) >= least_ratio * (len(string) - 1):
-                        spans.append((*m.span(), "random"))
+            for m in _CANDIDATE.finditer(text):
+                string = "".join(map(_shape, m[0]))
+                if string.strip("0+/_=-") == "" or any(a < m.end() and m.start() < b for a, b, _ in spans):
+                    continue
+                least = least_ratio if "0" in string else least_letter_ratio
+                if sum(ratios.get(a + b, 0) for a, b in zip(string, string[1:])) >= least * (len(string) - 1):
+                    spans.append((*m.span(), "random"))
             return (_ordered(spans),)
         return scan
 
