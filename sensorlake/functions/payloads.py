@@ -54,15 +54,26 @@ def parse_strictly(payload: Column, element: str) -> Column:
 
     The parser stops at the end of the first value and would ignore what follows
     it.  So the text is read as the only element of an array with a field after
-    it: trailing text or a second value then breaks the whole.
+    it, which holds a hash of the payload: trailing text or a second value breaks
+    the whole, and a payload that closes the array cannot write the right field itself.
     """
-    text = F.concat(F.lit('{"value":['), payload.cast("string"), F.lit('],"end":1}'))
-    return F.from_json(text, f"value ARRAY<{element}>, end INT, `{_CORRUPT}` STRING", _PARSE_OPTIONS)
+    return F.from_json(_enclosed(payload), f"value ARRAY<{element}>, end BIGINT, `{_CORRUPT}` STRING", _PARSE_OPTIONS)
 
 
-def parsed_value(parsed: Column) -> Column:
+def _enclosed(payload: Column) -> Column:
+    return F.concat(F.lit('{"value":['), payload.cast("string"), F.lit('],"end":'), F.xxhash64(payload).cast("string"), F.lit("}"))
+
+
+# What every payload contains that closes the array and goes on with a field of its own.  Few others do.
+_NEXT_FIELD = r'\][ \t\r\n]*,[ \t\r\n]*"'
+
+
+def parsed_value(payload: Column, parsed: Column) -> Column:
     """The value that :func:`parse_strictly` found, or null if the payload was not exactly one such value."""
-    whole = parsed.getField(_CORRUPT).isNull() & (parsed.getField("end") == 1) & (F.size(parsed.getField("value")) == 1)
+    fields = F.map_keys(F.from_json(_enclosed(payload), "MAP<STRING, STRING>", _PARSE_OPTIONS))
+    enclosed = F.when(payload.cast("string").rlike(_NEXT_FIELD), fields == F.array(F.lit("value"), F.lit("end"))).otherwise(F.lit(True))
+    whole = (parsed.getField(_CORRUPT).isNull() & (parsed.getField("end") == F.xxhash64(payload))
+             & (F.size(parsed.getField("value")) == 1) & enclosed)
     return F.when(whole, F.get(parsed.getField("value"), F.lit(0)))
 
 
@@ -78,7 +89,7 @@ def with_parsed(df: DataFrame, payload: str, names: Sequence[str], alias: str =
     fields = ", ".join(f"`{n}`: VARIANT" for n in names)
     parsed = parse_strictly(F.col(payload), f"STRUCT<{fields}>")
     once = df.select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
-    return once.withColumn(alias, parsed_value(F.col(alias)))
+    return once.withColumn(alias, parsed_value(F.col(payload), F.col(alias)))
 
 
 def is_empty(payload: Column) -> Column:

@@ -22,8 +22,8 @@ _MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 
 
 def floor_div(x: Column, n: int) -> Column:
-    """Exact integer floor division of a 64-bit column by a positive constant."""
-    return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n))
+    """Exact integer floor division of a 64-bit column by a positive constant; defined for every 64-bit value."""
+    return F.call_function("div", x, F.lit(n)) - F.when(x % F.lit(n) < 0, F.lit(1)).otherwise(F.lit(0))
 
 
 def plain_seconds(ts: Column) -> Column:

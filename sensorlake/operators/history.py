@@ -19,6 +19,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < F.lit(float("inf"))
 
 
+def hour_start(second: Column) -> Column:
+    """Epoch seconds of the start of the UTC hour; null where 64 bits cannot hold it."""
+    return F.try_multiply(floor_div(second, 3600), F.lit(3600).cast("long"))
+
+
 def _greatest_by_time(readings: DataFrame, time: Column) -> DataFrame:
     """One row per series and time with the greatest value, and the day it falls in.
 
@@ -89,7 +94,7 @@ def time_weighted_daily_means(readings: DataFrame, max_hold: int = SECONDS_PER_D
         .withColumn("until", F.least(following, F.col("at") + max_hold))
         .where(F.col("value").isNotNull())
         .withColumn("day", F.explode(F.sequence("day", floor_div(F.col("until") - 1, SECONDS_PER_DAY))))
-        .withColumn("day_start", F.col("day") * SECONDS_PER_DAY)
+        .withColumn("day_start", F.try_multiply("day", F.lit(SECONDS_PER_DAY).cast("long")))  # null for the lowest day only
         .withColumn("seconds", F.least("until", F.col("day_start") + SECONDS_PER_DAY) - F.greatest("at", "day_start"))
     )
     return (
@@ -110,7 +115,7 @@ def hourly_metric_rollup(readings: DataFrame) -> DataFrame:
     second = plain_seconds(F.col("timestamp"))
     per_device = (
         readings.where(is_finite(F.col("value"))).select(*SERIES, "value", "timestamp").distinct()
-        .groupBy("environmentName", "metric", (second - F.pmod(second, F.lit(3600))).alias("hour_start"), "deviceName")
+        .groupBy("environmentName", "metric", hour_start(second).alias("hour_start"), "deviceName")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"),
              F.min("value").alias("least"), F.max("value").alias("most"))
     )

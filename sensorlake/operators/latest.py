@@ -53,14 +53,17 @@ def latest_per_window(readings: DataFrame, size_seconds: int = WINDOW_SECONDS) -
     read as epoch seconds; a bound outside the years 1 to 9999 is null.  Columns:
     window_start, window_end, the series, value, timestamp.
     """
-    start = floor_div(F.col("timestamp"), size_seconds) * F.lit(size_seconds)
+    def bound(number: Column) -> Column:
+        return portable_timestamp(F.try_multiply(number, F.lit(size_seconds).cast("long")))
+
+    # Grouped by the window's number: unlike its bounds, that exists for every 64-bit timestamp.
     return (
-        readings.withColumn("_ws", start)
-        .groupBy("_ws", *SERIES)
+        readings.withColumn("_window", floor_div(F.col("timestamp"), size_seconds))
+        .groupBy("_window", *SERIES)
         .agg(latest_struct().alias("_latest"))
         .select(
-            portable_timestamp(F.col("_ws")).alias("window_start"),
-            portable_timestamp(F.col("_ws") + F.lit(size_seconds)).alias("window_end"),
+            bound(F.col("_window")).alias("window_start"),
+            bound(F.col("_window") + 1).alias("window_end"),
             *SERIES,
             "_latest.value",
             "_latest.timestamp",

@@ -37,7 +37,7 @@ def timestamp_unit_anomalies(readings: DataFrame) -> DataFrame:
 
 def clock_skew_devices(readings: DataFrame, max_lead_seconds: int = 600) -> DataFrame:
     """Devices whose time runs ahead of the bus time by more than ``max_lead_seconds``."""
-    lead = F.col("timestamp") - F.unix_seconds("recordTime")
+    lead = F.try_subtract(F.col("timestamp"), F.unix_seconds("recordTime"))  # null where far too small for 64 bits
     return (
         _plausible(readings)
         .select(*DEVICE, lead.alias("_lead"))
@@ -100,7 +100,7 @@ def name_variants(readings: DataFrame) -> DataFrame:
 
 def payload_extra_fields(envelopes: DataFrame) -> DataFrame:
     """Top-level payload fields outside the reading schema, with record counts and first sighting."""
-    parsed = P.parsed_value(P.parse_strictly(F.col("value"), "MAP<STRING, VARIANT>"))
+    parsed = P.parsed_value(F.col("value"), P.parse_strictly(F.col("value"), "MAP<STRING, VARIANT>"))
     is_object = F.coalesce(F.call_function("is_valid_utf8", F.col("value")), F.lit(False)) & ~P.is_empty(F.col("value"))
     keys = F.array_distinct(F.map_keys(parsed))
     known = F.array(*[F.lit(n) for n in READING_FIELDS])

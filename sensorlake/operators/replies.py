@@ -137,7 +137,7 @@ def reply_freshness_audit(items: DataFrame, readings: DataFrame) -> DataFrame:
     )
     return looked_up.select(
         "partition", "offset", "item_index", *SERIES, "timestamp", "latest_timestamp",
-        (F.col("latest_timestamp") - F.col("timestamp")).alias("behind_seconds"),
+        F.try_subtract("latest_timestamp", "timestamp").alias("behind_seconds"),
     )
 
 

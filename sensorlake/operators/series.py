@@ -19,14 +19,17 @@ def series_inventory(readings: DataFrame) -> DataFrame:
 
 
 def series_gaps(readings: DataFrame, min_gap_seconds: int = 21600) -> DataFrame:
-    """Silences longer than ``min_gap_seconds`` between consecutive distinct timestamps of a series."""
+    """Silences longer than ``min_gap_seconds`` between consecutive distinct timestamps of a series.
+
+    ``gap_seconds`` is null for a gap too long for 64 bits.
+    """
     pairs = neighbour_pairs(readings, SERIES, "timestamp")
     return pairs.select(
         *SERIES,
         F.col("lower").alias("gap_start"),
         F.col("upper").alias("gap_end"),
-        (F.col("upper") - F.col("lower")).alias("gap_seconds"),
-    ).where(F.col("gap_seconds") > F.lit(min_gap_seconds))
+        F.try_subtract("upper", "lower").alias("gap_seconds"),
+    ).where(F.col("gap_seconds").isNull() | (F.col("gap_seconds") > F.lit(min_gap_seconds)))
 
 
 def series_send_interval(readings: DataFrame) -> DataFrame:
@@ -36,9 +39,10 @@ def series_send_interval(readings: DataFrame) -> DataFrame:
     follows the variety of gaps, not the number of readings.
     """
     pairs = neighbour_pairs(readings, SERIES, "timestamp")
+    # Only a gap too long for 64 bits is subtracted as doubles.
+    gap = F.coalesce(F.try_subtract("upper", "lower").cast("double"), F.col("upper").cast("double") - F.col("lower"))
     return pairs.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("gaps"),
-        F.median(F.col("upper") - F.col("lower")).cast("double").alias("median_gap_seconds"),
+        F.count(F.lit(1)).alias("gaps"), F.median(gap).alias("median_gap_seconds"),
     )
 
 
@@ -48,7 +52,7 @@ def stale_series(readings: DataFrame, as_of: int, max_silence_seconds: int = 864
         readings.groupBy(*SERIES)
         .agg(F.max("timestamp").alias("last_timestamp"))
         .where(F.col("last_timestamp") < F.lit(as_of - max_silence_seconds))
-        .select(*SERIES, "last_timestamp", (F.lit(as_of) - F.col("last_timestamp")).alias("silent_seconds"))
+        .select(*SERIES, "last_timestamp", F.try_subtract(F.lit(as_of).cast("long"), "last_timestamp").alias("silent_seconds"))
     )
 
 

@@ -22,6 +22,7 @@ from ..sources import fresh_dir, read_current, read_partitioned, read_topic, str
 from ..sources.topics import READINGS_TOPIC, REQUESTS_TOPIC, land_messages
 from ..streaming import feed as feed_jobs
 from ..streaming import report as report_jobs
+from ..streaming.progress import ProgressLog
 from ..streaming.replay import replay_daily
 from . import tables as T
 from .batch import SECONDS_OF_TIMESTAMP_SQL, REQUEST_REPORTS_SQL
@@ -72,14 +73,13 @@ def feed_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per second and core that the latest-value feed sustains, per micro-batch, from its own progress reports."""
     root = fresh_dir(spark, "throughput")
-    query = feed_jobs.start_latest_feed(
-        _topic_stream(spark, T.location(tables_dir, T.READING_FEED)), f"{root}/state", f"{root}/checkpoint",
-        on_invalid=decode.SKIP, available_now=True,
-    )
-    _await(query)
-    rows = [(p["batchId"], p["numInputRows"], p["durationMs"]["triggerExecution"] / 1000)
-            for p in query.recentProgress if p["numInputRows"]]
-    measured = spark.createDataFrame(rows, "batch_id long, records long, seconds double")
+    with ProgressLog(spark) as log:
+        query = feed_jobs.start_latest_feed(
+            _topic_stream(spark, T.location(tables_dir, T.READING_FEED)), f"{root}/state", f"{root}/checkpoint",
+            on_invalid=decode.SKIP, available_now=True,
+        )
+        _await(query)
+        measured = log.of(query)
     cores = spark.sparkContext.defaultParallelism
     return measured.withColumn("records_per_second_and_core", F.try_divide("records", F.col("seconds") * cores))
 

@@ -1,5 +1,9 @@
 """Parquet tables: the reading archive, the state table and versioned outputs.
 
+Tables of readings are partitioned by environment name.  A name that no folder
+can carry (too long for a file system, empty, with a NUL character) is kept in
+the files instead, see :func:`with_folder_names`.
+
 Writers never overwrite in place.  A rewrite (compaction, retention, rebuild)
 goes to a fresh version directory under the table root; Spark's committer marks
 it complete with ``_SUCCESS`` and readers always pick the newest complete
@@ -20,6 +24,39 @@ from ..schemas import ARCHIVE_ROW, READING, READING_COLUMNS, STATE_ROW
 
 _VERSION_PREFIX = "v-"
 
+# Folder names that stand for a name kept in the column KEPT_NAME of the files.
+KEPT_NAME = "keptEnvironmentName"
+_KEPT_PREFIX = "~kept-"
+# File systems allow 255 bytes, and every byte of a name may be written as three.
+_FOLDER_NAME_BYTES = 75
+
+
+def with_folder_names(df: DataFrame) -> DataFrame:
+    """``df`` to be partitioned by environmentName: names that no folder can carry move to the files.
+
+    Their rows get a short, hashed folder name.  :func:`read_partitioned` restores them.
+    """
+    name = F.col("environmentName")
+    carried = name.isNull() | (F.octet_length(name).between(1, _FOLDER_NAME_BYTES) & ~name.startswith(_KEPT_PREFIX)
+                               & ~name.contains("\0") & (name != "__HIVE_DEFAULT_PARTITION__"))
+    return df.withColumns({
+        KEPT_NAME: F.when(~carried, name),
+        "environmentName": F.when(carried, name).otherwise(F.concat(F.lit(_KEPT_PREFIX), F.hex(F.xxhash64(name)))),
+    })
+
+
+def _read_folders(spark: SparkSession, schema: T.StructType, base: str, *folders: str) -> DataFrame:
+    """Table folders under ``base`` with the environment names that were written."""
+    names = schema.fieldNames()
+    if "environmentName" not in names:
+        return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*names)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(KEPT_NAME, T.StringType())]))
+    rows = rows.option("basePath", base).parquet(*folders)
+    kept = F.coalesce(F.col("environmentName").startswith(_KEPT_PREFIX), F.lit(False)) & F.col(KEPT_NAME).isNotNull()
+    # Two branches, so that a filter on environmentName still selects folders.
+    return rows.where(~kept).select(*names).unionByName(
+        rows.where(kept).drop("environmentName").withColumnRenamed(KEPT_NAME, "environmentName").select(*names))
+
 
 def read_readings(spark: SparkSession, location: str) -> DataFrame:
     """A table of readings (the archive or a state table) with the fixed reading schema."""
@@ -34,16 +71,12 @@ def read_state_snapshot(spark: SparkSession, location: str) -> DataFrame:
 def read_partitioned(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """A table partitioned by environmentName (and maybe more), read with a fixed schema.
 
-    Partition values come back as strings.  An empty environment name is stored
-    as the default partition and comes back as null, so it is restored to "".
-    A missing or empty location is an empty table.
+    Partition values come back as strings, exactly as written.  A missing or
+    empty location is an empty table.
     """
     if not _exists(spark, location):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(location)
-    if "environmentName" in schema.fieldNames():
-        df = df.withColumn("environmentName", F.coalesce("environmentName", F.lit("")))
-    return df.select(*schema.fieldNames())
+    return _read_folders(spark, schema, location, location)
 
 
 def read_partition_folders(
@@ -70,10 +103,7 @@ def read_partition_folders(
                 continue
     if not wanted:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", location).parquet(*wanted)
-    if "environmentName" in schema.fieldNames():
-        df = df.withColumn("environmentName", F.coalesce("environmentName", F.lit("")))
-    return df.select(*schema.fieldNames())
+    return _read_folders(spark, schema, location, *wanted)
 
 
 def read_archive_table(spark: SparkSession, location: str) -> DataFrame:
@@ -104,7 +134,7 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (),
     if partition_by:
         # By range, a task writes few folders and a large folder is written by several tasks.
         series = [c for c in ("deviceName", "metric") if c in df.columns]
-        df = df.repartitionByRange(*partition_by, *series)
+        df = with_folder_names(df).repartitionByRange(*partition_by, *series)
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 

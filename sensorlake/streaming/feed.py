@@ -30,10 +30,20 @@ from ..functions.time import event_time, utc_day_of_seconds
 from ..operators import decode
 from ..operators.latest import latest_per_window, latest_struct
 from ..schemas import READING, READING_COLUMNS, SERIES
-from ..sources.tables import current_version, read_partition_folders, read_partitioned, write_version
+from ..sources.tables import (
+    current_version,
+    read_current,
+    read_partition_folders,
+    read_partitioned,
+    with_folder_names,
+    write_version,
+)
 
 # A state-table row: the reading plus the micro-batch that appended it.
 STATE_TABLE_ROW = T.StructType(list(READING.fields) + [T.StructField("batch_id", T.LongType())])
+# A row of the windowed feed's output.
+WINDOW_ROW = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+                           *READING.fields])
 WINDOW_SIZE = "5 minutes"
 WATERMARK_DELAY = "5 minutes"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,7 +88,7 @@ def _append_batch(path_root: str, partition_by: tuple[str, ...], after: Callable
             return
         # By range, a task holds few environments and a large environment spans several tasks:
         # at most one file per task and environment border.  The range bounds need a second read.
-        out.persist()
+        out = with_folder_names(out).persist()
         try:
             (out.repartitionByRange(*partition_by, *[c for c in SERIES if c not in partition_by])
              .write.mode("append").partitionBy("batch_id", *partition_by).parquet(path_root))
@@ -230,9 +240,9 @@ def start_archive(
     each batch's files in its metadata log, so a restart neither loses nor
     duplicates files.
     """
-    rows = decode.valid_readings(envelopes, on_invalid).select(
+    rows = with_folder_names(decode.valid_readings(envelopes, on_invalid).select(
         *READING_COLUMNS, utc_day_of_seconds(F.col("timestamp")).alias("event_date")
-    )
+    ))
     writer = (
         rows.repartitionByRange("environmentName", "event_date", "deviceName", "metric", "timestamp")
         .writeStream.format("parquet")
@@ -315,8 +325,8 @@ def read_window_output(spark: SparkSession, output_root: str, mode: str) -> Data
     changes resolved with the latest-row rule.  Append mode: the finalized rows.
     """
     if mode == "complete":
-        return spark.read.parquet(current_version(spark, output_root))
-    rows = spark.read.parquet(output_root)
+        return read_current(spark, output_root, WINDOW_ROW)
+    rows = read_partitioned(spark, output_root, WINDOW_ROW)
     if mode == "append":
         return rows
     return (

@@ -141,3 +141,16 @@ def test_landed_messages_read_as_a_topic(spark, scratch):
     assert records.dropna(subset=["topic", "partition", "offset", "timestamp", "timestampType"]).count() == 50
     assert records.select("partition", "offset").distinct().count() == 50
     assert bag(decode.decode_readings(records).drop("partition", "offset").collect()) == bag(rows)
+
+
+def test_a_payload_cannot_close_the_parser_s_wrapper(spark):
+    # Made-up payloads that go on after the reading as if they knew how it is parsed.
+    good = '{"environmentName":"e","deviceName":"d","metric":"m","value":52,"timestamp":1700000000}'
+    bad = ['],"z":[0', '],"end":1}', '] , "z" : [0', f'],"value":[{good}', "]}", f",{good}", " x"]
+    fine = [good, good[:-1] + ',"x":["a"],"y":NaN}', good[:-1] + r',"x":"],\"z\":[0"}']
+    rows = decode.classify_readings(_envelopes(spark, [p.encode() for p in [*(good + b for b in bad), "1],\"value\":[" + good, *fine]]))
+    assert [r.reason for r in rows.orderBy("offset").collect()] == ["not_json"] * (len(bad) + 1) + [None] * len(fine)
+    cids = ['{"environmentName":"e","cid":"c"}' + end for end in ("", '],"z":[0')]
+    assert [r.cid for r in decode.decode_requests(_envelopes(spark, [c.encode() for c in cids])).collect()] == ["c"]
+    keys = decode.decode_reading_keys(_envelopes(spark, [None], [b'{"environmentName":"e","deviceName":"d"}],"z":[0']))
+    assert keys.first().environmentName is None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import decode, latest
 from sensorlake.plans import batch
-from sensorlake.schemas import ENVELOPE
+from sensorlake.schemas import ARCHIVE_ROW, ENVELOPE
 from sensorlake.sources import read_partitioned, read_topic, stream_topic
 from sensorlake.streaming import feed, report
 
@@ -97,7 +97,6 @@ def test_archive_keeps_names_as_strings(spark, scratch):
                            _reading("", "d", "m", 3.0, 100, 2), _reading("e", "", "m", 4.0, 10**12 * 400, 3)])
     q = feed.start_archive(stream_topic(spark, landing), f"{scratch}/archive", f"{scratch}/ck", available_now=True)
     q.awaitTermination()
-    from sensorlake.schemas import ARCHIVE_ROW
 
     rows = read_partitioned(spark, f"{scratch}/archive", ARCHIVE_ROW).collect()
     got = {(r["environmentName"], r["deviceName"], r["value"], r["event_date"]) for r in rows}
@@ -123,7 +122,6 @@ def test_report_job_equals_batch_reports(spark, tables_dir):
 
 def test_archive_range_reads_only_selected_partitions(spark, scratch):
     from sensorlake.operators.archive import archive_range
-    from sensorlake.schemas import ARCHIVE_ROW
 
     landing = f"{scratch}/landing"
     _land(spark, landing, [_reading("hq", "d", "m", 1.0, 86400 * 3 + 5, 0), _reading("hq", "d", "m", 2.0, 86400 * 9, 1),
@@ -159,3 +157,28 @@ def test_compaction_keeps_reads_equal_and_prunes_covered_batches(spark, scratch)
     # Covered batch folders are not even listed: only the base and newer folders are read.
     files = feed.read_state(spark, root).inputFiles()
     assert files and all("/_compacted/" in f or "/batch_id=5/" in f for f in files)
+
+
+def test_any_environment_name_survives_the_tables(spark, scratch):
+    names = ["n" * 300, "ü" * 120, "", "a\0b", "~kept-1", "__HIVE_DEFAULT_PARTITION__", "a/b=c%41", " x ", "7"]
+    landing = f"{scratch}/landing"
+    _land(spark, landing, [_reading(n, "d", "m", float(i), 100, i) for i, n in enumerate(names)])
+    expected = bag([(n, "d", "m", float(i), 100) for i, n in enumerate(names)])
+    assert bag(_run_feed(spark, landing, scratch).collect()) == expected
+    _land(spark, landing, [_reading("late", "d", "m", 1.0, 1, 99)])
+    _run_feed(spark, landing, scratch)
+    assert feed.compact_state(spark, f"{scratch}/state")
+    late = bag([("late", "d", "m", 1.0, 1)])
+    assert bag(feed.read_state(spark, f"{scratch}/state").collect()) == expected + late
+    assert [r.value for r in feed.read_state(spark, f"{scratch}/state", ["n" * 300]).collect()] == [0.0]
+    feed.start_archive(stream_topic(spark, landing), f"{scratch}/archive", f"{scratch}/ck-a", available_now=True).awaitTermination()
+    archived = read_partitioned(spark, f"{scratch}/archive", ARCHIVE_ROW).drop("event_date")
+    assert bag(archived.collect()) == expected + late
+
+
+def test_windowed_feeds_of_an_empty_topic_are_empty(spark, scratch):
+    _land(spark, f"{scratch}/landing", [])
+    for mode in ("complete", "update", "append"):
+        feed.start_window_feed(stream_topic(spark, f"{scratch}/landing"), f"{scratch}/{mode}", f"{scratch}/ck-{mode}",
+                               mode=mode, available_now=True).awaitTermination()
+        assert feed.read_window_output(spark, f"{scratch}/{mode}", mode).collect() == []

@@ -7,7 +7,9 @@ import json
 
 import pytest
 
-from sensorlake.sources import read_topic, stream_topic
+from sensorlake.operators import decode, history, latest, quality, series
+from sensorlake.schemas import ARCHIVE_ROW
+from sensorlake.sources import read_partitioned, read_topic, stream_topic
 from sensorlake.streaming import feed
 from sensorlake.streaming.replay import replay_daily
 
@@ -65,3 +67,30 @@ def test_daily_replay_drops_readings_of_closed_windows(spark, scratch, mode):
     expected = {(START, 2.0), (START + day, 3.0), (START + 2 * day, 4.0), (START + 3 * day, 5.0)}
     # The last window is still open in append mode.
     assert sorted(map(tuple, rows)) == sorted(expected - ({(START + 3 * day, 5.0)} if mode == "append" else set()))
+
+
+def test_every_64_bit_timestamp_passes(spark, scratch):
+    lowest, highest = -2**63, 2**63 - 1
+    stamps = [lowest, lowest + 1, -1, 0, 300, highest - 1, highest]
+    _land(spark, f"{scratch}/reading_feed.parquet", [(i, i, stamp, float(i)) for i, stamp in enumerate(stamps)])
+    envelopes = read_topic(spark, f"{scratch}/reading_feed.parquet")
+    readings = decode.valid_readings(envelopes)
+    assert {r.timestamp for r in latest.latest_per_window(readings).collect()} == {lowest + 1, -1, 0, 300, highest}
+    assert latest.daily_last_values(readings).count() == 4
+    gaps = {(r.gap_start, r.gap_end): r.gap_seconds for r in series.series_gaps(readings).collect()}
+    assert gaps == {(lowest + 1, -1): -lowest - 2, (300, highest - 1): highest - 301}
+    wide = readings.where(f"timestamp in ({lowest + 1}, {highest})")  # a silence too long for 64 bits
+    assert [r.gap_seconds for r in series.series_gaps(wide).collect()] == [None]
+    assert series.series_send_interval(wide).first().median_gap_seconds == 2.0**64
+    assert history.status_history(readings).count() == len(stamps)
+    assert sum(r.readings for r in history.hourly_metric_rollup(readings).collect()) == len(stamps)
+    assert quality.clock_skew_devices(readings).collect() == []
+
+    def stream():
+        return stream_topic(spark, f"{scratch}/reading_feed.parquet")
+
+    feed.start_archive(stream(), f"{scratch}/archive", f"{scratch}/ck-a", available_now=True).awaitTermination()
+    assert read_partitioned(spark, f"{scratch}/archive", ARCHIVE_ROW).count() == len(stamps)
+    for mode in ("complete", "update"):
+        feed.start_window_feed(stream(), f"{scratch}/{mode}", f"{scratch}/ck-{mode}", mode=mode, available_now=True).awaitTermination()
+        assert feed.read_window_output(spark, f"{scratch}/{mode}", mode).count() > 0
