@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from sensorlake.llm import (
     chat,
     decontamination,
+    filter_audit,
     html_text,
     language,
+    lexical_search,
     near_duplicates,
     packing,
     personal_data,
     quality,
     secret_scan,
+    sharding,
     toxicity,
 )
 
@@ -104,3 +107,21 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *_kind_counts("personal", personal_data.KINDS[:4]),
                         _digest(_joined("personal", "s.kind <> 'private'")).alias("base_sha256"),
                         _joined("personal").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five corpus filters removes at each step of every order, by source of the documents."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = _table(spark, tables_dir, "benchmark")
+    found = lexical_search.rank_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), items)
+    return found.withColumn("item_id", F.col("item_id").cast(items.schema["item_id"].dataType))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard and place in it, and its shard if there were one more."""
+    placed = sharding.shard_documents(_table(spark, tables_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
