@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.rows import map_rows
+from sensorlake.sources.storage import cut_lineage
 
 WINDOW = 13
 #: A document is contaminated when hit words make up at least 1 in this many.
 COVERAGE = 20
-#: Characters of items in one automaton; a larger benchmark takes several.
-BLOCK_CHARS = 20_000_000
+#: Characters of items in one automaton, which takes some 300 MB; a larger benchmark takes several passes.
+BLOCK_CHARS = 2_000_000
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                     for b in range(256))
@@ -37,7 +38,7 @@ def normalised_words(text: str | None) -> list[bytes]:
 class ItemAutomaton:
     """Suffix automaton of many word sequences, with the windows to report."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.words: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -60,7 +61,7 @@ class ItemAutomaton:
                     self.windows.setdefault((state, size), set()).add(item)
         self.sizes: dict[int, list[tuple[int, list[str]]]] = {}
         for (state, size), found in self.windows.items():
-            self.sizes.setdefault(state, []).append((size, sorted(found)))
+            self.sizes.setdefault(state, []).append((size, sorted(found, key=str)))
         self.reporting = [-1] * len(self.link)
         for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
             self.reporting[state] = state if state in self.sizes else self.reporting[self.link[state]]
@@ -157,18 +158,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     Adds ``n_words``, ``n_hit`` (words inside any window of an item), ``items``
     (sorted ids of items with such a window) and ``cleaned`` (the text without
     the hit words).  ``keep`` names the columns of ``docs`` to return (default:
-    all).  A null text has no words and stays null; items without words or id are
-    never found; repeated documents each get a row.  The benchmark is read in
-    blocks of about ``block_chars`` characters, one automaton each, so no task or
-    driver ever holds more than one block's items per pass.
+    all).  A null text has no words and stays null; items without words are never
+    found, and words of items without an id are hit but not listed; repeated
+    documents each get a row.  The benchmark is read in blocks of about
+    ``block_chars`` characters.  Each block's matches are written before the next
+    one starts, so a task or the driver holds one automaton at a time.
     """
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
+    items = benchmark.where(F.col("text").isNotNull()).select(
         F.col("item_id").cast("string").alias("item_id"), "text")
     n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     keep = docs.columns if keep is None else keep
     found = docs.withColumn("_matches", F.array().cast(MATCHES))
     for block in range(n_blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         automaton = ItemAutomaton([(r.item_id, normalised_words(r.text)) for r in part.toLocalIterator()], window)
 
         def scan(automaton=automaton):
@@ -182,12 +184,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                 words = normalised_words(text)
                 all_matches = [*map(_plain, earlier), *matches(words)]
                 spans = _merged([m[:2] for m in all_matches])
-                return (len(words), sum(end - start for start, end in spans), sorted({m[2] for m in all_matches}),
+                return (len(words), sum(end - start for start, end in spans), sorted({m[2] for m in all_matches} - {None}),
                         text and _without(text, spans))
             return overlap
 
         if block < n_blocks - 1:
-            found = map_rows(found, ["text", "_matches"], f"_matches {MATCHES}", scan)
+            found = cut_lineage(map_rows(found, ["text", "_matches"], f"_matches {MATCHES}", scan))
     return map_rows(found, ["text", "_matches"], "n_words long, n_hit long, items array<string>, cleaned string",
                     summarise, keep)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -41,19 +42,30 @@ class Page(HTMLParser):
         self.parents, self.names, self.letters, self.linked, self.labels = [-1], [["body"]], [0], [0], [False]
         self.texts: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("", 0)]
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.hidden = self.links = 0
         self.fresh = True
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i, report=1):
+        """Reads ``<![...``; browsers take an unknown kind for a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def _pop(self, depth: int) -> None:
         for tag, _ in self.open[depth:]:
             self.hidden -= tag in _HIDDEN
             self.links -= tag == "a"
             self.fresh |= tag in _BLOCKS
+            self.count[tag] -= 1
         del self.open[depth:]
 
     def _last(self, tags: tuple[str, ...], until: frozenset[str] = frozenset()) -> int:
+        if not any(map(self.count.__getitem__, tags)):
+            return 0
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] in tags:
                 return depth
@@ -83,6 +95,7 @@ class Page(HTMLParser):
             self.labels.append(self.labels[node] if LABEL not in attributes else attributes[LABEL] == "1")
             node = len(self.parents) - 1
         self.open.append((tag, node))
+        self.count[tag] += 1
         self.hidden += tag in _HIDDEN
         self.links += tag == "a"
 

@@ -22,22 +22,20 @@ from sensorlake.llm.rows import held_out, map_rows
 
 #: Documents that each language is learned from, about.
 TRAINING_ROWS = 6_000
-LONGEST_WORD = 40
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 100_000
 #: Remembered words times languages; with many languages fewer words are held.
 CACHED_NUMBERS = 16_000_000
+#: Letters after which the sums over a word's beginnings are scaled back to 1.
+RESCALED_LETTERS = 24
 #: Chance of a letter that no piece consists of.
 UNKNOWN_LETTER = 1e-7
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def _words(text: str | None) -> list[str]:
-    """Runs of letters in lower case; runs over ``LONGEST_WORD`` are cut."""
-    words = _LETTERS.findall((text or "").lower())
-    if any(len(w) > LONGEST_WORD for w in words):
-        words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+    """Runs of letters in lower case.  Characters such as the fraction one half count as letters only beside one."""
+    return [w for w in _LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def learn_pieces(docs: DataFrame, vocabulary: str, training_rows: int = TRAINING_ROWS) -> tuple[list[str], dict[str, list[float]]]:
@@ -110,9 +108,15 @@ class WordScorer:
         """Log-probabilities of ``words``, all of the same length, summed over their segmentations."""
         n = len(words[0]) + 1
         letters = np.array([[self.alphabet.get(c, 0) for c in "▁" + word] for word in words])
-        forward = np.zeros((n + 1, len(words), self.logs.shape[1]))
+        # Only the positions within reach of the longest piece are held: position p in row p % reach.
+        reach = self.longest + 1
+        forward, scale = np.zeros((reach, len(words), self.logs.shape[1])), np.zeros((len(words), self.logs.shape[1]))
         forward[0] = 1
         for start in range(n):
+            now = start % reach
+            if start and start % RESCALED_LETTERS == 0:  # long words would fall below the smallest float
+                scale += np.log(forward[now])
+                forward /= forward[now].copy()
             alive, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
             for end in range(start + 1, min(n, start + self.longest) + 1):
                 keys = nodes * self.width + letters[alive, end - 1]
@@ -123,12 +127,13 @@ class WordScorer:
                     chances = np.zeros(forward.shape[1:])
                     chances[alive] = self.chances[nodes]
                     chances[~chances.any(axis=1)] = UNKNOWN_LETTER
-                    forward[end] += forward[start] * chances
+                    forward[end % reach] += forward[now] * chances
                 else:
-                    forward[end, alive] += forward[start, alive] * self.chances[nodes]
+                    forward[end % reach, alive] += forward[now, alive] * self.chances[nodes]
                 if not len(alive):
                     break
-        return np.log(forward[n])
+            forward[now] = 0
+        return np.log(forward[n % reach]) + scale
 
     def _learn(self, words: set[str]) -> None:
         by_length: dict[int, list[str]] = {}
@@ -159,8 +164,8 @@ class WordScorer:
 def identify_language(docs: DataFrame, vocabulary: str | None = None, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` for every row of ``docs``.
 
-    ``score`` is the language's posterior probability per word (the geometric mean
-    of evidence), between 0 and 1.  A text that is null or has no letter, and any
+    ``score`` is the language's posterior probability, between 0 and 1, with the
+    evidence of n words counted as that of the square root of n, as words of a text depend on each other.  A text that is null or has no letter, and any
     text if there is nothing to learn from, is ``und`` with score 0.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -152,6 +152,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = (first.select("digest", "node").join(found, "node", "left")
               .select("digest", F.coalesce("component", "node").alias("component")))
     component = F.coalesce("component", "doc_id")
-    return signed.select("doc_id", "n_shingles", "digest").join(placed, "digest", "left").select(
+    # Texts without words have no digest and nothing to be joined to.
+    apart = signed.where("digest IS NULL").select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component"))
+    with_words = signed.where("digest IS NOT NULL").join(placed, "digest", "left").select("doc_id", "n_shingles", "component")
+    return with_words.unionByName(apart).select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

@@ -11,6 +11,7 @@ with a single task, or when larger shares no longer make fewer sequences.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -34,6 +35,8 @@ LEAST_SAVING = 0.01
 CACHED_CHUNKS = 300_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SPECIAL = "<|endoftext|>"
+#: The faster encoder fails on about a million white-space characters in a row.
+_LONG_SPACE = 100_000
 
 
 class WordEncoder(dict):
@@ -74,7 +77,7 @@ class WordEncoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        if _SPECIAL in text:
+        if _SPECIAL in text or len(text) > _LONG_SPACE and re.search(rf"\s{{{_LONG_SPACE}}}", text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = text.split(" ")
         try:

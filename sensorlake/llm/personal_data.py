@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.rows import map_rows
+from sensorlake.llm.spans import SpanSet
 
 KINDS = ("email", "ip", "card", "phone", "private")
 PRECISION = 0.98
@@ -174,13 +175,13 @@ def find_personal_data(docs: DataFrame, examples: list[tuple[str, int, int, floa
         def scan(text):
             text = text or ""
             spans = sorted(pattern_spans(text), key=lambda s: (KINDS.index(s[2]), s[0]))
-            taken, more = [s[:2] for s in spans], []
+            taken, more = SpanSet(s[:2] for s in spans), []
             judged = sorted(((score(trees, features(text, a, b)), a, b) for a, b in candidates(text)), reverse=True)
             for value, start, end in judged:
                 if value < cutoff:
                     break
-                if all(end <= a or b <= start for a, b in taken):
-                    taken.append((start, end))
+                if not taken.overlaps(start, end):
+                    taken.add(start, end)
                     more.append((start, end, "private"))
             return (spans + sorted(more),)
         return scan

@@ -29,6 +29,8 @@ CUTOFFS = {
     "mean_word_chars": (30.0, 20.0, 15.0),
 }
 METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Columns that exist while texts are judged.
+_WORKING = ["_words", "_lines", "_hashes", "_windows", "_pairs", "_stratum", *(f"max_{m}" for m in CUTOFFS)]
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -150,6 +152,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **fit) -> DataFrame:
     empty texts fail the base rules.  Without labels, or in a language with too
     few good documents to prove a cutoff, only the base rules reject.
     """
+    clashing = {c: f"{c} (input)" for c in docs.columns if c in _WORKING}
+    if clashing:
+        judged = judge_quality(docs.withColumnsRenamed(clashing), labels, **fit)
+        return judged.withColumnsRenamed({new: old for old, new in clashing.items()})
     cutoffs = fit_cutoffs(docs, labels, **fit)
     added = ["base_failed", "kept"]
     judged = with_base_metrics(docs.drop(*added)).withColumn("_stratum", F.coalesce("lang", F.lit("")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.rows import map_rows
+from sensorlake.llm.spans import SpanSet
 
 KINDS = ("assign", "access", "hex", "random")
 SAMPLE_ROWS = 20_000
@@ -106,13 +107,15 @@ def find_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO, sample_rows:
         def scan(text):
             text = text or ""
             spans = pattern_secrets(text)
+            taken = SpanSet(s[:2] for s in spans)
             for m in _CANDIDATE.finditer(text):
                 string = "".join(map(_shape, m[0]))
-                if string.strip("0+/_=-") == "" or any(a < m.end() and m.start() < b for a, b, _ in spans):
+                if string.strip("0+/_=-") == "" or taken.overlaps(*m.span()):
                     continue
                 least = least_ratio if "0" in string else least_letter_ratio
                 if sum(ratios.get(a + b, 0) for a, b in zip(string, string[1:])) >= least * (len(string) - 1):
                     spans.append((*m.span(), "random"))
+                    taken.add(*m.span())
             return (_ordered(spans),)
         return scan
 
