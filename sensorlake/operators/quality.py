@@ -9,6 +9,7 @@ from ..functions import payloads as P
 from ..functions.time import MAX_PLAUSIBLE_SECONDS
 from ..schemas import READING_FIELDS
 from ..sources.storage import cut_lineage
+from .names import plain_name
 
 DEVICE = ("environmentName", "deviceName")
 
@@ -86,7 +87,7 @@ def name_variants(readings: DataFrame) -> DataFrame:
     Distinct raw names are found first (one row per spelling), so the grouping
     by normalized name works on spellings, not on readings.
     """
-    normalized = F.lower(F.regexp_replace("environmentName", r"(?U)^\s+|\s+$", ""))
+    normalized = plain_name(F.col("environmentName"))
     spellings = readings.groupBy("environmentName").agg(F.count(F.lit(1)).alias("_n"))
     return (
         spellings.groupBy(normalized.alias("normalized"))

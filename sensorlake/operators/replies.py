@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.time import floor_div, utc_day_of_timestamp
 from ..schemas import SERIES
 from .asof import as_of_max
+from .reports import as_of_reports
 
 SLA_MICROS = 60 * 1_000_000
 
@@ -19,8 +20,8 @@ SLA_MICROS = 60 * 1_000_000
 def requests_by_cid(requests: DataFrame) -> DataFrame:
     """Valid requests with a non-empty environment, one row per cid.
 
-    firstRequestedAt is the earliest request time; environmentName that of the
-    earliest record (ties: lowest partition, then offset); requests counts records.
+    firstRequestedAt is the earliest request time; partition, offset and environmentName
+    are those of the earliest record (ties: lowest partition, then offset); requests counts records.
     """
     first = F.min(F.struct("requestedAt", "partition", "offset", "environmentName"))
     return (
@@ -31,7 +32,7 @@ def requests_by_cid(requests: DataFrame) -> DataFrame:
             "cid",
             F.col("_first.environmentName").alias("environmentName"),
             F.col("_first.requestedAt").alias("firstRequestedAt"),
-            "requests",
+            "requests", "_first.partition", "_first.offset",
         )
     )
 
@@ -169,3 +170,35 @@ def report_freshness_lag(replies: DataFrame, readings: DataFrame) -> DataFrame:
         "partition", "offset", "cid", "environmentName", "repliedAt", "newestReadingAt",
         (lag_micros / F.lit(1_000_000)).alias("lag_seconds"),
     )
+
+
+def replay_replies(replies: DataFrame, readings: DataFrame) -> DataFrame:
+    """Past ``replies`` made anew from the readings that had reached the bus by their time: partition, offset, cid, items.
+
+    Replies without an environment in their key are left out.
+    """
+    asked = replies.where(F.col("report_environment") != "").select(
+        "partition", "offset", "cid", F.col("report_environment").alias("environmentName"), F.col("repliedAt").alias("requestedAt"))
+    return as_of_reports(asked, readings).select(
+        F.col("request_partition").alias("partition"), F.col("request_offset").alias("offset"), "cid", "environmentName", "items")
+
+
+def reply_differences(new: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per reply made anew: its items, and how many the old reply lacked, had too many, or had with another time.
+
+    Replies of which some item is not a reading are left out.  Items are matched
+    by series; the newest counts where a reply repeats one.
+    """
+    key = ["partition", "offset"]
+    old = replies.where(F.forall("items", lambda item: item["is_reading"]))
+
+    def items(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(*key, F.explode("items").alias("item")).select(
+            *key, *[f"item.{c}" for c in SERIES], F.col("item.timestamp").alias(column))
+
+    matched = (items(new, "new").unionByName(items(old, "old"), allowMissingColumns=True)
+               .groupBy(*key, *SERIES).agg(F.max("new").alias("new"), F.max("old").alias("old")))
+    counted = {"new_items": "new IS NOT NULL", "added": "old IS NULL", "dropped": "new IS NULL", "newer": "new > old", "older": "new < old"}
+    found = matched.groupBy(*key).agg(*[F.count_if(F.expr(test)).alias(name) for name, test in counted.items()])
+    compared = new.select(*key, "cid").join(old.select(*key), key, "left_semi")
+    return compared.join(found, key, "left").fillna(0, list(counted))

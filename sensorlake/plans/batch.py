@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day_of_timestamp
-from ..operators import archive, bus, decode, history, latest, quality, repair, replies, reports, series
+from ..operators import archive, bus, decode, history, latest, peers, quality, repair, replies, reports, series
 from ..schemas import READING_COLUMNS, SERIES
 from ..sources import fresh_dir
 from . import tables as T
@@ -187,6 +187,11 @@ def hourly_metric_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.hourly_metric_rollup(T.readings(spark, tables_dir))
 
 
+def sensor_peer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived sensor beside the median of the others that measure the same metric in its environment."""
+    return peers.peer_comparison(T.archive(spark, tables_dir))
+
+
 def anomalous_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than three standard deviations from what their series showed in the archive."""
     return history.anomalous_readings(T.readings(spark, tables_dir), T.archive(spark, tables_dir))
@@ -395,7 +400,7 @@ FROM (SELECT "partition", "offset", {_json_object("t")} AS k
 
 # Valid readings: three string names, a numeric value, an integer timestamp that fits in 64 bits;
 # the raw bus key rides along for the key checks.
-_VALID_READINGS_CTE = f"""
+VALID_READINGS_CTE = f"""
 readings AS (
   SELECT "partition", "offset", busTime, rawKey,
          j ->> '$.environmentName' AS environmentName, j ->> '$.deviceName' AS deviceName,
@@ -412,20 +417,20 @@ readings AS (
 
 # Every valid reading record as a typed row.
 DECODE_READINGS_SQL = f"""
-WITH {_VALID_READINGS_CTE}
+WITH {VALID_READINGS_CTE}
 SELECT "partition", "offset", environmentName, deviceName, metric, value, "timestamp" FROM readings
 """
 
 # One row per distinct valid reading with its copies and first bus time.
 DEDUPLICATE_READINGS_SQL = f"""
-WITH {_VALID_READINGS_CTE}
+WITH {VALID_READINGS_CTE}
 SELECT environmentName, deviceName, metric, value, "timestamp", count(*) AS copies, min(busTime) AS first_offset_time
 FROM readings GROUP BY environmentName, deviceName, metric, value, "timestamp"
 """
 
 # Records and device-time range of every series.
 SERIES_INVENTORY_SQL = f"""
-WITH {_VALID_READINGS_CTE}
+WITH {VALID_READINGS_CTE}
 SELECT environmentName, deviceName, metric, count(*) AS records,
        min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
 FROM readings GROUP BY environmentName, deviceName, metric
@@ -433,7 +438,7 @@ FROM readings GROUP BY environmentName, deviceName, metric
 
 # Series of the feed that the archive never saw.
 NEW_SERIES_SQL = f"""
-WITH {_VALID_READINGS_CTE}
+WITH {VALID_READINGS_CTE}
 SELECT environmentName, deviceName, metric, min("timestamp") AS first_timestamp, min(busTime) AS first_seen
 FROM readings r
 WHERE NOT EXISTS (SELECT 1 FROM reading_archive a
@@ -443,7 +448,7 @@ GROUP BY environmentName, deviceName, metric
 
 # Series of feed and archive whose newest reading is over a day older than the end of the period.
 STALE_SERIES_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 everything AS (SELECT environmentName, deviceName, metric, "timestamp" FROM readings
                UNION ALL SELECT environmentName, deviceName, metric, "timestamp" FROM reading_archive)
 SELECT environmentName, deviceName, metric, max("timestamp") AS last_timestamp,
@@ -454,7 +459,7 @@ HAVING max("timestamp") < {STALE_AS_OF} - 86400
 
 # Per environment, the share of second-resolution readings that reached the bus over five minutes late.
 LATE_ARRIVALS_BY_ENVIRONMENT_SQL = f"""
-WITH {_VALID_READINGS_CTE}
+WITH {VALID_READINGS_CTE}
 SELECT environmentName, count(*) AS records,
        count(*) FILTER (WHERE epoch(busTime) - "timestamp" > 300) AS late,
        count(*) FILTER (WHERE epoch(busTime) - "timestamp" > 300) / count(*) AS late_share
@@ -463,7 +468,7 @@ FROM readings WHERE "timestamp" <= 100000000000 GROUP BY environmentName
 
 # The ten environments with the most valid reading records.
 BUSIEST_ENVIRONMENTS_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 per_env AS (SELECT environmentName, count(*) AS records FROM readings GROUP BY environmentName),
 ranked AS (SELECT CAST(row_number() OVER (ORDER BY records DESC, environmentName) AS INTEGER) AS rank,
                   environmentName, records, records / sum(records) OVER () AS share
@@ -473,7 +478,7 @@ SELECT rank, environmentName, records, share FROM ranked WHERE rank <= 10
 
 # Valid requests (string environmentName and cid) and replies (string cid), then
 # requests grouped by cid (non-empty environment, first record wins) and replies by cid.
-_REQUESTS_AND_REPLIES_CTE = f"""
+REQUESTS_AND_REPLIES_CTE = f"""
 rq AS (SELECT "partition", "offset", requestedAt, j ->> '$.cid' AS cid, j ->> '$.environmentName' AS environmentName
        FROM (SELECT "partition", "offset", "timestamp" AS requestedAt,
                     {_json_object(_utf8_text("value"))} AS j FROM request_feed)
@@ -490,7 +495,7 @@ replied AS (SELECT cid, count(*) AS replies, min(repliedAt) AS firstRepliedAt FR
 
 # Requested cids with their replies and first-reply latency in whole milliseconds.
 REQUEST_REPLY_MATCH_SQL = f"""
-WITH {_REQUESTS_AND_REPLIES_CTE}
+WITH {REQUESTS_AND_REPLIES_CTE}
 SELECT q.cid, q.environmentName, q.firstRequestedAt, q.requests, coalesce(r.replies, 0) AS replies,
        r.firstRepliedAt,
        CAST(floor((epoch_us(r.firstRepliedAt) - epoch_us(q.firstRequestedAt)) / 1000) AS BIGINT) AS latency_ms
@@ -499,7 +504,7 @@ FROM requests q LEFT JOIN replied r ON q.cid = r.cid
 
 # Per UTC day of the first request: requests, answered, and answered within 60 seconds.
 REPLY_SLA_DAILY_SQL = f"""
-WITH {_REQUESTS_AND_REPLIES_CTE},
+WITH {REQUESTS_AND_REPLIES_CTE},
 timed AS (SELECT q.firstRequestedAt, r.cid AS answered_cid,
                  epoch_us(r.firstRepliedAt) - epoch_us(q.firstRequestedAt) <= 60000000 AS within
           FROM requests q LEFT JOIN replied r ON q.cid = r.cid)
@@ -510,21 +515,21 @@ FROM timed GROUP BY CAST(firstRequestedAt AS DATE)
 
 # Requested cids without any reply.
 UNANSWERED_REQUESTS_SQL = f"""
-WITH {_REQUESTS_AND_REPLIES_CTE}
+WITH {REQUESTS_AND_REPLIES_CTE}
 SELECT cid, environmentName, firstRequestedAt FROM requests q
 WHERE NOT EXISTS (SELECT 1 FROM rp WHERE rp.cid = q.cid)
 """
 
 # Cids answered at least twice.
 DUPLICATE_REPLIES_SQL = f"""
-WITH {_REQUESTS_AND_REPLIES_CTE}
+WITH {REQUESTS_AND_REPLIES_CTE}
 SELECT cid, count(*) AS replies, min(repliedAt) AS firstRepliedAt, max(repliedAt) AS lastRepliedAt
 FROM rp GROUP BY cid HAVING count(*) >= 2
 """
 
 # Replies whose cid no valid request carries.
 ORPHAN_REPLIES_SQL = f"""
-WITH {_REQUESTS_AND_REPLIES_CTE}
+WITH {REQUESTS_AND_REPLIES_CTE}
 SELECT "partition", "offset", cid, repliedAt FROM rp
 WHERE NOT EXISTS (SELECT 1 FROM rq WHERE rq.cid = rp.cid)
 """
@@ -534,7 +539,7 @@ WHERE NOT EXISTS (SELECT 1 FROM rq WHERE rq.cid = rp.cid)
 
 # Devices whose second-resolution readings carry a device time over ten minutes past the bus time.
 CLOCK_SKEW_DEVICES_SQL = f"""
-WITH {_VALID_READINGS_CTE}
+WITH {VALID_READINGS_CTE}
 SELECT environmentName, deviceName, count(*) AS records, max(lead) AS max_lead_seconds
 FROM (SELECT environmentName, deviceName,
              "timestamp" - CAST(floor(epoch_us(busTime) / 1000000) AS BIGINT) AS lead
@@ -545,7 +550,7 @@ GROUP BY environmentName, deviceName
 
 # Devices sending timestamps too large to be epoch seconds.
 TIMESTAMP_UNIT_ANOMALIES_SQL = f"""
-WITH {_VALID_READINGS_CTE}
+WITH {VALID_READINGS_CTE}
 SELECT environmentName, deviceName, count(*) AS records,
        min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
 FROM readings WHERE "timestamp" > 100000000000
@@ -554,7 +559,7 @@ GROUP BY environmentName, deviceName
 
 # Valid reading records whose bus key is missing, unreadable or names another device.
 KEY_PAYLOAD_MISMATCH_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 keyed AS (SELECT *, {_json_object("kt")} AS k
           FROM (SELECT *, {_utf8_text("rawKey")} AS kt FROM readings))
 SELECT "partition", "offset",
@@ -567,7 +572,7 @@ FROM keyed WHERE reason IS NOT NULL
 """
 
 _SERIES_STEPS_CTE = f"""
-{_VALID_READINGS_CTE},
+{VALID_READINGS_CTE},
 steps AS (SELECT environmentName, deviceName, metric, "timestamp",
                  lag("timestamp") OVER (PARTITION BY environmentName, deviceName, metric ORDER BY "timestamp") AS prev
           FROM (SELECT DISTINCT environmentName, deviceName, metric, "timestamp" FROM readings))
@@ -590,7 +595,7 @@ GROUP BY environmentName, deviceName, metric
 
 # Environments with more series than one report message holds.
 OVERSIZED_REPORTS_SQL = f"""
-WITH {_VALID_READINGS_CTE}
+WITH {VALID_READINGS_CTE}
 SELECT environmentName, count(DISTINCT (deviceName, metric)) AS item_count
 FROM readings WHERE environmentName <> '' AND deviceName <> ''
 GROUP BY environmentName
@@ -609,16 +614,21 @@ WHERE field NOT IN ('environmentName', 'deviceName', 'metric', 'value', 'timesta
 GROUP BY field
 """
 
-# Replies carrying items of an environment other than the one in their key.
-CROSS_ENVIRONMENT_REPLIES_SQL = f"""
-WITH replies AS (
-  SELECT "partition", "offset", j ->> '$.cid' AS cid, {_string_field("k", "environmentName")} AS key_environment,
+# Replies with an environment in their key, a cid and an array of items of any kind.
+KEYED_REPLIES_CTE = f"""
+replies AS (
+  SELECT "partition", "offset", repliedAt, j ->> '$.cid' AS cid, {_string_field("k", "environmentName")} AS key_environment,
          json_extract(j, '$.items[*]') AS items
-  FROM (SELECT "partition", "offset", {_json_object(_utf8_text("value"))} AS j,
+  FROM (SELECT "partition", "offset", "timestamp" AS repliedAt, {_json_object(_utf8_text("value"))} AS j,
                {_json_object(_utf8_text("key"))} AS k
         FROM reply_feed)
   WHERE json_type(j, '$.cid') = 'VARCHAR' AND json_type(k, '$.environmentName') = 'VARCHAR'
     AND json_type(j, '$.items') = 'ARRAY')
+"""
+
+# Replies carrying items of an environment other than the one in their key.
+CROSS_ENVIRONMENT_REPLIES_SQL = f"""
+WITH {KEYED_REPLIES_CTE}
 SELECT "partition", "offset", cid, key_environment, foreign_items
 FROM (SELECT *, len(list_filter(items, lambda e: json_type(e, '$.environmentName') IS DISTINCT FROM 'VARCHAR'
                                                  OR (e ->> '$.environmentName') <> key_environment)) AS foreign_items
@@ -629,7 +639,7 @@ WHERE foreign_items > 0
 # Per reply with a string environment in its key: the newest valid reading of that environment
 # on the bus at or before the reply time, and the lag in exact seconds.
 REPORT_FRESHNESS_LAG_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 rp AS (
   SELECT "partition", "offset", j ->> '$.cid' AS cid, {_string_field("k", "environmentName")} AS environmentName,
          repliedAt
@@ -647,7 +657,7 @@ FROM newest
 """
 
 # Latest row of every series: greatest timestamp, then greatest value (NaN above every number, null lowest).
-_LATEST_ROWS_CTE = """
+LATEST_ROWS_CTE = """
 latest AS (SELECT environmentName, deviceName, metric, value, "timestamp" FROM readings
            QUALIFY row_number() OVER (PARTITION BY environmentName, deviceName, metric
                                       ORDER BY "timestamp" DESC, value DESC NULLS LAST) = 1)
@@ -655,7 +665,7 @@ latest AS (SELECT environmentName, deviceName, metric, value, "timestamp" FROM r
 
 # Every valid request met by the latest row of each series of its environment; a sentinel row when none.
 FLAT_REPORT_ROWS_SQL = f"""
-WITH {_VALID_READINGS_CTE}, {_REQUESTS_AND_REPLIES_CTE}, {_LATEST_ROWS_CTE}
+WITH {VALID_READINGS_CTE}, {REQUESTS_AND_REPLIES_CTE}, {LATEST_ROWS_CTE}
 SELECT q."partition" AS request_partition, q."offset" AS request_offset, q.cid, q.requestedAt, q.environmentName,
        coalesce(l.deviceName, '') AS deviceName, coalesce(l.metric, '') AS metric,
        CASE WHEN l.environmentName IS NULL THEN CAST(-9223372036854775808 AS BIGINT) ELSE l."timestamp" END
@@ -666,7 +676,7 @@ FROM rq q LEFT JOIN latest l ON l.environmentName = q.environmentName
 
 # For each UTC day of arrival, the latest row of every series among the readings that arrived by its end.
 DAILY_CLOSING_STATE_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 days AS (SELECT CAST(unnest(generate_series(min(CAST(busTime AS DATE)), max(CAST(busTime AS DATE)),
                                             INTERVAL 1 DAY)) AS DATE) AS day
          FROM readings)
@@ -678,14 +688,14 @@ QUALIFY row_number() OVER (PARTITION BY d.day, r.environmentName, r.deviceName,
 
 
 # Unicode white space as RE2 can state it: separators plus the ASCII controls and NEL.
-_WHITE_SPACE = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
+WHITE_SPACE = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
 
 # Environment names equal once surrounding white space is removed and case is lowered.  DuckDB
 # lower-cases U+0130 to one code point where Spark gives two; no table holds that letter.
 NAME_VARIANTS_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 spellings AS (SELECT environmentName, count(*) AS n FROM readings GROUP BY environmentName)
-SELECT lower(regexp_replace(environmentName, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')) AS normalized,
+SELECT lower(regexp_replace(environmentName, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')) AS normalized,
        list_sort(list(environmentName)) AS spellings, sum(n) AS records
 FROM spellings
 GROUP BY normalized
@@ -696,7 +706,7 @@ HAVING count(*) >= 2
 # --- reports stated in SQL ------------------------------------------------------
 
 _ITEMS_TYPE = 'STRUCT(environmentName VARCHAR, deviceName VARCHAR, metric VARCHAR, value DOUBLE, "timestamp" BIGINT)[]'
-_NO_ITEMS = f"CAST([] AS {_ITEMS_TYPE})"
+NO_ITEMS = f"CAST([] AS {_ITEMS_TYPE})"
 
 
 def _item(alias: str) -> str:
@@ -705,7 +715,7 @@ def _item(alias: str) -> str:
 
 
 # Per non-empty environment, the latest row of each series with a device name, in device then metric order.
-_REPORT_ITEMS_CTE = f"""
+REPORT_ITEMS_CTE = f"""
 report_items AS (SELECT environmentName, list({_item("l")} ORDER BY l.deviceName, l.metric) AS items
                  FROM latest l WHERE environmentName <> '' AND deviceName <> ''
                  GROUP BY environmentName)
@@ -713,16 +723,16 @@ report_items AS (SELECT environmentName, list({_item("l")} ORDER BY l.deviceName
 
 # One report per non-empty environment of the valid readings.
 ALL_ENVIRONMENT_REPORTS_SQL = f"""
-WITH {_VALID_READINGS_CTE}, {_LATEST_ROWS_CTE}, {_REPORT_ITEMS_CTE}
-SELECT e.environmentName, CAST(len(coalesce(i.items, {_NO_ITEMS})) AS INTEGER) AS item_count,
-       coalesce(i.items, {_NO_ITEMS}) AS items
+WITH {VALID_READINGS_CTE}, {LATEST_ROWS_CTE}, {REPORT_ITEMS_CTE}
+SELECT e.environmentName, CAST(len(coalesce(i.items, {NO_ITEMS})) AS INTEGER) AS item_count,
+       coalesce(i.items, {NO_ITEMS}) AS items
 FROM (SELECT DISTINCT environmentName FROM readings WHERE environmentName <> '') e
 LEFT JOIN report_items i ON i.environmentName = e.environmentName
 """
 
 # Each environment's report items numbered in order and cut into chunks of at most MAX_REPORT_ITEMS.
 REPORT_CHUNKS_SQL = f"""
-WITH {_VALID_READINGS_CTE}, {_LATEST_ROWS_CTE},
+WITH {VALID_READINGS_CTE}, {LATEST_ROWS_CTE},
 numbered AS (SELECT *,
                     CAST((row_number() OVER (PARTITION BY environmentName ORDER BY deviceName, metric) - 1)
                          // {MAX_REPORT_ITEMS} AS INTEGER) AS chunk,
@@ -734,22 +744,22 @@ chunked AS (SELECT environmentName, chunk,
             FROM numbered GROUP BY environmentName, chunk)
 SELECT environmentName, chunk, chunks, items FROM chunked
 UNION ALL
-SELECT DISTINCT environmentName, 0, 1, {_NO_ITEMS} FROM readings
+SELECT DISTINCT environmentName, 0, 1, {NO_ITEMS} FROM readings
 WHERE environmentName <> '' AND environmentName NOT IN (SELECT environmentName FROM chunked)
 """
 
 # Every valid request with a non-empty environment answered from the latest of all valid readings.
 REQUEST_REPORTS_SQL = f"""
-WITH {_VALID_READINGS_CTE}, {_REQUESTS_AND_REPLIES_CTE}, {_LATEST_ROWS_CTE}, {_REPORT_ITEMS_CTE}
+WITH {VALID_READINGS_CTE}, {REQUESTS_AND_REPLIES_CTE}, {LATEST_ROWS_CTE}, {REPORT_ITEMS_CTE}
 SELECT q."partition" AS request_partition, q."offset" AS request_offset, q.cid, q.environmentName,
-       coalesce(i.items, {_NO_ITEMS}) AS items
+       coalesce(i.items, {NO_ITEMS}) AS items
 FROM rq q LEFT JOIN report_items i ON i.environmentName = q.environmentName
 WHERE q.environmentName <> ''
 """
 
 # Every such request answered only from the readings on the bus at or before its own bus time.
 AS_OF_REPORTS_SQL = f"""
-WITH {_VALID_READINGS_CTE}, {_REQUESTS_AND_REPLIES_CTE},
+WITH {VALID_READINGS_CTE}, {REQUESTS_AND_REPLIES_CTE},
 seen AS (SELECT q."partition" AS rp, q."offset" AS ro, r.*
          FROM rq q JOIN readings r ON r.environmentName = q.environmentName AND r.busTime <= q.requestedAt
          WHERE q.environmentName <> '' AND r.deviceName <> ''
@@ -757,7 +767,7 @@ seen AS (SELECT q."partition" AS rp, q."offset" AS ro, r.*
                                     ORDER BY r."timestamp" DESC, r.value DESC NULLS LAST) = 1),
 items AS (SELECT rp, ro, list({_item("seen")} ORDER BY deviceName, metric) AS items FROM seen GROUP BY rp, ro)
 SELECT q."partition" AS request_partition, q."offset" AS request_offset, q.cid, q.environmentName, q.requestedAt,
-       coalesce(i.items, {_NO_ITEMS}) AS items
+       coalesce(i.items, {NO_ITEMS}) AS items
 FROM rq q LEFT JOIN items i ON i.rp = q."partition" AND i.ro = q."offset"
 WHERE q.environmentName <> ''
 """
@@ -770,7 +780,7 @@ SECONDS_OF_TIMESTAMP_SQL = """CASE WHEN "timestamp" <= 100000000000 THEN "timest
 
 # Runs of equal values in the order of a series' timestamps.
 STATUS_HISTORY_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 greatest_by_time AS (
   SELECT environmentName, deviceName, metric, "timestamp" AS t, max(value) AS v
   FROM (SELECT environmentName, deviceName, metric, value, "timestamp" FROM readings
@@ -805,7 +815,7 @@ FROM parts GROUP BY environmentName, deviceName, metric, day_start
 
 # Distinct finite readings by environment, metric and hour.
 HOURLY_METRIC_ROLLUP_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 counted AS (SELECT DISTINCT environmentName, deviceName, metric, value, "timestamp" FROM readings WHERE isfinite(value))
 SELECT environmentName, metric, ({SECONDS_OF_TIMESTAMP_SQL}) // 3600 * 3600 AS hour_start, count(DISTINCT deviceName) AS devices,
        count(*) AS readings, min(value) AS min_value, avg(value) AS mean_value, max(value) AS max_value
@@ -814,7 +824,7 @@ FROM counted GROUP BY ALL
 
 # Readings more than three standard deviations from the mean of their series' archive.
 ANOMALOUS_READINGS_SQL = f"""
-WITH {_VALID_READINGS_CTE},
+WITH {VALID_READINGS_CTE},
 baseline AS (
   SELECT environmentName, deviceName, metric, avg(value) AS m, stddev_samp(value) AS s
   FROM (SELECT DISTINCT * FROM reading_archive WHERE isfinite(value))
@@ -839,3 +849,18 @@ FROM s FULL JOIN a ON s.environmentName = a.environmentName AND s.metric = a.met
                   AND s.deviceName IS NOT DISTINCT FROM a.deviceName
 WHERE s.t IS DISTINCT FROM a.t OR s.v IS DISTINCT FROM a.v
 """
+
+# Sensors against the median of the others with the same metric in their environment, day by day.
+SENSOR_PEER_CHECK_SQL = f"""
+WITH daily AS (
+  SELECT environmentName, deviceName, metric, t // 86400 AS day, avg(value) AS mean
+  FROM (SELECT DISTINCT *, {SECONDS_OF_TIMESTAMP_SQL} AS t FROM reading_archive WHERE isfinite(value) AND deviceName <> '')
+  GROUP BY ALL),
+compared AS (
+  SELECT d.environmentName, d.deviceName, d.metric, d.day, d.mean, median(o.mean) AS peers
+  FROM daily d JOIN daily o ON o.environmentName = d.environmentName AND o.metric = d.metric AND o.day = d.day
+                           AND o.deviceName <> d.deviceName
+  GROUP BY ALL HAVING count(*) >= 2)
+SELECT environmentName, deviceName, metric, count(*) AS compared_days, avg(mean) AS mean_value, avg(peers) AS peer_value
+FROM compared GROUP BY ALL
+"""

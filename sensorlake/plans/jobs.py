@@ -10,24 +10,43 @@ Kafka with their own checkpoint folders.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
-from ..functions.time import utc_day_of_timestamp
-from ..operators import decode, encode, latest, repair
+from ..functions.time import utc_day_of_seconds, utc_day_of_timestamp
+from ..operators import decode, encode, latest, repair, reports
+from ..operators.names import preferred_names, rename_environments
+from ..operators.replies import replay_replies, reply_differences
 from ..operators.republish import rekeyed_messages
-from ..schemas import ARCHIVE_ROW, ENVELOPE, READING, READING_COLUMNS
+from ..schemas import ARCHIVE_ROW, ENVELOPE, ITEMS, READING, READING_COLUMNS, SERIES, STATE_ROW
 from ..sources import fresh_dir, read_current, read_partitioned, read_topic, stream_topic, write_version
+from ..sources.batches import append_batch, read_batches
+from ..sources.storage import cut_lineage
 from ..sources.topics import READINGS_TOPIC, REQUESTS_TOPIC, land_messages
+from ..streaming import cleanup, ingest, resume, rollup
 from ..streaming import feed as feed_jobs
 from ..streaming import report as report_jobs
 from ..streaming.progress import ProgressLog
 from ..streaming.replay import replay_daily
 from . import tables as T
-from .batch import SECONDS_OF_TIMESTAMP_SQL, REQUEST_REPORTS_SQL
+from .batch import (
+    KEYED_REPLIES_CTE,
+    LATEST_ROWS_CTE,
+    NO_ITEMS,
+    REPORT_ITEMS_CTE,
+    REQUEST_REPORTS_SQL,
+    REQUESTS_AND_REPLIES_CTE,
+    SECONDS_OF_TIMESTAMP_SQL,
+    VALID_READINGS_CTE,
+    WHITE_SPACE,
+)
 
 RETENTION_CUTOFF = 1777593600  # 2026-05-01 00:00 UTC
+CLEANUP_CUTOFF = date(2026, 5, 1)
+SNAPSHOT_TIME = datetime(2026, 5, 11, tzinfo=timezone.utc)
 # Partitions per topic of the bus that topics are moved to.
 WIDER_BUS_PARTITIONS = 48
 
@@ -35,6 +54,9 @@ VIEW_BY_DAY = (StructType().add("day", "date").add("environmentName", "string")
                .add("series", "long").add("newest_timestamp", "long"))
 # Mended records: readable as a topic, with the reading and the names of its mended fields.
 RETURNED = StructType(list(ENVELOPE.fields)).add("reading", READING).add("repaired", ArrayType(StringType()))
+UNIFIED = StructType(list(READING.fields)).add("original_names", ArrayType(StringType()))
+REPLAYED = (StructType().add("partition", "integer").add("offset", "long").add("cid", "string")
+            .add("environmentName", "string").add("items", ITEMS))
 MOVED = StructType(list(ENVELOPE.fields)).add("source_partition", "integer").add("source_offset", "long")
 
 
@@ -126,6 +148,24 @@ def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_jobs.read_replies(spark, f"{root}/replies")
 
 
+def missed_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that never got a reply, each answered once with the latest readings of its environment."""
+    sent = f"{fresh_dir(spark, 'missed-replies')}/replies"
+    missed = report_jobs.answer_missed(T.requests(spark, tables_dir), T.replies(spark, tables_dir), T.readings(spark, tables_dir), sent)
+    if missed.isEmpty():
+        return missed.select("cid", "environmentName", "firstRequestedAt", reports.empty_items().alias("items"))
+    return missed.select("cid", "environmentName", "firstRequestedAt").join(
+        report_jobs.read_replies(spark, sent).select("cid", "items"), "cid")
+
+
+def reply_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All past replies made anew from the readings of their time and kept as a table; returns how they differ from the old."""
+    root = fresh_dir(spark, "reply-replay")
+    replies = T.replies(spark, tables_dir)
+    write_version(replay_replies(replies, T.readings(spark, tables_dir)), root)
+    return reply_differences(read_current(spark, root, REPLAYED), replies).drop("environmentName")
+
+
 def feed_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed feed in complete mode: last value per 5-minute window and series, published as a table."""
     root = fresh_dir(spark, "window-feed")
@@ -155,6 +195,16 @@ def closed_windows_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replayed_windows(spark, tables_dir, "append")
 
 
+def live_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly figures published as the readings arrive day by day: for each day the hours that it changed."""
+    root = fresh_dir(spark, "rollup")
+    replay_daily(T.reading_feed(spark, tables_dir), root, lambda stream: rollup.start_rollup(
+        stream, f"{root}/table", f"{root}/checkpoint", decode.SKIP, available_now=True))
+    return rollup.read_revisions(spark, f"{root}/table").select(
+        utc_day_of_timestamp(F.col("changedAt")).alias("day"), *rollup.HOUR, "revision",
+        "readings", "min_value", "mean_value", "max_value")
+
+
 def archive_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every valid reading by environment and event date; read back with the fixed schema."""
     root = fresh_dir(spark, "archive")
@@ -175,6 +225,69 @@ def retention_job(spark: SparkSession, tables_dir: str, cutoff: int = RETENTION_
     return read_current(spark, root, READING)
 
 
+def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive, state and quarantine filled from one pass over the readings topic; returns the ledger of its records."""
+    root = fresh_dir(spark, "ingest")
+    _await(ingest.start_ingest(_topic_stream(spark, T.location(tables_dir, T.READING_FEED)), root, f"{root}/checkpoint",
+                               available_now=True))
+    return ingest.read_ledger(spark, root)
+
+
+def feed_resume_job(spark: SparkSession, tables_dir: str, snapshot_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """State of a feed that started anew from a snapshot, with what the snapshot held and how many readings came after it.
+
+    An earlier feed, which had read the topic up to ``snapshot_time``, left the snapshot.
+    """
+    root = fresh_dir(spark, "feed-resume")
+    topic, records = T.location(tables_dir, T.READING_FEED), T.reading_feed(spark, tables_dir)
+    positions = resume.positions_at(records, snapshot_time)
+    later = resume.from_positions(positions)
+    _await(feed_jobs.start_latest_feed(_topic_stream(spark, topic).where(~later), f"{root}/earlier", f"{root}/checkpoints/earlier",
+                                       decode.SKIP, available_now=True))
+    snapshot = resume.write_snapshot(feed_jobs.read_state(spark, f"{root}/earlier"), positions, f"{root}/snapshots")
+    _await(resume.start_from_snapshot(_topic_stream(spark, topic), snapshot, f"{root}/state", f"{root}/checkpoints/feed",
+                                      decode.SKIP, available_now=True))
+    before = spark.read.schema(READING).parquet(snapshot).select(*SERIES, F.col("timestamp").alias("snapshot_timestamp"))
+    resumed = decode.valid_readings(records.where(later), decode.SKIP).groupBy(*SERIES).agg(F.count("*").alias("resumed_readings"))
+    return feed_jobs.read_state(spark, f"{root}/state").join(before, list(SERIES), "left").join(
+        resumed, list(SERIES), "left").fillna(0, "resumed_readings")
+
+
+def live_cleanup_job(spark: SparkSession, tables_dir: str, cutoff: date = CLEANUP_CUTOFF) -> DataFrame:
+    """Live archive and state tables cleaned of rows before ``cutoff`` but for latest readings, counted by environment and day."""
+    root = fresh_dir(spark, "cleanup")
+    live = {"archive": (T.archive(spark, tables_dir), READING), "state": (T.state_snapshot(spark, tables_dir), STATE_ROW)}
+    dated = utc_day_of_seconds(F.col("timestamp"))
+    append_batch(spark, root, 0, {name: (rows.withColumn("event_date", dated), ("event_date", "environmentName"))
+                                  for name, (rows, _) in live.items()})
+    reports = []
+    for name, (_, schema) in live.items():
+        schema = StructType([*schema.fields, StructField("event_date", DateType())])
+        reports.append(cleanup.expire_before(spark, root, name, schema, cutoff).select(F.lit(name).alias("source"), "*"))
+        cleanup.remove_expired(spark, root, name, grace_seconds=0)  # nobody else reads these tables
+    return reports[0].unionByName(reports[1])
+
+
+def unify_environments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive and state with one name for all spellings of an environment; returns the state with the old names.
+
+    The map of names, the archive and the state are written to a new location
+    and can be read once all three are complete.
+    """
+    root = fresh_dir(spark, "unified")
+    readings = cut_lineage(T.readings(spark, tables_dir).select(*READING_COLUMNS).unionByName(T.archive(spark, tables_dir)))
+    names = cut_lineage(preferred_names(readings))
+    archive = rename_environments(readings, names).withColumn("event_date", utc_day_of_seconds(F.col("timestamp")))
+    state = archive.groupBy(*SERIES).agg(
+        latest.latest_struct().alias("latest"), F.sort_array(F.collect_set("originalName")).alias("original_names"))
+    append_batch(spark, root, 0, {
+        "names": (names, ()),
+        "archive": (archive, ("event_date", "environmentName")),
+        "state": (state.select(*SERIES, "latest.value", "latest.timestamp", "original_names"), ("environmentName",)),
+    })
+    return read_batches(spark, root, "state", UNIFIED)
+
+
 def state_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the appended state table to one row per series into a new version."""
     root = fresh_dir(spark, "compaction")
@@ -349,3 +462,94 @@ SELECT environmentName, deviceName, metric, value, t AS "timestamp",
        CAST(make_timestamp(t * 1000000) AS DATE) AS event_date, count(*) AS copies
 FROM (SELECT *, {SECONDS_OF_TIMESTAMP_SQL} AS t FROM reading_archive) GROUP BY environmentName, deviceName, metric, value, t
 """
+
+# Archive and state rows dated before 2026-05-01, and those that stay: the latest of a series without a later row.
+LIVE_CLEANUP_SQL = """
+WITH live AS (SELECT 'archive' AS source, environmentName, deviceName, metric, value, "timestamp" FROM reading_archive
+              UNION ALL SELECT 'state', environmentName, deviceName, metric, value, "timestamp" FROM state_snapshot),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source, environmentName, deviceName, metric
+                                        ORDER BY "timestamp" DESC, value DESC NULLS LAST) AS place FROM live)
+SELECT source, environmentName, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS event_date, count(*) AS rows_before,
+       count(*) FILTER (place = 1) AS rows_kept, count(*) FILTER (place > 1) AS rows_removed
+FROM ranked WHERE "timestamp" BETWEEN -62135596800 AND 1777593599 GROUP BY ALL
+"""
+
+# Records by partition and day, and what became of them.
+INGEST_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT f."partition", CAST(f."timestamp" AS DATE) AS day, count(*) AS records, count(r.metric) AS archived,
+       count(*) - count(r.metric) AS quarantined,
+       count(DISTINCT (r.environmentName, r.deviceName, r.metric)) FILTER (r.metric IS NOT NULL) AS series
+FROM reading_feed f LEFT JOIN readings r USING ("partition", "offset") GROUP BY ALL
+"""
+
+# Latest readings, with those below the positions of 2026-05-11 and the number of readings from there on.
+FEED_RESUME_SQL = f"""
+WITH {VALID_READINGS_CTE}, {LATEST_ROWS_CTE},
+positions AS (SELECT "partition", coalesce(min("offset") FILTER ("timestamp" >= TIMESTAMP '2026-05-11'), max("offset") + 1) AS "first"
+              FROM reading_feed GROUP BY "partition"),
+counted AS (SELECT environmentName, deviceName, metric, max("timestamp") FILTER ("offset" < "first") AS snapshot_timestamp,
+                   count(*) FILTER ("offset" >= "first") AS resumed_readings
+            FROM readings JOIN positions USING ("partition") GROUP BY ALL)
+SELECT * FROM latest JOIN counted USING (environmentName, deviceName, metric)
+"""
+
+# Requested cids without a reply, with the latest readings of their environment.
+MISSED_REPLIES_SQL = f"""
+WITH {VALID_READINGS_CTE}, {REQUESTS_AND_REPLIES_CTE}, {LATEST_ROWS_CTE}, {REPORT_ITEMS_CTE}
+SELECT cid, q.environmentName, firstRequestedAt, coalesce(i.items, {NO_ITEMS}) AS items
+FROM requests q LEFT JOIN report_items i ON i.environmentName = q.environmentName
+WHERE NOT EXISTS (SELECT 1 FROM rp WHERE rp.cid = q.cid)
+"""
+
+# Latest readings of feed and archive under the commonest spelling of each environment.
+UNIFY_ENVIRONMENTS_SQL = f"""
+WITH {VALID_READINGS_CTE},
+every AS (SELECT environmentName AS old, deviceName, metric, value, "timestamp" FROM readings
+          UNION ALL SELECT environmentName, deviceName, metric, value, "timestamp" FROM reading_archive),
+spellings AS (SELECT old, count(*) AS n, lower(regexp_replace(old, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')) AS plain
+              FROM every GROUP BY old),
+names AS (SELECT old, first_value(old) OVER (PARTITION BY plain ORDER BY n DESC, old) AS environmentName FROM spellings),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY environmentName, deviceName, metric
+                                        ORDER BY "timestamp" DESC, value DESC NULLS LAST) AS place
+           FROM every JOIN names USING (old))
+SELECT environmentName, deviceName, metric, max(value) FILTER (place = 1) AS value, max("timestamp") AS "timestamp",
+       list_sort(list(DISTINCT old)) AS original_names
+FROM ranked GROUP BY environmentName, deviceName, metric
+"""
+
+# Every reply against the newest reading of each series of its environment by the time it was sent.
+REPLY_REPLAY_SQL = f"""
+WITH {VALID_READINGS_CTE}, {KEYED_REPLIES_CTE},
+whole AS (SELECT * FROM replies WHERE key_environment <> '' AND len(list_filter(items, lambda e: NOT coalesce(
+            json_type(e, '$.environmentName') = 'VARCHAR' AND json_type(e, '$.deviceName') = 'VARCHAR'
+            AND json_type(e, '$.metric') = 'VARCHAR' AND json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            AND json_type(e, '$.timestamp') IN ('BIGINT', 'UBIGINT'), false))) = 0),
+new AS (SELECT p."partition", p."offset", environmentName, deviceName, metric, max("timestamp") AS new_time
+        FROM whole p JOIN readings ON environmentName = key_environment AND busTime <= repliedAt
+        WHERE deviceName <> '' GROUP BY ALL),
+old AS (SELECT "partition", "offset", e ->> '$.environmentName' AS environmentName, e ->> '$.deviceName' AS deviceName,
+               e ->> '$.metric' AS metric, max(CAST(e ->> '$.timestamp' AS BIGINT)) AS old_time
+        FROM (SELECT "partition", "offset", unnest(items) AS e FROM whole) GROUP BY ALL),
+matched AS (SELECT * FROM new FULL JOIN old USING ("partition", "offset", environmentName, deviceName, metric))
+SELECT p."partition", p."offset", p.cid, count(new_time) AS new_items,
+       count(*) FILTER (new_time IS NOT NULL AND old_time IS NULL) AS added,
+       count(*) FILTER (new_time IS NULL AND old_time IS NOT NULL) AS dropped,
+       count(*) FILTER (new_time > old_time) AS newer, count(*) FILTER (new_time < old_time) AS older
+FROM whole p LEFT JOIN matched m ON m."partition" = p."partition" AND m."offset" = p."offset" GROUP BY ALL
+"""
+
+# Per day on the bus, the hours to which it added readings, with their figures over all days until then.
+LIVE_ROLLUP_SQL = f"""
+WITH {VALID_READINGS_CTE},
+counted AS (SELECT environmentName, metric, value, ({SECONDS_OF_TIMESTAMP_SQL}) // 3600 * 3600 AS hour_start,
+                   CAST(min(busTime) AS DATE) AS day
+            FROM readings WHERE isfinite(value) GROUP BY environmentName, deviceName, metric, value, "timestamp"),
+changed AS (SELECT day, environmentName, metric, hour_start,
+                   row_number() OVER (PARTITION BY environmentName, metric, hour_start ORDER BY day) AS revision
+            FROM (SELECT DISTINCT day, environmentName, metric, hour_start FROM counted))
+SELECT h.day, h.environmentName, h.metric, h.hour_start, revision, count(*) AS readings, min(value), avg(value), max(value)
+FROM changed h JOIN counted c ON c.environmentName = h.environmentName AND c.metric = h.metric
+                             AND c.hour_start = h.hour_start AND c.day <= h.day
+GROUP BY ALL
+"""

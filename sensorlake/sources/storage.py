@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Table folders that this process has made: the only ones that it may remove.
+_MADE: set[str] = set()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,3 +47,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def file_system(spark: SparkSession, location: str):
+    """Hadoop path and file system of ``location``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    path, fs = file_system(spark, location)
+    return bool(fs.exists(path))
+
+
+def made_here(folder: str) -> str:
+    """Note that this process makes ``folder``; returns it."""
+    _MADE.add(folder)
+    return folder
+
+
+def remove_made(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Remove those of ``folders`` that lie in a folder noted by :func:`made_here`; returns the others.
+
+    The others come from earlier runs.  They are left to whoever looks after the
+    storage, for instance a lifecycle rule.
+    """
+    left = []
+    for folder in folders:
+        ancestors = {folder[:i] for i, c in enumerate(folder) if c == "/"} | {folder}
+        if ancestors & _MADE:
+            path, fs = file_system(spark, folder)
+            fs.delete(path, True)
+        else:
+            left.append(folder)
+    return left

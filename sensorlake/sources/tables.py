@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import ARCHIVE_ROW, READING, READING_COLUMNS, STATE_ROW
+from .storage import exists, file_system, made_here
 
 _VERSION_PREFIX = "v-"
 
@@ -74,7 +76,7 @@ def read_partitioned(spark: SparkSession, location: str, schema: T.StructType) -
     Partition values come back as strings, exactly as written.  A missing or
     empty location is an empty table.
     """
-    if not _exists(spark, location):
+    if not exists(spark, location):
         return spark.createDataFrame([], schema)
     return _read_folders(spark, schema, location, location)
 
@@ -88,7 +90,7 @@ def read_partition_folders(
     so a table with a long history of small folders costs one listing of its
     root rather than a walk through every folder.
     """
-    path, fs = _fs(spark, location)
+    path, fs = file_system(spark, location)
     if not fs.exists(path):
         return spark.createDataFrame([], schema)
     prefix = f"{column}="
@@ -111,17 +113,6 @@ def read_archive_table(spark: SparkSession, location: str) -> DataFrame:
     return read_partitioned(spark, location, ARCHIVE_ROW)
 
 
-def _fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    path, fs = _fs(spark, location)
-    return bool(fs.exists(path))
-
-
 def new_version_path(root: str, label: str = "") -> str:
     """A fresh, time-ordered version directory under ``root`` (``label`` names what it holds)."""
     suffix = f"-{label}" if label else ""
@@ -135,15 +126,15 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (),
         # By range, a task writes few folders and a large folder is written by several tasks.
         series = [c for c in ("deviceName", "metric") if c in df.columns]
         df = with_folder_names(df).repartitionByRange(*partition_by, *series)
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(made_here(path))
     return path
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Newest complete version directory of the table at ``root``, or None."""
-    path, fs = _fs(spark, root)
+def complete_versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """Complete version directories of the table at ``root``, newest first."""
+    path, fs = file_system(spark, root)
     if not fs.exists(path):
-        return None
+        return
     names = sorted(
         (s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()),
         reverse=True,
@@ -153,8 +144,21 @@ def current_version(spark: SparkSession, root: str) -> str | None:
         if name.startswith(_VERSION_PREFIX):
             marker = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_SUCCESS")
             if fs.exists(marker):
-                return f"{root.rstrip('/')}/{name}"
-    return None
+                yield f"{root.rstrip('/')}/{name}"
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Newest complete version directory of the table at ``root``, or None."""
+    return next(complete_versions(spark, root), None)
+
+
+def settled_versions(spark: SparkSession, root: str, grace_seconds: float) -> list[str]:
+    """Complete versions that are at least ``grace_seconds`` old, newest first.
+
+    Whoever began to read within that time reads the first of these or a newer one.
+    """
+    latest = time.time_ns() - int(grace_seconds * 1e9)
+    return [v for v in complete_versions(spark, root) if int(v.rsplit("/", 1)[1].split("-")[1]) <= latest]
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

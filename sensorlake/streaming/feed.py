@@ -30,6 +30,7 @@ from ..functions.time import event_time, utc_day_of_seconds
 from ..operators import decode
 from ..operators.latest import latest_per_window, latest_struct
 from ..schemas import READING, READING_COLUMNS, SERIES
+from ..sources.storage import exists, file_system, made_here
 from ..sources.tables import (
     current_version,
     read_current,
@@ -83,6 +84,9 @@ def _append_batch(path_root: str, partition_by: tuple[str, ...], after: Callable
         # appends the same rows again, which readers absorb: they keep the
         # greatest row per key, so a copy changes nothing and nothing is deleted.
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        folder = f"{path_root}/batch_id={batch_id}"
+        if not exists(batch.sparkSession, folder):
+            made_here(folder)
         if not partition_by:
             out.write.mode("append").partitionBy("batch_id").parquet(path_root)
             return
@@ -108,6 +112,7 @@ def start_latest_feed(
     available_now: bool = False,
     interval: str | None = None,
     view: str | None = None,
+    snapshot: str | None = None,
 ) -> StreamingQuery:
     """Start the feed that keeps the latest reading of every series in ``state_root``.
 
@@ -115,11 +120,14 @@ def start_latest_feed(
     ``"skip"`` leaves bad payloads to :func:`start_quarantine`.  Late readings always
     count: the aggregation has no watermark, and its state is one row per series.
     After every micro-batch the feed brings ``view`` up to date, see :func:`register_state_view`.
+    ``snapshot`` is a folder of readings that count as well, see :mod:`sensorlake.streaming.resume`.
     """
     spark = envelopes.sparkSession
     _default_state_store(spark)
     refresh = (lambda: register_state_view(spark, state_root, view)) if view else None
     readings = decode.valid_readings(envelopes, on_invalid)
+    if snapshot:
+        readings = readings.select(*READING_COLUMNS).unionByName(spark.readStream.schema(READING).parquet(snapshot))
     latest = (
         readings.groupBy(*SERIES)
         .agg(latest_struct().alias("_latest"))
@@ -167,6 +175,16 @@ def read_state(spark: SparkSession, state_root: str, environments: list[str] | N
     )
 
 
+def state_written_at(spark: SparkSession, state_root: str) -> float | None:
+    """Epoch seconds of the newest file that a feed appended to the state table; None before the first."""
+    path, fs = file_system(spark, state_root)
+    batches = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch_id=")] if fs.exists(path) else []
+    if not batches:
+        return None
+    files = fs.listFiles(max(batches, key=lambda p: int(p.getName().split("=")[1])), True)
+    return files.next().getModificationTime() / 1000 if files.hasNext() else None
+
+
 def register_state_view(spark: SparkSession, state_root: str, name: str = "sensor_state") -> None:
     """Expose the state table to SQL as ``global_temp.<name>``, one row per series, in all sessions of the application.
 
