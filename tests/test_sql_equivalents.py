@@ -57,6 +57,12 @@ CASES = [
     (batch.status_history, batch.STATUS_HISTORY_SQL),
     (batch.state_archive_audit, batch.STATE_ARCHIVE_AUDIT_SQL),
     (jobs.archive_repair_job, jobs.ARCHIVE_REPAIR_SQL),
+    (jobs.ingest_job, jobs.INGEST_SQL),
+    (jobs.feed_resume_job, jobs.FEED_RESUME_SQL),
+    (jobs.live_cleanup_job, jobs.LIVE_CLEANUP_SQL),
+    (jobs.missed_replies_job, jobs.MISSED_REPLIES_SQL),
+    (jobs.unify_environments_job, jobs.UNIFY_ENVIRONMENTS_SQL),
+    (jobs.reply_replay_job, jobs.REPLY_REPLAY_SQL),
 ]
 
 # Means and deviations depend on the order of summation in their last digits.
@@ -64,6 +70,7 @@ ROUNDED_CASES = [
     (batch.time_weighted_daily_means, batch.TIME_WEIGHTED_DAILY_MEANS_SQL),
     (batch.hourly_metric_rollup, batch.HOURLY_METRIC_ROLLUP_SQL),
     (batch.anomalous_readings, batch.ANOMALOUS_READINGS_SQL),
+    (batch.sensor_peer_check, batch.SENSOR_PEER_CHECK_SQL),
 ]
 
 
