@@ -363,21 +363,23 @@ def republish_topics_job(spark: SparkSession, tables_dir: str, partitions: int =
         "topic", "source_partition", "source_offset", "key", "value", "timestamp", "partition", "offset")
 
 
-def upsert_day(spark: SparkSession, state_root: str, arrivals: DataFrame, day: str) -> str:
-    """Merge one day's arrivals into the current state version and commit a new version.
+def upsert_day(spark: SparkSession, root: str, arrivals: DataFrame, day: date) -> bool:
+    """Commit one day's latest readings on top of the state under ``root``; False if the day is there already.
 
-    Merging keeps the newer row per series, so re-running a day changes nothing.
+    Only what arrived is written; :func:`daily_state` lets the newer row of each series win.
     """
-    current = read_current(spark, state_root, READING)
-    merged = latest.merge_snapshots(current, arrivals.select(*READING_COLUMNS)).select(*READING_COLUMNS)
-    return write_version(merged, state_root, ("environmentName",), label=f"day-{day}")
+    return append_batch(spark, root, day.toordinal(), {"state": (latest.latest_per_series(arrivals), ("environmentName",))})
+
+
+def daily_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest row of every series as of the last committed day."""
+    return latest.latest_per_series(read_batches(spark, root, "state", READING)).select(*READING_COLUMNS)
 
 
 def incremental_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start from the archive's latest rows, then fold in each UTC arrival day of valid readings in order."""
     root = fresh_dir(spark, "daily-upsert")
-    state_root = f"{root}/state"
-    write_version(latest.latest_per_series(T.archive(spark, tables_dir)), state_root, ("environmentName",), label="base")
+    append_batch(spark, f"{root}/state", 0, {"state": (latest.latest_per_series(T.archive(spark, tables_dir)), ("environmentName",))})
     # Stage the arrivals once, partitioned by day, so each day's merge reads one partition.
     arrivals_root = f"{root}/arrivals"
     rows = T.readings(spark, tables_dir).withColumn("day", utc_day_of_timestamp(F.col("recordTime")))
@@ -385,8 +387,8 @@ def incremental_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = spark.read.schema(StructType([*READING.fields, StructField("day", DateType())])).parquet(arrivals_root)
     days = [r[0] for r in staged.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        upsert_day(spark, state_root, staged.where(F.col("day") == F.lit(day)), str(day))
-    return read_current(spark, state_root, READING)
+        upsert_day(spark, f"{root}/state", staged.where(F.col("day") == F.lit(day)), day)
+    return daily_state(spark, f"{root}/state")
 
 
 def backfill_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,6 @@ from ..schemas import READING, READING_COLUMNS, SERIES
 from ..sources.storage import exists, file_system, made_here
 from ..sources.tables import (
     current_version,
-    read_current,
     read_partition_folders,
     read_partitioned,
     with_folder_names,
@@ -302,9 +301,8 @@ def start_window_feed(
 ) -> StreamingQuery:
     """Start the windowed last-value feed.
 
-    * ``complete``: every batch publishes the whole windowed table as a new
-      complete version under ``output_root``; late rows always count, and state
-      grows with history.
+    * ``complete``: every batch appends the windows it changed; late rows always
+      count, and state grows with history.
     * ``update``: every batch appends the windows it changed; rows of windows
       already behind the watermark are dropped and their state is evicted.
     * ``append``: a window's final rows are appended once the watermark passes
@@ -321,12 +319,8 @@ def start_window_feed(
         rows = latest_per_window(timed)
     else:
         rows = windowed_latest(readings, size, delay)
-    if mode == "complete":
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            write_version(batch, output_root)
-
-        writer = rows.writeStream.outputMode("complete").foreachBatch(publish)
-    elif mode == "update":
+    if mode in ("complete", "update"):
+        # Windows grouped by their number are not subject to the watermark, so complete mode drops nothing.
         writer = rows.writeStream.outputMode("update").foreachBatch(_append_batch(output_root, ()))
     elif mode == "append":
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", output_root)
@@ -339,12 +333,12 @@ def start_window_feed(
 def read_window_output(spark: SparkSession, output_root: str, mode: str) -> DataFrame:
     """The windowed table a :func:`start_window_feed` query published, one row per window and series.
 
-    Complete mode: the newest complete version.  Update mode: the appended
-    changes resolved with the latest-row rule.  Append mode: the finalized rows.
+    Complete and update mode: the appended changes resolved with the latest-row
+    rule.  Append mode: the finalized rows.
     """
-    if mode == "complete":
-        return read_current(spark, output_root, WINDOW_ROW)
     rows = read_partitioned(spark, output_root, WINDOW_ROW)
+    if mode == "complete":
+        return latest_per_window(rows)
     if mode == "append":
         return rows
     return (

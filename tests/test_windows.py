@@ -40,6 +40,7 @@ def test_no_reading_is_lost_for_its_size(spark, scratch, mode):
     if mode == "complete":
         assert {r[1] for r in found} == {5.0, 2.0, 3.0, 4.0, 6.0}
         assert sum(r[0] is None for r in found) == 2
+        assert spark.read.parquet(f"{scratch}/out").count() == 6  # each batch wrote the windows it changed
     else:
         expected = {(START, 3.0, (START + 20) * 10**6), (START + 900, 4.0, START + 900)}
         assert found - {(START + 9000, 6.0, START + 9000)} == expected
