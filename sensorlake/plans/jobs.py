@@ -22,7 +22,7 @@ from ..operators.names import preferred_names, rename_environments
 from ..operators.replies import replay_replies, reply_differences
 from ..operators.republish import rekeyed_messages
 from ..schemas import ARCHIVE_ROW, ENVELOPE, ITEMS, READING, READING_COLUMNS, SERIES, STATE_ROW
-from ..sources import fresh_dir, read_current, read_partitioned, read_topic, stream_topic, write_version
+from ..sources import fresh_dir, read_current, read_partitioned, read_readings, read_topic, stream_topic, write_version
 from ..sources.batches import append_batch, read_batches
 from ..sources.storage import cut_lineage
 from ..sources.topics import READINGS_TOPIC, REQUESTS_TOPIC, land_messages
@@ -275,7 +275,8 @@ def unify_environments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     and can be read once all three are complete.
     """
     root = fresh_dir(spark, "unified")
-    readings = cut_lineage(T.readings(spark, tables_dir).select(*READING_COLUMNS).unionByName(T.archive(spark, tables_dir)))
+    T.readings(spark, tables_dir).select(*READING_COLUMNS).write.parquet(f"{root}/decoded")  # decoded once for three passes
+    readings = read_readings(spark, f"{root}/decoded").unionByName(T.archive(spark, tables_dir))
     names = cut_lineage(preferred_names(readings))
     archive = rename_environments(readings, names).withColumn("event_date", utc_day_of_seconds(F.col("timestamp")))
     state = archive.groupBy(*SERIES).agg(

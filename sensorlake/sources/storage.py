@@ -16,6 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# How long a reader may take: folders that are no longer read stay for this time.
+GRACE_SECONDS = 3600
 # Table folders that this process has made: the only ones that it may remove.
 _MADE: set[str] = set()
 

@@ -130,6 +130,17 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (),
     return path
 
 
+def bucketed_state(latest: DataFrame, name: str, path: str, buckets: int = 200) -> DataFrame:
+    """Latest readings as the new catalog table ``name`` with its files in ``path``, in buckets by environment.
+
+    Reports group and join by environment, so large sets of requests are answered
+    from it without a shuffle of the state; only the requests move.
+    """
+    rows = latest.select(*READING_COLUMNS).repartition(buckets, "environmentName")
+    rows.write.bucketBy(buckets, "environmentName").sortBy("environmentName").option("path", path).saveAsTable(name)
+    return latest.sparkSession.table(name)
+
+
 def complete_versions(spark: SparkSession, root: str) -> Iterator[str]:
     """Complete version directories of the table at ``root``, newest first."""
     path, fs = file_system(spark, root)

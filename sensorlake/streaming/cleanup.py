@@ -6,7 +6,8 @@ at any point changes no latest reading.  Folders that are no longer read go
 later, when every reader that may have begun with them has had time to finish.
 
 Only folders made by the same process are removed; the others are returned, for
-whoever looks after the storage.
+whoever looks after the storage.  The feed's own state table is looked after by
+the feed, see :func:`sensorlake.streaming.feed.remove_covered_batches`.
 """
 
 from __future__ import annotations
@@ -20,11 +21,9 @@ from pyspark.sql import types as T
 from ..functions.time import SECONDS_PER_DAY
 from ..schemas import SERIES
 from ..sources.batches import BATCH, committed_batches, covered_by, kept_root, kept_version, read_batches, write_kept
-from ..sources.storage import cut_lineage, file_system, remove_made
+from ..sources.storage import GRACE_SECONDS, cut_lineage, file_system, remove_made
 from ..sources.tables import read_partitioned, settled_versions
-from .feed import _COVERS, COMPACTED
 
-GRACE_SECONDS = 3600
 EXPIRED = "environmentName string, event_date date, rows_before long, rows_kept long, rows_removed long"
 
 
@@ -77,18 +76,3 @@ def remove_expired(spark: SparkSession, root: str, table: str, grace_seconds: fl
         if int(batch.split("=")[1].split("-")[0]) <= upto and day[:1].isdigit() and day < before:
             unread.append(f"{root}/{table}/{batch}/event_date={day}")
     return remove_made(spark, [*unread, *settled[1:]])
-
-
-def remove_covered_batches(spark: SparkSession, state_root: str, grace_seconds: float = GRACE_SECONDS) -> list[str]:
-    """Free the space of a state table's batches that a compacted base covers, and of older bases.
-
-    Returns the folders that may go but were made by other runs.
-    """
-    settled = settled_versions(spark, f"{state_root}/{COMPACTED}", grace_seconds)
-    if not settled:
-        return []
-    covered = int(settled[0].rsplit(_COVERS, 1)[1])
-    path, fs = file_system(spark, state_root)
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
-    batches = [n for n in names if n.startswith("batch_id=") and int(n.split("=")[1]) <= covered]
-    return remove_made(spark, [*(f"{state_root}/{n}" for n in batches), *settled[1:]])

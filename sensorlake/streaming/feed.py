@@ -30,11 +30,12 @@ from ..functions.time import event_time, utc_day_of_seconds
 from ..operators import decode
 from ..operators.latest import latest_per_window, latest_struct
 from ..schemas import READING, READING_COLUMNS, SERIES
-from ..sources.storage import exists, file_system, made_here
+from ..sources.storage import GRACE_SECONDS, exists, file_system, made_here, remove_made
 from ..sources.tables import (
     current_version,
     read_partition_folders,
     read_partitioned,
+    settled_versions,
     with_folder_names,
     write_version,
 )
@@ -77,7 +78,7 @@ def _default_state_store(spark: SparkSession) -> None:
         use_rocksdb_state(spark)
 
 
-def _append_batch(path_root: str, partition_by: tuple[str, ...], after: Callable[[], object] | None = None):
+def _append_batch(path_root: str, partition_by: tuple[str, ...], after: Callable[[int], object] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         # One folder per micro-batch, append only.  A batch re-run after a failure
         # appends the same rows again, which readers absorb: they keep the
@@ -98,7 +99,7 @@ def _append_batch(path_root: str, partition_by: tuple[str, ...], after: Callable
         finally:
             out.unpersist()
         if after:
-            after()
+            after(batch_id)
 
     return write
 
@@ -112,6 +113,7 @@ def start_latest_feed(
     interval: str | None = None,
     view: str | None = None,
     snapshot: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the feed that keeps the latest reading of every series in ``state_root``.
 
@@ -119,11 +121,20 @@ def start_latest_feed(
     ``"skip"`` leaves bad payloads to :func:`start_quarantine`.  Late readings always
     count: the aggregation has no watermark, and its state is one row per series.
     After every micro-batch the feed brings ``view`` up to date, see :func:`register_state_view`.
+    With ``compact_every``, it compacts the table after that many micro-batches and
+    removes what is covered, so the table does not grow with the time that it runs.
     ``snapshot`` is a folder of readings that count as well, see :mod:`sensorlake.streaming.resume`.
     """
     spark = envelopes.sparkSession
     _default_state_store(spark)
-    refresh = (lambda: register_state_view(spark, state_root, view)) if view else None
+
+    def look_after(number: int) -> None:
+        if compact_every and (number + 1) % compact_every == 0:
+            compact_state(spark, state_root)
+            remove_covered_batches(spark, state_root)
+        if view:
+            register_state_view(spark, state_root, view)
+
     readings = decode.valid_readings(envelopes, on_invalid)
     if snapshot:
         readings = readings.select(*READING_COLUMNS).unionByName(spark.readStream.schema(READING).parquet(snapshot))
@@ -134,7 +145,7 @@ def start_latest_feed(
     )
     writer = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_append_batch(state_root, ("environmentName",), refresh))
+        .foreachBatch(_append_batch(state_root, ("environmentName",), look_after))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
@@ -220,6 +231,21 @@ def compact_state(spark: SparkSession, state_root: str) -> str | None:
     return write_version(compacted, f"{state_root}/{COMPACTED}", ("environmentName",), label=f"upto-{upto}")
 
 
+def remove_covered_batches(spark: SparkSession, state_root: str, grace_seconds: float = GRACE_SECONDS) -> list[str]:
+    """Free the space of a state table's batches that a compacted base covers, and of older bases.
+
+    Returns the folders that may go but were made by other runs.
+    """
+    settled = settled_versions(spark, f"{state_root}/{COMPACTED}", grace_seconds)
+    if not settled:
+        return []
+    covered = int(settled[0].rsplit(_COVERS, 1)[1])
+    path, fs = file_system(spark, state_root)
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    batches = [n for n in names if n.startswith("batch_id=") and int(n.split("=")[1]) <= covered]
+    return remove_made(spark, [*(f"{state_root}/{n}" for n in batches), *settled[1:]])
+
+
 def start_quarantine(
     envelopes: DataFrame,
     quarantine_root: str,

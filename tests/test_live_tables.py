@@ -7,10 +7,10 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import decode, peers, replies
+from sensorlake.operators import decode, peers, replies, reports
 from sensorlake.plans import jobs
 from sensorlake.schemas import ARCHIVE_ROW, ENVELOPE
-from sensorlake.sources import read_topic, stream_topic
+from sensorlake.sources import read_topic, stream_topic, tables
 from sensorlake.sources.batches import append_batch, read_batches
 from sensorlake.sources.storage import remove_made
 from sensorlake.streaming import cleanup, feed, ingest, report, resume, rollup
@@ -112,13 +112,23 @@ def test_covered_batches_of_the_state_go_and_reads_stay(spark, scratch):
     feed.compact_state(spark, root)
     expected = bag([("e", "d0", "m", 2.0, 2), ("e", "d1", "m", 3.0, 3)])
     begun = feed.read_state(spark, root)
-    assert cleanup.remove_covered_batches(spark, root) == []
+    assert feed.remove_covered_batches(spark, root) == []
     assert spark.read.parquet(root).select("batch_id").distinct().count() == 4
-    cleanup.remove_covered_batches(spark, root, grace_seconds=0)
+    feed.remove_covered_batches(spark, root, grace_seconds=0)
     assert [r.batch_id for r in spark.read.parquet(root).select("batch_id").distinct().collect()] == [3]
     assert bag(begun.collect()) == bag(feed.read_state(spark, root).collect()) == expected
 
 
+def test_feed_compacts_its_own_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(feed.remove_covered_batches, "__defaults__", (0,))
+    for i in range(5):
+        _land(spark, f"{scratch}/landing", [_reading("e", f"d{i}", "m", float(i), i, i)])
+    feed.start_latest_feed(stream_topic(spark, f"{scratch}/landing", max_files_per_trigger=1), f"{scratch}/state", f"{scratch}/ck",
+                           available_now=True, compact_every=2).awaitTermination()
+    assert feed.read_state(spark, f"{scratch}/state").count() == 5
+    assert {r.batch_id for r in spark.read.parquet(f"{scratch}/state").select("batch_id").distinct().collect()} == {3, 4}
+
+
 def test_feed_resumes_from_a_snapshot_without_old_records(spark, scratch):
     landing = f"{scratch}/landing"
     _land(spark, landing, [_reading("e", "a", "m", 1.0, 100, 0), _reading("e", "b", "m", 1.0, 100, 1)])
@@ -227,3 +237,19 @@ def test_replayed_reply_without_items_still_has_a_row(spark):
     later = decode.valid_readings(spark.createDataFrame([_reading("hall", "d", "m", 1.0, 5, 60)], ENVELOPE))
     found = replies.reply_differences(replies.replay_replies(old, later), old).collect()
     assert [tuple(r) for r in found] == [(3, 4, "c", 0, 0, 0, 0, 0)]
+
+
+def test_bucketed_state_is_not_shuffled_for_reports(spark, scratch):
+    _land(spark, f"{scratch}/landing", [_reading(f"hall {i % 3}", f"d{i}", "m", float(i), i, i) for i in range(9)])
+    state = _run_feed(spark, f"{scratch}/landing", scratch)
+    table = tables.bucketed_state(state, "made_up_state", f"{scratch}/bucketed", buckets=4)
+    requests = decode.decode_requests(spark.createDataFrame([_request(f"hall {i % 4}", f"c{i}", i, T0) for i in range(8)], ENVELOPE))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        answered = reports.assemble_reports(requests, table)
+        plan = answered._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1  # the requests
+        assert bag(answered.collect()) == bag(reports.assemble_reports(requests, state).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE made_up_state")
