@@ -80,6 +80,7 @@ def remove_made(spark: SparkSession, folders: Iterable[str]) -> list[str]:
         if ancestors & _MADE:
             path, fs = file_system(spark, folder)
             fs.delete(path, True)
+            _MADE.discard(folder)
         else:
             left.append(folder)
     return left
