@@ -26,7 +26,7 @@ from ..sources import fresh_dir, read_current, read_partitioned, read_readings,
 from ..sources.batches import append_batch, read_batches
 from ..sources.storage import cut_lineage
 from ..sources.topics import READINGS_TOPIC, REQUESTS_TOPIC, land_messages
-from ..streaming import cleanup, ingest, resume, rollup
+from ..streaming import cleanup, compaction, ingest, resume, rollup
 from ..streaming import feed as feed_jobs
 from ..streaming import report as report_jobs
 from ..streaming.progress import ProgressLog
@@ -49,6 +49,8 @@ CLEANUP_CUTOFF = date(2026, 5, 1)
 SNAPSHOT_TIME = datetime(2026, 5, 11, tzinfo=timezone.utc)
 # Partitions per topic of the bus that topics are moved to.
 WIDER_BUS_PARTITIONS = 48
+# Micro-batches in which the archive to be compacted is filled.
+ARRIVALS = 8
 
 VIEW_BY_DAY = (StructType().add("day", "date").add("environmentName", "string")
                .add("series", "long").add("newest_timestamp", "long"))
@@ -233,6 +235,22 @@ def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_ledger(spark, root)
 
 
+def archive_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed days of an archive, which a running ingest left in many small files, compacted; returns rows and files of each day.
+
+    A day is closed when the bus has reached a later one.
+    """
+    root = fresh_dir(spark, "archive-compaction")
+    records = T.reading_feed(spark, tables_dir)
+    records.repartitionByRange(ARRIVALS, "timestamp").write.parquet(f"{root}/landing")
+    _await(ingest.start_ingest(stream_topic(spark, f"{root}/landing", max_files_per_trigger=1), f"{root}/tables", f"{root}/checkpoint",
+                               available_now=True))
+    today = records.agg(utc_day_of_timestamp(F.max("timestamp"))).first()[0] or date.min
+    done = compaction.compact_days(spark, f"{root}/tables", ingest.ARCHIVE, ingest.ARCHIVED, today, loose_files=1)
+    compaction.remove_compacted(spark, f"{root}/tables", ingest.ARCHIVE, grace_seconds=0)  # nobody else reads this table
+    return done
+
+
 def feed_resume_job(spark: SparkSession, tables_dir: str, snapshot_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """State of a feed that started anew from a snapshot, with what the snapshot held and how many readings came after it.
 
@@ -486,6 +504,13 @@ SELECT f."partition", CAST(f."timestamp" AS DATE) AS day, count(*) AS records, c
 FROM reading_feed f LEFT JOIN readings r USING ("partition", "offset") GROUP BY ALL
 """
 
+# Valid readings of each device day before the last day on the bus.
+CLOSED_DAYS_SQL = f"""
+WITH {VALID_READINGS_CTE}
+SELECT CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS event_date, count(*) AS "rows" FROM readings
+WHERE "timestamp" BETWEEN -62135596800 AND epoch((SELECT CAST(max("timestamp") AS DATE) FROM reading_feed)) - 1 GROUP BY ALL
+"""
+
 # Latest readings, with those below the positions of 2026-05-11 and the number of readings from there on.
 FEED_RESUME_SQL = f"""
 WITH {VALID_READINGS_CTE}, {LATEST_ROWS_CTE},

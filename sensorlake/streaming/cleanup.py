@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from ..functions.time import SECONDS_PER_DAY
 from ..schemas import SERIES
-from ..sources.batches import BATCH, committed_batches, covered_by, kept_root, kept_version, read_batches, write_kept
-from ..sources.storage import GRACE_SECONDS, cut_lineage, file_system, remove_made
+from ..sources.batches import committed_batches, covered_by, day_folders, kept_root, kept_version, read_batches, write_kept
+from ..sources.storage import GRACE_SECONDS, cut_lineage, remove_made
 from ..sources.tables import read_partitioned, settled_versions
 
 EXPIRED = "environmentName string, event_date date, rows_before long, rows_kept long, rows_removed long"
@@ -53,7 +53,7 @@ def expire_before(spark: SparkSession, root: str, table: str, schema: T.StructTy
         return spark.createDataFrame([], EXPIRED)
     upto, (_, _, before) = max(batches), kept_version(spark, root, table)
     cutoff = max(cutoff, date.fromisoformat(before)) if before else cutoff
-    rows = read_batches(spark, root, table, schema)
+    rows = read_batches(spark, root, table, schema, upto)
     key = ["environmentName", "event_date"]
     counts = cut_lineage(rows.where(F.col("event_date") < F.lit(cutoff)).groupBy(*key).agg(F.count("*").alias("rows_before")))
     kept = write_kept(expired_latest(rows, cutoff), root, table, upto, cutoff.isoformat())
@@ -68,11 +68,5 @@ def remove_expired(spark: SparkSession, root: str, table: str, grace_seconds: fl
     if not settled:
         return []
     upto, before = covered_by(settled[0])
-    pattern, fs = file_system(spark, f"{root}/{table}/{BATCH}=*/event_date=*")
-    unread = []
-    for status in fs.globStatus(pattern) or []:
-        batch, day = status.getPath().toString().rsplit("/", 2)[1:]
-        day = day.split("=")[1]
-        if int(batch.split("=")[1].split("-")[0]) <= upto and day[:1].isdigit() and day < before:
-            unread.append(f"{root}/{table}/{batch}/event_date={day}")
+    unread = [folder for last, day, folder in day_folders(spark, root, table) if last <= upto and day < before]
     return remove_made(spark, [*unread, *settled[1:]])

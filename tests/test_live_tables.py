@@ -13,7 +13,7 @@ from sensorlake.schemas import ARCHIVE_ROW, ENVELOPE
 from sensorlake.sources import read_topic, stream_topic, tables
 from sensorlake.sources.batches import append_batch, read_batches
 from sensorlake.sources.storage import remove_made
-from sensorlake.streaming import cleanup, feed, ingest, report, resume, rollup
+from sensorlake.streaming import cleanup, compaction, feed, ingest, report, resume, rollup
 
 from .helpers import bag
 from .test_sql_equivalents import run_sql
@@ -98,6 +98,74 @@ def test_cleanup_keeps_latest_readings_and_what_comes_meanwhile(spark, scratch):
     assert bag(rows().collect()) == bag([last, new, undated, unnamed])
 
 
+def test_compaction_keeps_every_row_and_what_comes_meanwhile(spark, scratch):
+    def rows():
+        return read_batches(spark, scratch, "a", ARCHIVE_ROW).drop("event_date")
+
+    def compact(before=date(1970, 1, 5), loose_files=2):
+        found = compaction.compact_days(spark, scratch, "a", ARCHIVE_ROW, before, loose_files).collect()
+        return {(r.event_date.day, r.rows, r.loose_files, r.files) for r in found}
+
+    assert compact() == set()
+    first = [("e", "a", "m", 1.0, DAY), ("e", "a", "m", 1.0, DAY), ("x" * 300, None, "m", None, DAY), ("e", "b", "m", 2.0, 2 * DAY)]
+    second = [("e", "a", "m", 3.0, DAY + 1), ("e", "open", "m", 4.0, 9 * DAY), ("e", "odd", "m", 5.0, -10**17)]
+    _archive(spark, scratch, 0, first)
+    _archive(spark, scratch, 1, second)
+    begun = rows()
+    assert {(day, n, loose) for day, n, loose, _ in compact()} == {(2, 4, 3)}  # the other closed day has one file
+    late = [("e", "late", "m", 6.0, DAY)]
+    _archive(spark, scratch, 2, late)
+    expected = bag(first + second + late)
+    assert bag(rows().collect()) == expected
+    assert compaction.remove_compacted(spark, scratch, "a") == [] and begun.count() == 7
+    compaction.remove_compacted(spark, scratch, "a", grace_seconds=0)
+    assert bag(rows().collect()) == expected
+    assert compact() == set()  # one late file does not matter yet
+    assert {(day, n, loose) for day, n, loose, _ in compact(loose_files=1)} == {(2, 5, 1), (3, 1, 1)}
+    compaction.remove_compacted(spark, scratch, "a", grace_seconds=0)
+    assert bag(rows().collect()) == expected
+    # Compacted days expire like all others, and do not come back.
+    cleanup.expire_before(spark, scratch, "a", ARCHIVE_ROW, date(1970, 1, 3))
+    cleanup.remove_expired(spark, scratch, "a", grace_seconds=0)
+    last = [("e", "a", "m", 3.0, DAY + 1), ("e", "late", "m", 6.0, DAY), ("x" * 300, None, "m", None, DAY), *first[3:], *second[1:]]
+    assert bag(rows().collect()) == bag(last)
+    assert compact(loose_files=1) == set()
+    assert bag(rows().collect()) == bag(last)
+
+
+def test_one_device_is_found_without_reading_its_environment(spark, scratch):
+    n = 40_000
+    made_up = spark.range(n).selectExpr("'busy' AS environmentName", "concat('device ', id % 1000 * 2) AS deviceName", "'m' AS metric",
+                                        "rand(1) AS value", f"{DAY} + id AS timestamp", "DATE'1970-01-02' AS event_date")
+    for i in range(2):
+        append_batch(spark, scratch, i, {"a": (made_up.where(f"id % 2 = {i}"), ("event_date", "environmentName"))})
+
+    def rows_read(device):
+        found = compaction.device_history(spark, scratch, "a", ARCHIVE_ROW, "busy", device)
+        count = len(found.collect())
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return count, sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("parquet.dictionary.page.size", "1024")  # too small for the names, as with very many devices
+    try:
+        compaction.compact_days(spark, scratch, "a", ARCHIVE_ROW, date(1970, 1, 5), 1, row_group_bytes=64 << 10)
+        count, read = rows_read("device 1000")
+        assert count == n / 1000 and read < n / 4
+        assert rows_read("device 1001") == (0, 0)  # between others by name, but in no Bloom filter
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("parquet.dictionary.page.size")
+
+
+def test_compaction_job_covers_all_closed_days(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    found = {r.event_date: (r.rows, r.files, r.loose_files) for r in jobs.archive_compaction_job(spark, tables_dir).collect()}
+    stated = dict(run_sql(tables_dir, jobs.CLOSED_DAYS_SQL))
+    assert {day: rows for day, (rows, _, _) in found.items()} == stated
+    assert sum(files for _, files, _ in found.values()) < sum(loose for _, _, loose in found.values())
+
+
 def test_only_folders_of_this_process_are_removed(spark, scratch):
     spark.range(1).write.parquet(f"{scratch}/theirs")
     assert remove_made(spark, [f"{scratch}/theirs"]) == [f"{scratch}/theirs"]
