@@ -133,6 +133,15 @@ def test_compaction_keeps_every_row_and_what_comes_meanwhile(spark, scratch):
     assert bag(rows().collect()) == bag(last)
 
 
+def test_compaction_of_an_empty_topic_and_of_early_years(spark, scratch):
+    spark.createDataFrame([], ENVELOPE).write.parquet(f"{scratch}/t/reading_feed.parquet")
+    assert jobs.archive_compaction_job(spark, f"{scratch}/t").collect() == []
+    row = ("e", "a", "m", 1.0, -61_000_000_000, date(37, 1, 1))
+    append_batch(spark, scratch, 0, {"a": (spark.createDataFrame([row], ARCHIVE_ROW), ("event_date", "environmentName"))})
+    assert compaction.compact_days(spark, scratch, "a", ARCHIVE_ROW, date(1970, 1, 1), loose_files=1).count() == 1
+    assert read_batches(spark, scratch, "a", ARCHIVE_ROW).count() == 1
+
+
 def test_one_device_is_found_without_reading_its_environment(spark, scratch):
     n = 40_000
     made_up = spark.range(n).selectExpr("'busy' AS environmentName", "concat('device ', id % 1000 * 2) AS deviceName", "'m' AS metric",
