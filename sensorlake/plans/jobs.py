@@ -135,9 +135,11 @@ def live_state_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming report service: the feed runs first, then every request is answered from its state."""
+    """Streaming report service: the readings are taken in first, then every request is answered from their state table."""
     root = fresh_dir(spark, "report-service")
-    state_root = run_latest_feed(spark, T.location(tables_dir, T.READING_FEED), root)
+    _await(ingest.start_ingest(_topic_stream(spark, T.location(tables_dir, T.READING_FEED)), root, f"{root}/checkpoints/readings",
+                               available_now=True, history=False))
+    state_root = f"{root}/{ingest.STATE}"
     requests = T.location(tables_dir, T.REQUEST_FEED)
     q1 = report_jobs.start_report_service(
         _topic_stream(spark, requests), state_root, f"{root}/replies", f"{root}/checkpoints/reports", available_now=True,

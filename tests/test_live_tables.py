@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,20 @@ def test_ingest_keeps_its_tables_in_step(spark, scratch):
                      for t, s in ((ingest.ARCHIVE, ingest.ARCHIVED), (ingest.QUARANTINE, ingest.QUARANTINED))]
 
 
+def test_ingest_without_history_keeps_state_and_quarantine(spark, scratch):
+    broken = (None, b"{", "sensor-readings", 0, 2, T0, 0)
+    _land(spark, f"{scratch}/landing", [_reading("e", "a", "m", 1.0, 5, 0), _reading("e", "a", "m", 2.0, 4, 1), broken])
+    for checkpoint, read in (("ck", 3), ("ck2", 0)):  # with a lost checkpoint the batch comes again and is left out
+        query = ingest.start_ingest(stream_topic(spark, f"{scratch}/landing"), f"{scratch}/tables", f"{scratch}/{checkpoint}",
+                                    available_now=True, history=False)
+        query.awaitTermination()
+        assert sum(p.numInputRows for p in query.recentProgress) == read
+        assert bag(feed.read_state(spark, f"{scratch}/tables/state").collect()) == bag([("e", "a", "m", 1.0, 5)])
+        rejected = read_batches(spark, f"{scratch}/tables", ingest.QUARANTINE, ingest.QUARANTINED)
+        assert [(r.offset, bytes(r.payload)) for r in rejected.collect()] == [(2, b"{")]
+    assert {p.name for p in Path(scratch, "tables").iterdir() if not p.name.startswith("_")} == {"state", "quarantine"}
+
+
 def test_failed_attempt_is_never_read(spark, scratch):
     rows = spark.createDataFrame([("e", "d", "m", 1.0, 5, date(1970, 1, 1))], ARCHIVE_ROW)
     wrong = rows.withColumn("value", F.raise_error(F.lit("made-up failure")).cast("double"))
