@@ -139,8 +139,9 @@ def anomalous_readings(readings: DataFrame, history: DataFrame, max_deviations:
         .where("varies").drop("varies")
     )
     z = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_deviation"))
+    # Merged, not broadcast: Spark takes decoded readings for much smaller than they are and would send all of them to the driver.
     return (
-        readings.where(is_finite(F.col("value"))).join(baseline, list(SERIES))
+        readings.where(is_finite(F.col("value"))).join(baseline.hint("merge"), list(SERIES))
         .withColumn("z_score", z)
         .where((F.abs("z_score") > max_deviations) & ~F.isnan("z_score"))
         .groupBy(*SERIES, "value", "timestamp", "baseline_mean", "baseline_deviation", "z_score")

@@ -310,3 +310,11 @@ def test_report_freshness_lag(spark, tables_dir):
                          None if newest is None else newest.replace(tzinfo=None), lag))
     assert any(row[6] is not None for row in expected)
     assert bag(batch.report_freshness_lag(spark, tables_dir).collect()) == bag(expected)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_anomalies_send_no_readings_to_the_driver(spark, tables_dir):
+    assert "Broadcast" not in _plan(batch.anomalous_readings(spark, tables_dir))
