@@ -89,7 +89,8 @@ def as_of_max(
         .where(F.col("_kind") == 1)
         .drop("_v", "_kind")
     )
-    return within.join(prefix, [*keys, "_bkt"], "left").select(*probes.columns, F.greatest("_in", "_prev").alias(out))
+    # Merged, not broadcast: there is a row for every key and bucket, many more than Spark expects.
+    return within.join(prefix.hint("merge"), [*keys, "_bkt"], "left").select(*probes.columns, F.greatest("_in", "_prev").alias(out))
 
 
 def _bucket(ts: Column, seconds: int) -> Column:

@@ -318,3 +318,7 @@ def _plan(df):
 
 def test_anomalies_send_no_readings_to_the_driver(spark, tables_dir):
     assert "Broadcast" not in _plan(batch.anomalous_readings(spark, tables_dir))
+
+
+def test_freshness_audit_sends_no_readings_to_the_driver(spark, tables_dir):
+    assert "Broadcast" not in _plan(batch.reply_freshness_audit(spark, tables_dir))
