@@ -322,3 +322,7 @@ def test_anomalies_send_no_readings_to_the_driver(spark, tables_dir):
 
 def test_freshness_audit_sends_no_readings_to_the_driver(spark, tables_dir):
     assert "Broadcast" not in _plan(batch.reply_freshness_audit(spark, tables_dir))
+
+
+def test_freshness_lag_sends_no_readings_to_the_driver(spark, tables_dir):
+    assert "Broadcast" not in _plan(batch.report_freshness_lag(spark, tables_dir))
