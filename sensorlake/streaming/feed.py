@@ -58,6 +58,27 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+LEAST_STATE_PARTITIONS = 8
+
+
+def start_stateful(spark: SparkSession, writer, available_now: bool, interval: str | None) -> StreamingQuery:
+    """Start a query that keeps state, in no more partitions than the application has cores.
+
+    Every micro-batch opens and saves the state of each partition, however few rows
+    came, so further ones only cost time.  A restarted query keeps the number
+    recorded in its checkpoint, and the session keeps its own setting.
+    """
+    asked = spark.conf.get(PARTITIONS_CONF)
+    # Executors may still be joining, so a few partitions are always allowed.
+    useful = max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(PARTITIONS_CONF, str(min(int(asked), useful)))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set(PARTITIONS_CONF, asked)
+
+
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -353,7 +374,7 @@ def start_window_feed(
     else:
         raise ValueError("mode must be complete, update or append")
     writer = writer.option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return start_stateful(envelopes.sparkSession, writer, available_now, interval)
 
 
 def read_window_output(spark: SparkSession, output_root: str, mode: str) -> DataFrame:

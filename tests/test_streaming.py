@@ -6,6 +6,7 @@ import json
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import decode, latest
@@ -182,3 +183,20 @@ def test_windowed_feeds_of_an_empty_topic_are_empty(spark, scratch):
         feed.start_window_feed(stream_topic(spark, f"{scratch}/landing"), f"{scratch}/{mode}", f"{scratch}/ck-{mode}",
                                mode=mode, available_now=True).awaitTermination()
         assert feed.read_window_output(spark, f"{scratch}/{mode}", mode).collect() == []
+
+
+@pytest.mark.parametrize("start", [
+    feed.start_window_feed,
+])
+def test_state_has_no_more_partitions_than_cores_can_use(spark, scratch, start):
+    asked = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _land(spark, f"{scratch}/landing", [_reading("e", "a", "m", 1.0, 5, 0)])
+        query = start(stream_topic(spark, f"{scratch}/landing"), f"{scratch}/table", f"{scratch}/ck", available_now=True)
+        query.awaitTermination()
+        partitions = {s["numShufflePartitions"] for p in query.recentProgress for s in json.loads(p.json)["stateOperators"]}
+        assert partitions == {max(8, spark.sparkContext.defaultParallelism)}
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", asked)
