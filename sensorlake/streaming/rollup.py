@@ -17,7 +17,7 @@ from ..operators import decode
 from ..operators.history import hour_start, is_finite
 from ..schemas import READING_COLUMNS
 from ..sources.batches import append_batch, read_batches
-from .feed import _default_state_store, _trigger
+from .feed import _default_state_store, start_stateful
 
 HOUR = ("environmentName", "metric", "hour_start")
 _TABLE = "hours"
@@ -51,7 +51,7 @@ def start_rollup(
         append_batch(batch.sparkSession, root, number, {_TABLE: (batch, ())})
 
     writer = hours.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return start_stateful(envelopes.sparkSession, writer, available_now, interval)
 
 
 def read_hours(spark: SparkSession, root: str) -> DataFrame:

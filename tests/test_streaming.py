@@ -13,7 +13,7 @@ from sensorlake.operators import decode, latest
 from sensorlake.plans import batch
 from sensorlake.schemas import ARCHIVE_ROW, ENVELOPE
 from sensorlake.sources import read_partitioned, read_topic, stream_topic
-from sensorlake.streaming import feed, report
+from sensorlake.streaming import feed, report, rollup
 
 from .helpers import bag
 
@@ -187,6 +187,7 @@ def test_windowed_feeds_of_an_empty_topic_are_empty(spark, scratch):
 
 @pytest.mark.parametrize("start", [
     feed.start_window_feed,
+    rollup.start_rollup,
 ])
 def test_state_has_no_more_partitions_than_cores_can_use(spark, scratch, start):
     asked = spark.conf.get("spark.sql.shuffle.partitions")
