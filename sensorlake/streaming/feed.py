@@ -169,7 +169,7 @@ def start_latest_feed(
         .foreachBatch(_append_batch(state_root, ("environmentName",), look_after))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    return start_stateful(spark, writer, available_now, interval)
 
 
 COMPACTED = "_compacted"

@@ -188,6 +188,7 @@ def test_windowed_feeds_of_an_empty_topic_are_empty(spark, scratch):
 @pytest.mark.parametrize("start", [
     feed.start_window_feed,
     rollup.start_rollup,
+    feed.start_latest_feed,
 ])
 def test_state_has_no_more_partitions_than_cores_can_use(spark, scratch, start):
     asked = spark.conf.get("spark.sql.shuffle.partitions")
