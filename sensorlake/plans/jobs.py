@@ -388,8 +388,9 @@ def upsert_day(spark: SparkSession, root: str, arrivals: DataFrame, day: date) -
     """Commit one day's latest readings on top of the state under ``root``; False if the day is there already.
 
     Only what arrived is written; :func:`daily_state` lets the newer row of each series win.
+    It reads whole days, so environments get no folders of their own.
     """
-    return append_batch(spark, root, day.toordinal(), {"state": (latest.latest_per_series(arrivals), ("environmentName",))})
+    return append_batch(spark, root, day.toordinal(), {"state": (latest.latest_per_series(arrivals), ())})
 
 
 def daily_state(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +401,7 @@ def daily_state(spark: SparkSession, root: str) -> DataFrame:
 def incremental_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start from the archive's latest rows, then fold in each UTC arrival day of valid readings in order."""
     root = fresh_dir(spark, "daily-upsert")
-    append_batch(spark, f"{root}/state", 0, {"state": (latest.latest_per_series(T.archive(spark, tables_dir)), ("environmentName",))})
+    append_batch(spark, f"{root}/state", 0, {"state": (latest.latest_per_series(T.archive(spark, tables_dir)), ())})
     # Stage the arrivals once, partitioned by day, so each day's merge reads one partition.
     arrivals_root = f"{root}/arrivals"
     rows = T.readings(spark, tables_dir).withColumn("day", utc_day_of_timestamp(F.col("recordTime")))

@@ -345,3 +345,13 @@ def test_bucketed_state_is_not_shuffled_for_reports(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.sql("DROP TABLE made_up_state")
+
+
+def test_daily_upsert_writes_no_folder_for_each_environment(spark, scratch):
+    day = date(2026, 5, 1)
+    arrivals = spark.range(50).selectExpr("concat('e', id) AS environmentName", "'d' AS deviceName", "'m' AS metric",
+                                          "CAST(id AS DOUBLE) AS value", "id AS timestamp").coalesce(1)
+    assert jobs.upsert_day(spark, scratch, arrivals, day)
+    assert not jobs.upsert_day(spark, scratch, arrivals, day)
+    assert len(list(Path(scratch).rglob("*.parquet"))) <= 8
+    assert jobs.daily_state(spark, scratch).count() == 50
