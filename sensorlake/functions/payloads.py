@@ -80,16 +80,21 @@ def parsed_value(payload: Column, parsed: Column) -> Column:
 def with_parsed(df: DataFrame, payload: str, names: Sequence[str], alias: str = "_p") -> DataFrame:
     """``df`` plus column ``alias``: ``payload`` parsed once per row into a struct of variant fields.
 
-    The struct is null when the payload is not a JSON object.  The parse is
-    produced by a one-element generator, a plan node that filters cannot be
-    pushed through.  Without it the optimizer substitutes the parse expression
-    into every predicate that checks a field, and each record would be parsed
-    once per check, before any repartitioning.
+    The struct is null when the payload is not a JSON object.  The parse and the
+    check that it took in the whole payload are each produced by a one-element
+    generator, a plan node that filters cannot be pushed through.  Without them
+    the optimizer substitutes both expressions into every predicate that checks a
+    field, and each record would be parsed, hashed and searched once per check,
+    before any repartitioning.
     """
     fields = ", ".join(f"`{n}`: VARIANT" for n in names)
     parsed = parse_strictly(F.col(payload), f"STRUCT<{fields}>")
-    once = df.select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
-    return once.withColumn(alias, parsed_value(F.col(payload), F.col(alias)))
+    once = df.select("*", _computed_once(parsed, alias))
+    return once.select(*df.columns, _computed_once(parsed_value(F.col(payload), F.col(alias)), alias))
+
+
+def _computed_once(value: Column, alias: str) -> Column:
+    return F.inline(F.array(F.struct(value.alias(alias))))
 
 
 def is_empty(payload: Column) -> Column:

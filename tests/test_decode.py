@@ -154,3 +154,9 @@ def test_a_payload_cannot_close_the_parser_s_wrapper(spark):
     assert [r.cid for r in decode.decode_requests(_envelopes(spark, [c.encode() for c in cids])).collect()] == ["c"]
     keys = decode.decode_reading_keys(_envelopes(spark, [None], [b'{"environmentName":"e","deviceName":"d"}],"z":[0']))
     assert keys.first().environmentName is None
+
+
+def test_a_payload_is_checked_once_however_many_fields_are(spark):
+    # The plan names the search for a closed wrapper once per time that it runs on a record.
+    readings = decode.valid_readings(_envelopes(spark, [b"{}"]), decode.SKIP)
+    assert readings._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
