@@ -355,3 +355,13 @@ def test_daily_upsert_writes_no_folder_for_each_environment(spark, scratch):
     assert not jobs.upsert_day(spark, scratch, arrivals, day)
     assert len(list(Path(scratch).rglob("*.parquet"))) <= 8
     assert jobs.daily_state(spark, scratch).count() == 50
+
+
+def _files(root, pattern="*.parquet"):
+    return [p for p in Path(root).rglob(pattern) if p.is_file()]
+
+
+def test_cleanup_makes_no_folder_for_each_environment(spark, scratch, monkeypatch, data_root):
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, label: f"{scratch}/{label}")
+    assert jobs.live_cleanup_job(spark, f"{data_root}/sf0.001").count() > 0
+    assert _files(scratch) and not list(Path(scratch).rglob("environmentName=*"))
