@@ -303,8 +303,9 @@ def unify_environments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         latest.latest_struct().alias("latest"), F.sort_array(F.collect_set("originalName")).alias("original_names"))
     append_batch(spark, root, 0, {
         "names": (names, ()),
-        "archive": (archive, ("event_date", "environmentName")),
-        "state": (state.select(*SERIES, "latest.value", "latest.timestamp", "original_names"), ("environmentName",)),
+        # Sorted into files by environment; a folder for each and every day would hold a few rows only.
+        "archive": (archive, ("event_date",)),
+        "state": (state.select(*SERIES, "latest.value", "latest.timestamp", "original_names"), ()),
     })
     return read_batches(spark, root, "state", UNIFIED)
 

@@ -365,3 +365,9 @@ def test_cleanup_makes_no_folder_for_each_environment(spark, scratch, monkeypatc
     monkeypatch.setattr(jobs, "fresh_dir", lambda spark, label: f"{scratch}/{label}")
     assert jobs.live_cleanup_job(spark, f"{data_root}/sf0.001").count() > 0
     assert _files(scratch) and not list(Path(scratch).rglob("environmentName=*"))
+
+
+def test_unified_tables_have_no_folder_for_each_environment(spark, scratch, monkeypatch, data_root):
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, label: f"{scratch}/{label}")
+    assert jobs.unify_environments_job(spark, f"{data_root}/sf0.001").count() > 0
+    assert _files(scratch) and not list(Path(scratch).rglob("environmentName=*"))
