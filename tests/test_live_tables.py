@@ -371,3 +371,15 @@ def test_unified_tables_have_no_folder_for_each_environment(spark, scratch, monk
     monkeypatch.setattr(jobs, "fresh_dir", lambda spark, label: f"{scratch}/{label}")
     assert jobs.unify_environments_job(spark, f"{data_root}/sf0.001").count() > 0
     assert _files(scratch) and not list(Path(scratch).rglob("environmentName=*"))
+
+
+def test_compacted_arrivals_are_dealt_out_before_decoding(spark, data_root, monkeypatch):
+    plans, start = [], ingest.start_ingest
+
+    def noted(envelopes, *args, **kwargs):
+        plans.append(envelopes._jdf.queryExecution().logical().toString())
+        return start(envelopes, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "start_ingest", noted)
+    assert jobs.archive_compaction_job(spark, f"{data_root}/sf0.001").count() > 0
+    assert plans and all("Repartition" in plan for plan in plans)
