@@ -39,7 +39,8 @@ def replay_daily(
     by_day = spark.read.schema(T.StructType([*ENVELOPE.fields, T.StructField("bus_day", T.DateType())])).parquet(days_root)
     for (day,) in by_day.select("bus_day").distinct().orderBy("bus_day").collect():  # bounded by the calendar
         by_day.where(F.col("bus_day").eqNullSafe(F.lit(day))).drop("bus_day").write.mode("append").parquet(landing)
-        query = start(stream_topic(spark, landing))
+        # A day may be one file and so one task; its records are dealt out before they are decoded.
+        query = start(stream_topic(spark, landing, spread_to=spark.sparkContext.defaultParallelism))
         query.awaitTermination()
         if after:
             after(day)

@@ -15,6 +15,7 @@ from sensorlake.sources import read_topic, stream_topic, tables
 from sensorlake.sources.batches import append_batch, read_batches
 from sensorlake.sources.storage import remove_made
 from sensorlake.streaming import cleanup, compaction, feed, ingest, report, resume, rollup
+from sensorlake.streaming.replay import replay_daily
 
 from .helpers import bag
 from .test_sql_equivalents import run_sql
@@ -373,6 +374,18 @@ def test_unified_tables_have_no_folder_for_each_environment(spark, scratch, monk
     assert _files(scratch) and not list(Path(scratch).rglob("environmentName=*"))
 
 
+def test_replayed_days_are_dealt_out_before_decoding(spark, scratch):
+    _land(spark, f"{scratch}/topic", [_reading("e", "d", "m", 1.0, 1_700_000_000, 0)])
+    plans = []
+
+    def start(stream):
+        plans.append(stream._jdf.queryExecution().logical().toString())
+        return feed.start_archive(stream, f"{scratch}/archive", f"{scratch}/ck", available_now=True)
+
+    replay_daily(read_topic(spark, f"{scratch}/topic"), f"{scratch}/replay", start)
+    assert plans and all("Repartition" in plan for plan in plans)
+
+
 def test_compacted_arrivals_are_dealt_out_before_decoding(spark, data_root, monkeypatch):
     plans, start = [], ingest.start_ingest
 
