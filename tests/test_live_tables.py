@@ -374,6 +374,17 @@ def test_unified_tables_have_no_folder_for_each_environment(spark, scratch, monk
     assert _files(scratch) and not list(Path(scratch).rglob("environmentName=*"))
 
 
+def test_several_tasks_write_the_folders_of_a_state_table(spark, scratch):
+    rows = spark.range(40).selectExpr("concat('e', id) AS environmentName", "'d' AS deviceName", "'m' AS metric",
+                                      "CAST(id AS DOUBLE) AS value", "id AS timestamp")
+    ingest.append_state(rows, f"{scratch}/ingest", 0)
+    feed._append_batch(f"{scratch}/feed", ("environmentName",))(rows, 0)
+    for root in ("ingest", "feed"):
+        files = _files(f"{scratch}/{root}")
+        assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
+        assert feed.read_state(spark, f"{scratch}/{root}").count() == 40
+
+
 def test_replayed_days_are_dealt_out_before_decoding(spark, scratch):
     _land(spark, f"{scratch}/topic", [_reading("e", "d", "m", 1.0, 1_700_000_000, 0)])
     plans = []
