@@ -62,7 +62,7 @@ def read_positions(spark: SparkSession, snapshot: str) -> dict[int, int]:
 
 def start_from_snapshot(
     envelopes: DataFrame, snapshot: str, state_root: str, checkpoint: str, on_invalid: str = decode.FAIL,
-    available_now: bool = False, interval: str | None = None,
+    available_now: bool = False, interval: str | None = None, by_environment: bool = True,
 ) -> StreamingQuery:
     """Start the latest-value feed with a new checkpoint from ``snapshot`` and the positions stored with it.
 
@@ -71,7 +71,7 @@ def start_from_snapshot(
     snapshot must stay as long as the checkpoint does.
     """
     later = envelopes.where(from_positions(read_positions(envelopes.sparkSession, snapshot)))
-    return start_latest_feed(later, state_root, checkpoint, on_invalid, available_now, interval, snapshot=snapshot)
+    return start_latest_feed(later, state_root, checkpoint, on_invalid, available_now, interval, snapshot=snapshot, by_environment=by_environment)
 
 
 def lost_rows(spark: SparkSession, state_root: str, checkpoint: str) -> DataFrame:
@@ -87,14 +87,14 @@ def lost_rows(spark: SparkSession, state_root: str, checkpoint: str) -> DataFram
     return remembered.join(table, list(SERIES), "left").where(~same)
 
 
-def restore_state(spark: SparkSession, state_root: str, checkpoint: str) -> DataFrame:
+def restore_state(spark: SparkSession, state_root: str, checkpoint: str, by_environment: bool = True) -> DataFrame:
     """Append what :func:`lost_rows` finds to the state table and return it.  No topic is read; a second run finds nothing.
 
-    To be run while the feed rests.
+    To be run while the feed rests, with ``by_environment`` as the feed has it.
     """
     lost = cut_lineage(lost_rows(spark, state_root, checkpoint))
     newest = spark.read.format("state-metadata").load(checkpoint).agg(F.max("maxBatchId")).first()[0]
     if not lost.isEmpty():
         # The newest batch is never covered by a compacted base, so readers see the rows at once.
-        append_state(lost.select(*READING_COLUMNS), state_root, newest, again=True)
+        append_state(lost.select(*READING_COLUMNS), state_root, newest, again=True, by_environment=by_environment)
     return lost

@@ -261,6 +261,19 @@ def test_lost_state_comes_back_from_the_checkpoint(spark, scratch):
     assert resume.restore_state(spark, damaged, f"{scratch}/ck").collect() == []
 
 
+def test_state_without_environment_folders_is_read_and_restored(spark, scratch):
+    _land(spark, f"{scratch}/landing", [_reading(f"~kept-{i}", "d", "m", float(i), i, i) for i in range(20)])
+    feed.start_latest_feed(stream_topic(spark, f"{scratch}/landing"), f"{scratch}/state", f"{scratch}/ck", available_now=True,
+                           view="plain_state", by_environment=False).awaitTermination()
+    assert _files(f"{scratch}/state") and not list(Path(f"{scratch}/state").rglob("environmentName=*"))
+    assert spark.table("global_temp.plain_state").count() == 20
+    whole = bag(feed.read_state(spark, f"{scratch}/state").collect())
+    damaged = f"{scratch}/damaged"
+    spark.read.parquet(f"{scratch}/state").where("deviceName = 'd' AND timestamp <> 7").write.partitionBy("batch_id").parquet(damaged)
+    assert [r.timestamp for r in resume.restore_state(spark, damaged, f"{scratch}/ck", by_environment=False).collect()] == [7]
+    assert bag(feed.read_state(spark, damaged).collect()) == whole
+
+
 def test_rollup_publishes_changed_hours_only(spark, scratch):
     def run(*rows):
         _land(spark, f"{scratch}/landing", list(rows))
