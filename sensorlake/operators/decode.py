@@ -87,11 +87,12 @@ def rejected_records(envelopes: DataFrame) -> DataFrame:
 
 def reading_rejects(envelopes: DataFrame) -> DataFrame:
     """Quarantine rows for records that are not valid readings: partition, offset, reason, payload."""
-    return (
-        classify_readings(envelopes)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "reason", "payload")
-    )
+    return quarantined(classify_readings(envelopes))
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    """Quarantine rows of readings-topic records that :func:`classify_readings` has decoded."""
+    return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "payload")
 
 
 def classify_requests(envelopes: DataFrame) -> DataFrame:

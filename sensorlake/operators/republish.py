@@ -26,7 +26,12 @@ def rekeyed_messages(readings: DataFrame, requests: DataFrame, partitions: int)
     from 0 without gaps; they are numbered in ranges, so a busy partition is not
     sorted by one task.
     """
-    records = _keyed(classify_readings(readings), "payload", "recordTime", "environmentName", "deviceName").unionByName(
+    return rekeyed_records(classify_readings(readings), requests, partitions)
+
+
+def rekeyed_records(readings: DataFrame, requests: DataFrame, partitions: int) -> DataFrame:
+    """Like :func:`rekeyed_messages`, with readings that :func:`classify_readings` has decoded."""
+    records = _keyed(readings, "payload", "recordTime", "environmentName", "deviceName").unionByName(
         _keyed(classify_requests(requests), "value", "requestedAt", "environmentName"))
     placed = records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
     numbered = rank_within(placed, ["topic", "partition"], _POSITION)

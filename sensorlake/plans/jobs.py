@@ -20,7 +20,7 @@ from ..functions.time import utc_day_of_seconds, utc_day_of_timestamp
 from ..operators import decode, encode, latest, repair, reports
 from ..operators.names import preferred_names, rename_environments
 from ..operators.replies import replay_replies, reply_differences
-from ..operators.republish import rekeyed_messages
+from ..operators.republish import rekeyed_records
 from ..schemas import ARCHIVE_ROW, ENVELOPE, ITEMS, READING, READING_COLUMNS, SERIES, STATE_ROW
 from ..sources import fresh_dir, read_current, read_partitioned, read_readings, read_topic, stream_topic, write_version
 from ..sources.batches import append_batch, read_batches
@@ -377,10 +377,15 @@ def republish_topics_job(spark: SparkSession, tables_dir: str, partitions: int =
     service can read; records that are not valid go to quarantine tables.
     """
     root = fresh_dir(spark, "republish")
-    readings, requests = T.reading_feed(spark, tables_dir), T.request_feed(spark, tables_dir)
-    decode.reading_rejects(readings).write.parquet(f"{root}/rejected-readings")
+    requests = T.request_feed(spark, tables_dir)
+    # Decoded once for the quarantine and the new topic, whose ranges need a second read.
+    decoded = decode.classify_readings(T.reading_feed(spark, tables_dir)).select(
+        "payload", "topic", "partition", "offset", "recordTime", "reason", "environmentName", "deviceName")
+    decoded.write.parquet(f"{root}/decoded")
+    readings = spark.read.schema(decoded.schema).parquet(f"{root}/decoded")
+    decode.quarantined(readings).write.parquet(f"{root}/rejected-readings")
     decode.request_rejects(requests).write.parquet(f"{root}/rejected-requests")
-    moved = rekeyed_messages(readings, requests, partitions)
+    moved = rekeyed_records(readings, requests, partitions)
     moved.withColumn("folder", F.col("topic")).write.partitionBy("folder").parquet(f"{root}/topics")
     return read_partitioned(spark, f"{root}/topics", MOVED).select(
         "topic", "source_partition", "source_offset", "key", "value", "timestamp", "partition", "offset")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from sensorlake.operators import decode, history, repair
+from sensorlake.operators import decode, history, repair, republish
 from sensorlake.operators.republish import rekeyed_messages
 from sensorlake.plans import jobs
 from sensorlake.schemas import ENVELOPE, READING
@@ -90,6 +90,19 @@ def test_moved_messages_keep_their_order_and_leave_no_gap(spark):
     assert [bytes(r.key) for r in moved if r.topic == "requests"] == [b'{"environmentName":"a \\"b\\""}']
 
 
+def test_republishing_decodes_readings_once(spark, data_root, monkeypatch):
+    decoded, classify = [], decode.classify_readings
+
+    def noted(envelopes):
+        decoded.append(envelopes)
+        return classify(envelopes)
+
+    monkeypatch.setattr(decode, "classify_readings", noted)
+    monkeypatch.setattr(republish, "classify_readings", noted)
+    assert jobs.republish_topics_job(spark, f"{data_root}/sf0.001").count() > 0
+    assert len(decoded) == 1
+
+
 def test_two_tables_with_the_same_latest_rows_do_not_differ(spark):
     one = _readings(spark, ("a", 1.0, 5), ("a", 2.0, 4), (None, float("nan"), 1), ("b", None, 1), ("c", 0.0, 1))
     other = _readings(spark, ("a", 1.0, 5), ("a", 1.0, 5), (None, float("nan"), 1), ("b", None, 1), ("c", -0.0, 1))
