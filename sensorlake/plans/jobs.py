@@ -73,12 +73,12 @@ def _await(*queries) -> None:
             raise q.exception()
 
 
-def run_latest_feed(spark: SparkSession, feed_location: str, root: str) -> str:
+def run_latest_feed(spark: SparkSession, feed_location: str, root: str, by_environment: bool = True) -> str:
     """Run the latest-value feed and its quarantine over all available records; returns the state root."""
     state_root = f"{root}/state"
     q1 = feed_jobs.start_latest_feed(
         _topic_stream(spark, feed_location), state_root, f"{root}/checkpoints/feed",
-        on_invalid=decode.SKIP, available_now=True
+        on_invalid=decode.SKIP, available_now=True, by_environment=by_environment
     )
     q2 = feed_jobs.start_quarantine(
         _topic_stream(spark, feed_location), f"{root}/quarantine", f"{root}/checkpoints/quarantine", available_now=True
