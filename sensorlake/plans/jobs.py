@@ -264,10 +264,10 @@ def feed_resume_job(spark: SparkSession, tables_dir: str, snapshot_time: datetim
     positions = resume.positions_at(records, snapshot_time)
     later = resume.from_positions(positions)
     _await(feed_jobs.start_latest_feed(_topic_stream(spark, topic).where(~later), f"{root}/earlier", f"{root}/checkpoints/earlier",
-                                       decode.SKIP, available_now=True))
+                                       decode.SKIP, available_now=True, by_environment=False))
     snapshot = resume.write_snapshot(feed_jobs.read_state(spark, f"{root}/earlier"), positions, f"{root}/snapshots")
     _await(resume.start_from_snapshot(_topic_stream(spark, topic), snapshot, f"{root}/state", f"{root}/checkpoints/feed",
-                                      decode.SKIP, available_now=True))
+                                      decode.SKIP, available_now=True, by_environment=False))
     before = spark.read.schema(READING).parquet(snapshot).select(*SERIES, F.col("timestamp").alias("snapshot_timestamp"))
     resumed = decode.valid_readings(records.where(later), decode.SKIP).groupBy(*SERIES).agg(F.count("*").alias("resumed_readings"))
     return feed_jobs.read_state(spark, f"{root}/state").join(before, list(SERIES), "left").join(

@@ -274,6 +274,12 @@ def test_state_without_environment_folders_is_read_and_restored(spark, scratch):
     assert bag(feed.read_state(spark, damaged).collect()) == whole
 
 
+def test_resumed_feed_makes_no_folder_for_each_environment(spark, scratch, monkeypatch, data_root):
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, label: f"{scratch}/{label}")
+    assert jobs.feed_resume_job(spark, f"{data_root}/sf0.001").count() > 0
+    assert _files(scratch) and not list(Path(scratch).rglob("environmentName=*"))
+
+
 def test_rollup_publishes_changed_hours_only(spark, scratch):
     def run(*rows):
         _land(spark, f"{scratch}/landing", list(rows))
