@@ -280,6 +280,15 @@ def test_resumed_feed_makes_no_folder_for_each_environment(spark, scratch, monke
     assert _files(scratch) and not list(Path(scratch).rglob("environmentName=*"))
 
 
+def test_ingest_holds_the_payloads_of_rejected_records_only(spark, scratch):
+    broken = (None, b"{", "sensor-readings", 0, 1, T0, 0)  # made up for the test
+    _land(spark, f"{scratch}/landing", [_reading("e", "a", "m", 1.0, 5, 0), broken])
+    held = ingest.decoded_records(read_topic(spark, f"{scratch}/landing"))
+    assert {"key", "topic"}.isdisjoint(held.columns)
+    assert {r.offset: (r.environmentName, r.reason, r.payload) for r in held.collect()} == {
+        0: ("e", None, None), 1: (None, "not_json", bytearray(b"{"))}
+
+
 def test_rollup_publishes_changed_hours_only(spark, scratch):
     def run(*rows):
         _land(spark, f"{scratch}/landing", list(rows))
