@@ -30,7 +30,7 @@ def _greatest_by_time(readings: DataFrame, time: Column) -> DataFrame:
     The series is one column, so that a null device equals itself in joins.
     """
     rows = readings.groupBy(F.struct(*SERIES).alias("series"), time.alias("at")).agg(F.max("value").alias("value"))
-    return cut_lineage(rows.withColumn("day", floor_div(F.col("at"), SECONDS_PER_DAY)))
+    return rows.withColumn("day", floor_div(F.col("at"), SECONDS_PER_DAY))
 
 
 def status_history(readings: DataFrame) -> DataFrame:
@@ -40,12 +40,15 @@ def status_history(readings: DataFrame) -> DataFrame:
     ``readings`` counts distinct timestamps.  Null equals null and NaN equals NaN.
     """
     in_day = Window.partitionBy("series", "day").orderBy("at")
-    rows = (
+    marked = (
         _greatest_by_time(readings, F.col("timestamp"))
         .withColumn("previous", F.lag(F.struct("value")).over(in_day))
         .withColumn("changed", F.col("previous").isNotNull() & ~F.col("previous.value").eqNullSafe(F.col("value")))
         .withColumn("changes", F.sum(F.col("changed").cast("long")).over(in_day))
     )
+    # One row for each stretch of equal values in a day.  Both uses below read these, not the sorted readings.
+    rows = cut_lineage(marked.groupBy("series", "day", "changes").agg(
+        F.min("at").alias("at"), F.max("value").alias("value"), F.count(F.lit(1)).alias("readings")))
     by_day = Window.partitionBy("series").orderBy("day")
     days = (
         rows.groupBy("series", "day")
@@ -60,11 +63,11 @@ def status_history(readings: DataFrame) -> DataFrame:
     )
     number = F.col("number") + F.col("changes")
     own = F.struct(number.alias("period"), F.col("at").alias("valid_from"), F.lit(None).cast("long").alias("valid_to"),
-                   F.col("value").alias("value"), F.lit(1).alias("readings"))
+                   F.col("value").alias("value"), F.col("readings").alias("readings"))
     # A period's first row also ends the period before it.
     ends_previous = F.struct((number - 1).alias("period"), F.lit(None).cast("long").alias("valid_from"),
-                             F.col("at").alias("valid_to"), F.lit(None).cast("double").alias("value"), F.lit(0).alias("readings"))
-    starts = (F.col("changed") | (F.col("previous").isNull() & F.col("opens"))) & (number > 1)
+                             F.col("at").alias("valid_to"), F.lit(None).cast("double").alias("value"), F.lit(0).cast("long").alias("readings"))
+    starts = ((F.col("changes") > 0) | F.col("opens")) & (number > 1)
     return (
         rows.join(days, ["series", "day"])
         .select("series", F.inline(F.when(starts, F.array(own, ends_previous)).otherwise(F.array(own))))
@@ -84,7 +87,7 @@ def time_weighted_daily_means(readings: DataFrame, max_hold: int = SECONDS_PER_D
     """
     if not 0 < max_hold <= SECONDS_PER_DAY:
         raise ValueError("max_hold must be between 1 second and a day")
-    rows = _greatest_by_time(readings.where(is_finite(F.col("value"))), plain_seconds(F.col("timestamp")))
+    rows = cut_lineage(_greatest_by_time(readings.where(is_finite(F.col("value"))), plain_seconds(F.col("timestamp"))))
     # The first reading of a day ends the last value of the day before; a longer silence exceeds max_hold.
     next_day = rows.groupBy("series", "day").agg(F.min("at").alias("at")).select(
         "series", "at", F.lit(None).cast("double").alias("value"), (F.col("day") - 1).alias("day"))

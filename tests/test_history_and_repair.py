@@ -41,6 +41,12 @@ def test_periods_run_on_over_days_and_close_where_the_value_changes(spark):
         (None, 7, 2 * DAY, None, 2), (None, 2 * DAY, None, nan, 2)])
 
 
+def test_history_sorts_readings_once(spark):
+    found = history.status_history(_readings(spark, ("a", 1.0, 10), ("a", 2.0, 20)))
+    # What is left works on stretches of equal values; only the days of a series are put in order.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") <= 2
+
+
 def test_values_count_for_as_long_as_they_hold(spark):
     rows = _readings(spark, ("a", 10.0, DAY - 100), ("a", 20.0, DAY + 300), ("a", None, DAY + 400), ("b", 1.0, 5_000_000 * DAY))
     found = history.time_weighted_daily_means(rows).where("deviceName = 'a'")
