@@ -77,6 +77,10 @@ def parsed_value(payload: Column, parsed: Column) -> Column:
     return F.when(whole, F.get(parsed.getField("value"), F.lit(0)))
 
 
+def _parse_fields(payload: Column, names: Sequence[str]) -> Column:
+    return parse_strictly(payload, "STRUCT<" + ", ".join(f"`{n}`: VARIANT" for n in names) + ">")
+
+
 def with_parsed(df: DataFrame, payload: str, names: Sequence[str], alias: str = "_p") -> DataFrame:
     """``df`` plus column ``alias``: ``payload`` parsed once per row into a struct of variant fields.
 
@@ -87,14 +91,72 @@ def with_parsed(df: DataFrame, payload: str, names: Sequence[str], alias: str =
     field, and each record would be parsed, hashed and searched once per check,
     before any repartitioning.
     """
-    fields = ", ".join(f"`{n}`: VARIANT" for n in names)
-    parsed = parse_strictly(F.col(payload), f"STRUCT<{fields}>")
-    once = df.select("*", _computed_once(parsed, alias))
-    return once.select(*df.columns, _computed_once(parsed_value(F.col(payload), F.col(alias)), alias))
+    parsed = _parse_fields(F.col(payload), names)
+    once = df.select("*", computed_once(parsed.alias(alias)))
+    return once.select(*df.columns, computed_once(parsed_value(F.col(payload), F.col(alias)).alias(alias)))
+
+
+_SQL_TYPES = {STRING: "STRING", NUMBER: "DOUBLE", INTEGER: "BIGINT"}
+_NUMBER_CHARACTERS = "0123456789+-.eE,} \t\r\n"
+
+
+def _surely_string(field: Column) -> Column:
+    """False if a column of strings may hold this for a number, a truth value, an object or an array of the payload."""
+    first = F.substring(field, 1, 1)
+    maybe_number = first.isin(*_NUMBER_CHARACTERS) & (F.translate(field, _NUMBER_CHARACTERS, "") == "")
+    return ~(first.isin('"', "{", "[") | maybe_number | field.isin(
+        "true", "false", *[sign + name for sign in ("", "+", "-") for name in ("NaN", "INF", "Infinity")]))
+
+
+def with_plain_fields(df: DataFrame, payload: str, spec: Sequence[tuple[str, str]], alias: str = "_plain") -> DataFrame:
+    """``df`` plus column ``alias``: the typed fields of payloads that plainly fit ``spec``, null for all others.
+
+    A typed parse is several times as fast as :func:`with_parsed` and the checks of
+    each field, but it turns numbers into strings and the text "NaN" into a number.
+    So a payload where that may have happened is not plain, nor is one with a
+    closing bracket, which might end the array that it is read in.
+
+    Filters on the fields would repeat the parse, see :func:`computed_once`.
+    """
+    text = F.col(payload).cast("string")
+    fields = ", ".join(f"`{name}`: {_SQL_TYPES[kind]}" for name, kind in spec)
+    read = F.from_json(F.concat(F.lit('{"value":['), text, F.lit("]}")),
+                       f"value ARRAY<STRUCT<{fields}>>, `{_CORRUPT}` STRING", _PARSE_OPTIONS)
+    values = F.col(alias).getField("value")
+    found = F.get(values, F.lit(0))
+    plain = (F.col(alias).getField(_CORRUPT).isNull() & (F.size(values) == 1) & ~text.contains("]")
+             & F.call_function("is_valid_utf8", F.col(payload)))
+    typed_fields = []
+    for name, kind in spec:
+        field = found.getField(name)
+        plain &= field.isNotNull()
+        if kind == STRING:
+            plain &= _surely_string(field)
+        if kind == NUMBER:
+            plain &= F.abs(field) < F.lit(float("inf"))  # NaN is greater than infinity
+            field = F.when(field == 0, F.lit(0.0)).otherwise(field)  # no negative zero
+        typed_fields.append(field.alias(name))
+    return df.withColumn(alias, read).withColumn(alias, F.when(plain, F.struct(*typed_fields)))
+
 
+def with_checked_fields(df: DataFrame, payload: str, spec: Sequence[tuple[str, str]]) -> DataFrame:
+    """``df`` plus the rejection ``reason`` of each payload (null when it fits ``spec``) and its typed fields.
 
-def _computed_once(value: Column, alias: str) -> Column:
-    return F.inline(F.array(F.struct(value.alias(alias))))
+    Most payloads are plain; only the others are parsed and checked field by field.
+    """
+    plain, other, p = F.col("_plain"), F.col("_other"), F.col("_p")
+    names = [name for name, _ in spec]
+    read = with_plain_fields(df, payload, spec).withColumn("_other", F.when(plain.isNull(), F.col(payload)))
+    read = read.withColumn("_p", _parse_fields(other, names)).withColumn("_p", parsed_value(other, p))
+    fields = [F.when(plain.isNull(), field).otherwise(plain.getField(name)).alias(name)
+              for name, field in zip(names, decoded_fields(p, spec))]
+    checked = read.withColumn("_checked", F.struct(F.when(plain.isNull(), rejection_reason(other, p, spec)).alias("reason"), *fields))
+    return checked.select(*df.columns, F.inline(F.array("_checked")))
+
+
+def computed_once(*values: Column) -> Column:
+    """The named ``values`` as columns that no filter is pushed through, so that it does not compute them again."""
+    return F.inline(F.array(F.struct(*values)))
 
 
 def is_empty(payload: Column) -> Column:

@@ -28,19 +28,11 @@ def classify_readings(envelopes: DataFrame) -> DataFrame:
     Keeps the envelope columns ``key``, ``partition``, ``offset``, the raw
     ``value`` as ``payload`` and the record ``timestamp`` as ``recordTime``.
     """
-    staged = P.with_parsed(
-        envelopes.select(
-            "key", F.col("value").alias("payload"), "topic", "partition", "offset",
-            F.col("timestamp").alias("recordTime"),
-        ),
-        "payload", _READING_NAMES,
-    )
-    p = F.col("_p")
-    return staged.select(
-        "key", "payload", "topic", "partition", "offset", "recordTime",
-        P.rejection_reason(F.col("payload"), p, P.READING_SPEC).alias("reason"),
-        *P.decoded_fields(p, P.READING_SPEC),
+    records = envelopes.select(
+        "key", F.col("value").alias("payload"), "topic", "partition", "offset",
+        F.col("timestamp").alias("recordTime"),
     )
+    return P.with_checked_fields(records, "payload", P.READING_SPEC)
 
 
 def valid_readings(envelopes: DataFrame, on_invalid: str = FAIL) -> DataFrame:

@@ -35,6 +35,32 @@ def test_decode_readings_matches_rules(spark, tables_dir):
     assert got == expected
 
 
+def test_readings_are_decoded_in_one_generated_step(spark):
+    plan = decode.valid_readings(_envelopes(spark, [b"{}"]).repartition(2), decode.SKIP)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate ") == 1
+
+
+def test_fast_decoding_keeps_the_type_rules(spark):
+    # Payloads made up for this test: what a typed parse alone would take for valid, or read otherwise.
+    good = {"environmentName": '"7"', "deviceName": '""', "metric": '"true"', "value": "-0.0", "timestamp": "5"}
+
+    def payload(**changed):
+        return ("{" + ",".join(f'"{k}":{v}' for k, v in (good | changed).items()) + "}").encode()
+
+    cases = [
+        (payload(), None), (payload(metric='"]"'), None), (payload(value="NaN"), None),
+        (payload(metric="7"), "metric:type"), (payload(deviceName="true"), "deviceName:type"),
+        (payload(environmentName='{"a":1}'), "environmentName:type"), (payload(value='"NaN"'), "value:type"),
+        (payload(timestamp="5.0"), "timestamp:type"), (payload(timestamp="null"), "timestamp:missing"),
+        (payload()[:-1] + b',"timestamp":"x"}', "timestamp:type"),
+        (payload() + b"," + payload(), "not_json"), (payload() + b'],"value":[' + payload(), "not_json"),
+        (payload(metric='"m"').replace(b'"m"', b'"\xff"'), "not_json"),
+    ]
+    rows = decode.classify_readings(_envelopes(spark, [p for p, _ in cases])).orderBy("offset").collect()
+    assert [r["reason"] for r in rows] == [reason for _, reason in cases]
+    assert (rows[0]["environmentName"], rows[0]["deviceName"], str(rows[0]["value"]), rows[0]["timestamp"]) == ("7", "", "0.0", 5)
+
+
 def test_reading_rejects_match_rules(spark, tables_dir):
     feed = oracle.load(tables_dir, "reading_feed")
     expected = bag(oracle.rejects(feed))
